@@ -118,6 +118,11 @@ def release_rdds_since(spark: SparkSession, before: set[int]) -> int:
 
 # ---------------------------------------------------------------- negatives and AUC
 
+def negative_draw_index(seed: int, n_items: int, user: str = "user", attempt: str = "attempt") -> Column:
+    """Catalogue index drawn at ``attempt`` for ``user``: uniform on [0, n_items), fixed by the seed."""
+    return uniform_index(seed, "neg", n_items, F.col(user).cast("bigint"), F.col(attempt).cast("bigint"))
+
+
 def sample_negatives(positives: DataFrame, items: DataFrame, n_items: int, seed: int = 42) -> DataFrame:
     """``(user, attempt, artist)``: per user, random catalogue artists it has not played in ``positives``.
 
@@ -134,7 +139,7 @@ def sample_negatives(positives: DataFrame, items: DataFrame, n_items: int, seed:
     catalogue = _maybe_broadcast(items.select(F.col("idx").cast("bigint").alias("_idx"), "artist"), n_items)
 
     def draws(attempts: DataFrame) -> DataFrame:
-        picked = attempts.withColumn("_idx", uniform_index(seed, "neg", n_items, "user", "attempt"))
+        picked = attempts.withColumn("_idx", negative_draw_index(seed, n_items))
         picked = picked.join(catalogue, "_idx").drop("_idx")
         return picked.join(pos, ["user", "artist"], "left_anti")
 
