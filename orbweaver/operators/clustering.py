@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orbweaver.functions.vectors import nearest_center, with_nearest_center
+from orbweaver.functions.vectors import nearest_center, nearest_center_struct, with_nearest_center
 
 Centers = list[list[float]]
 
@@ -94,18 +94,14 @@ def cluster_sizes(points: DataFrame, centers: Centers, features: str = "features
 
 def kmeans_cost(points: DataFrame, centers: Centers, features: str = "features") -> float:
     """Sum over points of the squared distance to the nearest centre."""
-    _, dist = nearest_center(features, centers)
-    value = points.agg(F.sum(dist * dist)).collect()[0][0]
-    return float(value or 0.0)
+    return costs_of_runs(points, [centers], features)[0]
 
 
 def costs_of_runs(points: DataFrame, runs: list[Centers], features: str = "features") -> list[float]:
     """``kmeans_cost`` of several runs in one scan."""
-    aggs = []
-    for r, centers in enumerate(runs):
-        _, dist = nearest_center(features, centers)
-        aggs.append(F.sum(dist * dist).alias(f"c{r}"))
-    row = points.agg(*aggs).collect()[0]
+    scored = points.select(*[nearest_center_struct(features, c)["squared"].alias(f"s{r}")
+                             for r, c in enumerate(runs)])
+    row = scored.agg(*[F.sum(f"s{r}").alias(f"c{r}") for r in range(len(runs))]).collect()[0]
     return [float(row[f"c{r}"] or 0.0) for r in range(len(runs))]
 
 
@@ -122,6 +118,7 @@ class KMeansFit:
     centers: Centers
     cost: float
     iterations: int = 0
+    model: object = None
     extra: dict = field(default_factory=dict)
 
 
@@ -139,7 +136,7 @@ def fit_kmeans(vectors: DataFrame, k: int, max_iter: int = 20, tol: float = 1e-4
                    predictionCol="_pred").fit(vectors.select(features_col))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     summary = model.summary
-    return KMeansFit(k, seed, centers, float(summary.trainingCost), int(summary.numIter))
+    return KMeansFit(k, seed, centers, float(summary.trainingCost), int(summary.numIter), model)
 
 
 def best_of_runs(vectors: DataFrame, k: int, runs: int = 10, max_iter: int = 20, tol: float = 1e-4,
@@ -186,10 +183,32 @@ def label_entropy(labels: DataFrame) -> float:
     return float(counts.agg(F.sum(-p * F.log(p))).collect()[0][0] or 0.0) + 0.0
 
 
+def assign_with_model(vectors: DataFrame, fit: KMeansFit, features: str = "features",
+                      features_col: str = "vec") -> DataFrame:
+    """Add ``cluster`` from the fitted MLlib model and the exact plain ``distance`` to that centre.
+
+    The model's own prediction runs in the JVM with norm-based pruning, so it
+    stays cheap for large k; the distance is then computed exactly against
+    the one chosen centre. On exact ties the model keeps the lowest centre.
+    """
+    from orbweaver.functions.vectors import centers_literal, euclidean_distance
+    predicted = fit.model.setPredictionCol("cluster").transform(vectors)
+    chosen = F.element_at(centers_literal(fit.centers), F.col("cluster") + 1)
+    return (predicted.withColumn("cluster", F.col("cluster").cast("int"))
+            .withColumn("distance", euclidean_distance(features, chosen)))
+
+
 def score_clustering(points: DataFrame, centers: Centers, features: str = "features",
-                     label: str | None = "label") -> dict:
-    """Mean plain distance and, with labels, weighted label entropy, in one pass."""
-    assigned = assign(points, centers, features)
+                     label: str | None = "label", fit: KMeansFit | None = None) -> dict:
+    """Mean plain distance and, with labels, weighted label entropy.
+
+    With a fitted MLlib ``fit`` (and a ``vec`` column in ``points``) the
+    assignment uses the model; otherwise every centre is compared per row.
+    """
+    if fit is not None and fit.model is not None:
+        assigned = assign_with_model(points, fit, features)
+    else:
+        assigned = assign(points, centers, features)
     aggs = assigned.agg(F.count(F.lit(1)).alias("n"), F.avg("distance").alias("mean_distance")).collect()[0]
     out = {"n": int(aggs["n"]), "mean_distance": float(aggs["mean_distance"] or 0.0)}
     if label:

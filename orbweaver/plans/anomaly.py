@@ -86,8 +86,7 @@ def run_export_connection_lines(spark: SparkSession, base_dir: str, out_dir: str
     valid = valid_records(spark, base_dir)
     write_lines(valid, out_dir, SC.render_connection_line(valid))
     back = scan_lines(spark, out_dir).withColumnRenamed("value", "line")
-    parsed = SC.parse_connection_lines(back)
-    return parsed.filter(F.col("reason").isNull()).select("protocol", "service", "tcp_state", "label", "features")
+    return SC.typed_valid(back).select("protocol", "service", "tcp_state", "label", "features")
 
 
 # ---------------------------------------------------------------- features
@@ -262,7 +261,8 @@ def k_sweep(spark: SparkSession, points: DataFrame, ks: Sequence[int], runs: int
         vectors = C.persisted(C.as_vectors(points))
         try:
             best, _ = C.best_of_runs(vectors, k, runs, max_iter, tol, seed)
-            scores = C.score_clustering(vectors, best.centers, label="label" if with_entropy else None)
+            scores = C.score_clustering(vectors, best.centers, label="label" if with_entropy else None,
+                                        fit=best)
         finally:
             vectors.unpersist()
         save_centers(spark, _center_rows(k, best.seed - seed, best.centers), f"{out_dir}/centers_k{k}")

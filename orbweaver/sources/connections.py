@@ -26,9 +26,12 @@ N_NUMERIC = len(NUMERIC_FIELDS)
 # A finite decimal number: optional sign, digits with an optional fraction,
 # optional exponent, blanks allowed around it.
 NUMBER_PATTERN = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *"
-# A whole clean line: a number, three non-empty text fields, 37 numbers and a
-# non-empty label, 42 fields in all.
-LINE_PATTERN = (r"\A" + NUMBER_PATTERN + r"(,[^,]+){3}(," + NUMBER_PATTERN + r"){37},[^,]+\z")
+# A valid raw line: a number, three non-empty text fields, 37 numbers and a
+# non-empty label (42 fields), then any trailing commas and at most one
+# carriage return, which cleaning removes.
+RAW_LINE_PATTERN = (r"\A" + NUMBER_PATTERN + r"(,[^,]+){3}(," + NUMBER_PATTERN + r"){37},[^,]+,*\r?\z")
+# Only a number with a 3-digit exponent or 300 digits can overflow a double.
+MAY_OVERFLOW_PATTERN = r"[eE][+-]?[0-9]*[0-9]{3}|[0-9]{300}"
 
 VALID_COLUMNS = ("rec_id", "sensor", "event_time", "ingest_time",
                  "protocol", "service", "tcp_state", "label", "features")
@@ -40,38 +43,67 @@ def clean_connection_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), r",+\z", "")
 
 
-def parse_connection_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add typed fields and a ``reason`` column (null when the line is valid).
+def _numbers(parts: Column) -> Column:
+    return F.concat(F.slice(parts, 1, 1), F.slice(parts, 5, 37)).try_cast("array<double>")
+
+
+def _all_finite(numbers: Column) -> Column:
+    return ~F.array_contains(numbers, float("inf")) & ~F.array_contains(numbers, float("-inf"))
 
-    One anchored regular expression checks the whole layout; the 38 number
-    fields are then cast as one array. Text fields are kept exactly as
-    written. ``features`` holds the numbers in field order (field 0, then
-    fields 4-40) as doubles.
+
+def connection_line_is_valid(line: Column) -> Column:
+    """True when a raw line is a valid record; cheap enough to run as a scan filter.
+
+    One anchored pattern decides the layout; the array cast that rules out
+    overflowing numbers runs only for the rare lines that could overflow.
     """
-    staged = raw.withColumn("_clean", clean_connection_line(F.col(line_col)))
-    staged = staged.withColumn("_shape_ok", F.col("_clean").rlike(LINE_PATTERN))
-    staged = staged.withColumn("_parts", F.split("_clean", ",", -1))
-    parts = F.col("_parts")
-    numbers = F.concat(F.slice(parts, 1, 1), F.slice(parts, 5, 37)).try_cast("array<double>")
-    staged = staged.withColumn("_nums", F.when(F.col("_shape_ok"), numbers))
-    finite = ~F.array_contains("_nums", float("inf")) & ~F.array_contains("_nums", float("-inf"))
+    parts = F.split(clean_connection_line(line), ",", -1)
+    finite = F.when(line.rlike(MAY_OVERFLOW_PATTERN), _all_finite(_numbers(parts))).otherwise(F.lit(True))
+    return F.coalesce(line.rlike(RAW_LINE_PATTERN) & finite, F.lit(False))
+
+
+def _typed_fields(parts: Column) -> list[tuple[str, Column]]:
+    fields = [(name, F.element_at(parts, pos + 1)) for name, pos in CATEGORY_FIELDS]
+    fields.append(("label", F.element_at(parts, LABEL_FIELD + 1)))
+    fields.append(("features", _numbers(parts)))
+    return fields
+
+
+def _reason(line: Column, clean: Column, parts: Column) -> Column:
     texts_present = F.lit(True)
     for pos in (1, 2, 3, LABEL_FIELD):
         texts_present = texts_present & (F.length(F.try_element_at(parts, F.lit(pos + 1))) > 0)
-    reason = (
-        F.when(F.col(line_col).isNull(), F.lit("null_line"))
-        .when(F.col("_clean") == "", F.lit("empty_line"))
+    return (
+        F.when(line.isNull(), F.lit("null_line"))
+        .when(clean == "", F.lit("empty_line"))
         .when(F.size(parts) != N_FIELDS, F.lit("field_count"))
         .when(~texts_present, F.lit("empty_text_field"))
-        .when(~F.col("_shape_ok"), F.lit("bad_number"))
-        .when(~finite, F.lit("bad_number"))
+        .otherwise(F.lit("bad_number"))
     )
-    out = staged.withColumn("reason", reason)
-    ok = F.col("reason").isNull()
-    typed = [F.when(ok, F.element_at(parts, pos + 1)).alias(name) for name, pos in CATEGORY_FIELDS]
-    typed.append(F.when(ok, F.element_at(parts, LABEL_FIELD + 1)).alias("label"))
-    typed.append(F.when(ok, F.col("_nums")).alias("features"))
-    return out.select(*raw.columns, *typed, "reason")
+
+
+def parse_connection_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``valid``, the typed fields (null unless valid) and ``reason`` (null when valid).
+
+    Text fields are kept exactly as written. ``features`` holds the 38
+    numbers in field order (field 0, then fields 4-40) as doubles.
+    """
+    line = F.col(line_col)
+    staged = raw.withColumn("valid", connection_line_is_valid(line))
+    staged = staged.withColumn("_clean", clean_connection_line(line))
+    staged = staged.withColumn("_parts", F.split("_clean", ",", -1))
+    parts = F.col("_parts")
+    typed = [F.when(F.col("valid"), expr).alias(name) for name, expr in _typed_fields(parts)]
+    reason = F.when(~F.col("valid"), _reason(line, F.col("_clean"), parts)).alias("reason")
+    return staged.select(*raw.columns, "valid", *typed, reason)
+
+
+def typed_valid(raw: DataFrame, line_col: str = "line") -> DataFrame:
+    """Valid rows of ``raw`` with their typed fields; the validity test is a cheap pushed filter."""
+    valid = raw.filter(connection_line_is_valid(F.col(line_col)))
+    parts = F.split(clean_connection_line(F.col(line_col)), ",", -1)
+    keep = [c for c in raw.columns if c != line_col]
+    return valid.select(*keep, *[expr.alias(name) for name, expr in _typed_fields(parts)])
 
 
 def drop_replays(raw: DataFrame, key: str = "rec_id") -> DataFrame:
@@ -81,14 +113,13 @@ def drop_replays(raw: DataFrame, key: str = "rec_id") -> DataFrame:
 
 def valid_connections(raw: DataFrame) -> DataFrame:
     """Valid records, each ``rec_id`` once, typed (lazy; nothing is written)."""
-    parsed = parse_connection_lines(drop_replays(raw))
-    return parsed.filter(F.col("reason").isNull()).select(*VALID_COLUMNS)
+    return typed_valid(drop_replays(raw)).select(*VALID_COLUMNS)
 
 
 def invalid_connections(raw: DataFrame) -> DataFrame:
     """Invalid records, each ``rec_id`` once, with the raw line and a reason."""
     parsed = parse_connection_lines(drop_replays(raw))
-    return parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return parsed.filter(~F.col("valid")).select(*QUARANTINE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -113,10 +144,8 @@ def ingest_connection_table(spark: SparkSession, raw: DataFrame, out_dir: str) -
     quarantine_path = f"{out_dir}/quarantine"
     parsed = parse_connection_lines(drop_replays(raw)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (parsed.filter(F.col("reason").isNull()).select(*VALID_COLUMNS)
-         .write.mode("overwrite").parquet(valid_path))
-        (parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-         .write.mode("overwrite").parquet(quarantine_path))
+        parsed.filter(F.col("valid")).select(*VALID_COLUMNS).write.mode("overwrite").parquet(valid_path)
+        parsed.filter(~F.col("valid")).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(quarantine_path)
     finally:
         parsed.unpersist()
     rows_read = raw.count()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orbweaver.operators.clustering import Centers, assign
-from orbweaver.sources.connections import QUARANTINE_COLUMNS, VALID_COLUMNS, parse_connection_lines
+from orbweaver.sources.connections import QUARANTINE_COLUMNS, VALID_COLUMNS, parse_connection_lines, typed_valid
 from orbweaver.sources.tables import CONN_LOG
 
 LATE_LIMIT_SECONDS = 2 * 3600
@@ -50,9 +50,9 @@ def start_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str, available
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            (batch.filter(F.col("reason").isNull()).select(*VALID_COLUMNS)
+            (batch.filter(F.col("valid")).select(*VALID_COLUMNS)
              .write.mode("overwrite").parquet(f"{out_dir}/valid/batch={batch_id}"))
-            (batch.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+            (batch.filter(~F.col("valid")).select(*QUARANTINE_COLUMNS)
              .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}"))
         finally:
             batch.unpersist()
@@ -72,7 +72,7 @@ def start_alerts(stream: DataFrame, centers: Centers, threshold: float, out_dir:
     Scoring is row-local against literal centres, so the only state is the
     replay filter. The Parquet file sink commits each batch once.
     """
-    parsed = _deduped_parsed(stream).filter(F.col("reason").isNull())
+    parsed = typed_valid(stream.dropDuplicates(["rec_id"]))
     scored = assign(parsed.select("rec_id", "sensor", "event_time", "label", "features"), centers)
     alerts = (scored.filter(F.col("distance") > F.lit(float(threshold)))
               .select("rec_id", "sensor", "event_time", "label", "cluster", "distance"))
@@ -92,7 +92,7 @@ def start_hourly_label_counts(stream: DataFrame, out_dir: str, checkpoint_dir: s
     The aggregate state holds one row per (hour, label); after each batch the
     full table is rewritten.
     """
-    valid = _deduped_parsed(stream).filter(F.col("reason").isNull())
+    valid = typed_valid(stream.dropDuplicates(["rec_id"]))
     lag = F.col("ingest_time") - F.col("event_time")
     late = F.col("event_time").isNull() | (lag > F.make_dt_interval(secs=F.lit(late_limit_seconds)))
     flagged = valid.select("label", "event_time", late.alias("late"))
