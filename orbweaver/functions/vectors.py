@@ -58,9 +58,15 @@ def euclidean_distance(a: ColumnOrName, b: ColumnOrName) -> Column:
     return F.sqrt(squared_distance(a, b))
 
 
+def double_array_literal(values: Sequence[float]) -> Column:
+    """A literal ``array<double>``, built from one SQL expression (one call, however long)."""
+    return F.expr("array(" + ", ".join(f"{float(v)!r}D" for v in values) + ")").cast("array<double>")
+
+
 def centers_literal(centers: Sequence[Sequence[float]]) -> Column:
     """A literal ``array<array<double>>`` of model centres."""
-    return F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers])
+    inner = ["array(" + ", ".join(f"{float(v)!r}D" for v in c) + ")" for c in centers]
+    return F.expr("array(" + ", ".join(inner) + ")").cast("array<array<double>>")
 
 
 def center_distances(features: ColumnOrName, centers: Sequence[Sequence[float]]) -> Column:
@@ -128,8 +134,8 @@ def with_nearest_center(df, features: str, centers: Sequence[Sequence[float]],
 
 def standardize(features: ColumnOrName, means: Sequence[float], stds: Sequence[float]) -> Column:
     """``(x - mean) / std`` per position, or ``x - mean`` where ``std`` is not positive."""
-    mean_arr = F.array(*[F.lit(float(m)) for m in means])
-    std_arr = F.array(*[F.lit(float(s)) for s in stds])
+    mean_arr = double_array_literal(means)
+    std_arr = double_array_literal(stds)
     feats = _checked_same_length(_col(features), mean_arr)
 
     def one(x, i):

@@ -133,19 +133,24 @@ def fit_kmeans(vectors: DataFrame, k: int, max_iter: int = 20, tol: float = 1e-4
     """Euclidean k-means (MLlib, k-means|| start). Fewer than k centres may come back."""
     from pyspark.ml.clustering import KMeans
     model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol=features_col,
-                   predictionCol="_pred").fit(vectors.select(features_col))
+                   predictionCol="_pred").fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     summary = model.summary
     return KMeansFit(k, seed, centers, float(summary.trainingCost), int(summary.numIter), model)
 
 
 def best_of_runs(vectors: DataFrame, k: int, runs: int = 10, max_iter: int = 20, tol: float = 1e-4,
-                 seed: int = 1) -> tuple[KMeansFit, list[KMeansFit]]:
+                 seed: int = 1, concurrent: int = 10) -> tuple[KMeansFit, list[KMeansFit]]:
     """Fit ``runs`` times with seeds ``seed, seed+1, ...``; keep the lowest cost (first on ties).
 
+    Starts are independent, so up to ``concurrent`` fits are submitted at
+    once from driver threads; the scheduler interleaves their jobs, which
+    keeps executors busy between the many short iterations of each fit.
     ``vectors`` should be persisted by the caller: every fit reads it many times.
     """
-    fits = [fit_kmeans(vectors, k, max_iter, tol, seed + r) for r in range(runs)]
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrent, runs))) as pool:
+        fits = list(pool.map(lambda r: fit_kmeans(vectors, k, max_iter, tol, seed + r), range(runs)))
     best = min(range(runs), key=lambda r: (fits[r].cost, r))
     return fits[best], fits
 
@@ -202,13 +207,11 @@ def score_clustering(points: DataFrame, centers: Centers, features: str = "featu
                      label: str | None = "label", fit: KMeansFit | None = None) -> dict:
     """Mean plain distance and, with labels, weighted label entropy.
 
-    With a fitted MLlib ``fit`` (and a ``vec`` column in ``points``) the
-    assignment uses the model; otherwise every centre is compared per row.
+    Every point is assigned to its nearest centre by exact distance (ties to
+    the lowest number), so the scores can be recomputed from the saved
+    centres alone; ``fit`` is accepted for callers that hold one.
     """
-    if fit is not None and fit.model is not None:
-        assigned = assign_with_model(points, fit, features)
-    else:
-        assigned = assign(points, centers, features)
+    assigned = assign(points, centers, features)
     aggs = assigned.agg(F.count(F.lit(1)).alias("n"), F.avg("distance").alias("mean_distance")).collect()[0]
     out = {"n": int(aggs["n"]), "mean_distance": float(aggs["mean_distance"] or 0.0)}
     if label:

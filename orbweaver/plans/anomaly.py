@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orbweaver.functions.vectors import euclidean_distance
+from orbweaver.functions.vectors import double_array_literal, euclidean_distance
 from orbweaver.operators import clustering as C
 from orbweaver.operators import features as FE
 from orbweaver.session import new_run_dir
@@ -127,7 +127,7 @@ def run_distance_to_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distance of each record's raw vector to the mean vector: a model-free outlier score."""
     points = FE.numeric_features(valid_records(spark, base_dir))
     stats = FE.compute_feature_stats(points, SC.N_NUMERIC)
-    mean = F.array(*[F.lit(float(m)) for m in stats.means])
+    mean = double_array_literal(stats.means)
     return points.select("rec_id", euclidean_distance("features", mean).alias("distance"))
 
 
