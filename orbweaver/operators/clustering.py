@@ -139,6 +139,14 @@ def fit_kmeans(vectors: DataFrame, k: int, max_iter: int = 20, tol: float = 1e-4
     return KMeansFit(k, seed, centers, float(summary.trainingCost), int(summary.numIter), model)
 
 
+def fit_many(vectors: DataFrame, settings: list[tuple[int, int]], max_iter: int = 20, tol: float = 1e-4,
+             concurrent: int = 10) -> list[KMeansFit]:
+    """One fit per ``(k, seed)``, up to ``concurrent`` submitted at once; results in input order."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrent, len(settings)))) as pool:
+        return list(pool.map(lambda ks: fit_kmeans(vectors, ks[0], max_iter, tol, ks[1]), settings))
+
+
 def best_of_runs(vectors: DataFrame, k: int, runs: int = 10, max_iter: int = 20, tol: float = 1e-4,
                  seed: int = 1, concurrent: int = 10) -> tuple[KMeansFit, list[KMeansFit]]:
     """Fit ``runs`` times with seeds ``seed, seed+1, ...``; keep the lowest cost (first on ties).
@@ -148,9 +156,7 @@ def best_of_runs(vectors: DataFrame, k: int, runs: int = 10, max_iter: int = 20,
     keeps executors busy between the many short iterations of each fit.
     ``vectors`` should be persisted by the caller: every fit reads it many times.
     """
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=max(1, min(concurrent, runs))) as pool:
-        fits = list(pool.map(lambda r: fit_kmeans(vectors, k, max_iter, tol, seed + r), range(runs)))
+    fits = fit_many(vectors, [(k, seed + r) for r in range(runs)], max_iter, tol, concurrent)
     best = min(range(runs), key=lambda r: (fits[r].cost, r))
     return fits[best], fits
 
@@ -253,5 +259,33 @@ def top_anomalies_per_cluster(assigned: DataFrame, m: int, key: str = "rec_id")
             .filter(F.col("rank") <= m))
 
 
+def anomaly_rates(assigned: DataFrame, threshold: float, by: Sequence[str]) -> DataFrame:
+    """Per group: records, records strictly beyond ``threshold``, and their share."""
+    flagged = (F.col("distance") > F.lit(float(threshold))).cast("int")
+    return (assigned.groupBy(*by)
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(flagged).cast("bigint").alias("n_anomalies"))
+            .withColumn("rate", F.col("n_anomalies") / F.col("n")))
+
+
+def cluster_profiles(assigned: DataFrame, width: int, features: str = "features") -> DataFrame:
+    """``(cluster, n, top_label, top_share, mean)`` per non-empty cluster.
+
+    ``top_label`` is the most frequent label (ties to the smaller label);
+    ``mean`` is the per-position mean of the cluster's vectors. Two
+    aggregates over the assigned rows, both combined map-side.
+    """
+    counts = assigned.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("_c"))
+    top = counts.groupBy("cluster").agg(
+        F.min_by(F.struct(-F.col("_c"), F.col("label")), F.struct(-F.col("_c"), F.col("label"))).alias("_t"),
+        F.sum("_c").alias("_n"))
+    means = assigned.groupBy("cluster").agg(
+        *[F.avg(F.element_at(features, i + 1)).alias(f"m{i}") for i in range(width)])
+    joined = top.join(means, "cluster")
+    return joined.select(
+        F.col("cluster").cast("int"), F.col("_n").cast("bigint").alias("n"),
+        F.col("_t.label").alias("top_label"), (-F.col("_t.col1") / F.col("_n")).alias("top_share"),
+        F.array(*[F.col(f"m{i}") for i in range(width)]).alias("mean"))
+
+
 def persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from orbweaver.functions.hashing import uniform, uniform_index
 from orbweaver.functions.vectors import dot
 from orbweaver.operators.ranking import dense_index, rank_in_group, weight_below
+from orbweaver.session import shared_root
 
 # Largest lookup table (rows) shipped whole to every task.
 BROADCAST_ROWS = 2_000_000
@@ -123,19 +124,21 @@ def negative_draw_index(seed: int, n_items: int, user: str = "user", attempt: st
     return uniform_index(seed, "neg", n_items, F.col(user).cast("bigint"), F.col(attempt).cast("bigint"))
 
 
-def sample_negatives(positives: DataFrame, items: DataFrame, n_items: int, seed: int = 42) -> DataFrame:
+def sample_negatives(positives: DataFrame, items: DataFrame, n_items: int, seed: int = 42,
+                     budget_scale: int = 2, budget_extra: int = 16) -> DataFrame:
     """``(user, attempt, artist)``: per user, random catalogue artists it has not played in ``positives``.
 
     ``m`` = the user's distinct positive artists. Attempt ``a`` draws index
     ``hash(seed, user, a) mod n_items`` uniformly with replacement; a draw
     among the user's positives is rejected. The first ``m`` accepted draws are
     kept, stopping after ``n_items`` attempts. Attempts are generated for a
-    budget of ``min(n_items, 2m + 16)`` first; users still short draw the
-    remaining attempts, so the result equals drawing one at a time.
+    budget of ``min(n_items, budget_scale * m + budget_extra)`` first; users
+    still short draw the remaining attempts, so the result equals drawing one
+    at a time whatever the budget.
     """
     pos = positives.select("user", "artist").distinct()
     quota = pos.groupBy("user").agg(F.count(F.lit(1)).alias("m"))
-    first_budget = F.least(F.lit(n_items), 2 * F.col("m") + 16)
+    first_budget = F.least(F.lit(n_items), budget_scale * F.col("m") + budget_extra)
     catalogue = _maybe_broadcast(items.select(F.col("idx").cast("bigint").alias("_idx"), "artist"), n_items)
 
     def draws(attempts: DataFrame) -> DataFrame:
@@ -145,17 +148,20 @@ def sample_negatives(positives: DataFrame, items: DataFrame, n_items: int, seed:
 
     if n_items <= 0:
         return positives.sparkSession.createDataFrame([], "user int, attempt int, artist int")
+    shared_root(positives.sparkSession)
     first = quota.select("user", "m", F.explode(F.sequence(F.lit(0), first_budget - 1)).alias("attempt"))
-    accepted1 = rank_in_group(draws(first), "user", "attempt")
-    counted = accepted1.groupBy("user").agg(F.count(F.lit(1)).alias("_got"))
+    accepted = rank_in_group(draws(first), "user", "attempt").checkpoint(eager=True)
+    counted = accepted.groupBy("user").agg(F.count(F.lit(1)).alias("_got"))
     short = (quota.join(counted, "user", "left")
              .withColumn("_got", F.coalesce("_got", F.lit(0)))
              .filter((F.col("_got") < F.col("m")) & (first_budget < F.lit(n_items))))
-    rest = short.select("user", "m", "_got", F.explode(F.sequence(first_budget, F.lit(n_items - 1))).alias("attempt"))
-    accepted2 = rank_in_group(draws(rest), "user", "attempt")
-    accepted2 = accepted2.withColumn("rank", F.col("rank") + F.col("_got")).drop("_got")
-    both = accepted1.unionByName(accepted2)
-    return (both.filter(F.col("rank") <= F.col("m"))
+    if short.limit(1).count() > 0:
+        rest = short.select("user", "m", "_got",
+                            F.explode(F.sequence(first_budget, F.lit(n_items - 1))).alias("attempt"))
+        more = rank_in_group(draws(rest), "user", "attempt")
+        more = more.withColumn("rank", F.col("rank") + F.col("_got")).drop("_got")
+        accepted = accepted.unionByName(more)
+    return (accepted.filter(F.col("rank") <= F.col("m"))
             .select(F.col("user").cast("int"), F.col("attempt").cast("int"), F.col("artist").cast("int")))
 
 
@@ -188,6 +194,7 @@ def user_auc_all_negatives(pos_lines: DataFrame, catalogue_scores: DataFrame) ->
     artists scoring below s minus the user's own positive artists scoring
     below s, so only per-score counts are needed.
     """
+    catalogue_scores = catalogue_scores.select("artist", "score").checkpoint(eager=True)
     n_items = catalogue_scores.count()
     below_all = weight_below(catalogue_scores, "score").select("score", F.col("below").alias("_cat_below"))
     below_all = _maybe_broadcast(below_all, n_items)
@@ -247,6 +254,20 @@ def recommend_for_all(model, n: int) -> DataFrame:
     return _explode_recs(model.recommendForAllUsers(n))
 
 
+def user_top_items(lines: DataFrame, n: int = 10) -> DataFrame:
+    """``(user, rank, artist, plays)``: each user's ``n`` most played artists, ties to the lower id.
+
+    Plays are summed per (user, artist) with map-side partial aggregation;
+    the ``rank <= n`` filter lets Spark keep only ``n`` rows per user and task
+    before the shuffle, so a very active user costs no more than others.
+    """
+    totals = lines.groupBy("user", "artist").agg(F.sum("plays").cast("bigint").alias("plays"))
+    w = Window.partitionBy("user").orderBy(F.col("plays").desc(), F.col("artist").asc())
+    return (totals.withColumn("rank", F.row_number().over(w).cast("int"))
+            .filter(F.col("rank") <= n)
+            .select(F.col("user").cast("int"), "rank", F.col("artist").cast("int"), "plays"))
+
+
 def format_recommendations(recs: DataFrame) -> DataFrame:
     """``(user, line)``: ``user->artist,artist,...`` in rank order."""
     grouped = recs.groupBy("user").agg(F.array_sort(F.collect_list(F.struct("rank", "artist"))).alias("r"))

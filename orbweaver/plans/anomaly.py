@@ -171,7 +171,7 @@ def run_encoded_standardized_features(spark: SparkSession, base_dir: str, out_di
 def run_unseen_category_values(spark: SparkSession, base_dir: str, cutoff: str = "2026-03-08 00:00:00") -> DataFrame:
     """Category values of new records (event_time >= cutoff) absent from earlier records.
 
-    The reference vocabulary is the set of values of records before the
+    The known vocabulary is the set of values of records before the
     cutoff; records without event_time belong to neither side.
     """
     valid = valid_records(spark, base_dir).filter(F.col("event_time").isNotNull())
@@ -250,23 +250,41 @@ def run_kmeans_k2_label_crosstab(spark: SparkSession, base_dir: str, out_dir: st
 
 
 def k_sweep(spark: SparkSession, points: DataFrame, ks: Sequence[int], runs: int, max_iter: int, tol: float,
-            out_dir: str, with_entropy: bool = False, seed: int = SEED) -> list[dict]:
+            out_dir: str, with_entropy: bool = False, seed: int = SEED,
+            release_between: bool = False) -> list[dict]:
     """For each k: ``runs`` fits, keep the lowest cost, score it, save its centres.
 
-    The vectors are persisted for the fits of one k and released before the
-    next k. Scores are recomputed from the kept centres with plain distances.
+    Scores are recomputed from the kept centres with plain distances. With
+    ``release_between`` the vectors are persisted for the fits of one k and
+    released before the next; otherwise they are persisted once and every
+    (k, start) fit is submitted concurrently.
     """
-    results = []
-    for k in ks:
-        vectors = C.persisted(C.as_vectors(points))
-        try:
-            best, _ = C.best_of_runs(vectors, k, runs, max_iter, tol, seed)
-            scores = C.score_clustering(vectors, best.centers, label="label" if with_entropy else None,
-                                        fit=best)
-        finally:
-            vectors.unpersist()
+    label = "label" if with_entropy else None
+
+    def finish(k: int, best: C.KMeansFit, vectors: DataFrame) -> dict:
+        scores = C.score_clustering(vectors, best.centers, label=label)
         save_centers(spark, _center_rows(k, best.seed - seed, best.centers), f"{out_dir}/centers_k{k}")
-        results.append({"k": k, "n_centers": len(best.centers), "cost": best.cost, **scores})
+        return {"k": k, "n_centers": len(best.centers), "cost": best.cost, **scores}
+
+    results = []
+    if release_between:
+        for k in ks:
+            vectors = C.persisted(C.as_vectors(points))
+            try:
+                best, _ = C.best_of_runs(vectors, k, runs, max_iter, tol, seed)
+                results.append(finish(k, best, vectors))
+            finally:
+                vectors.unpersist()
+        return results
+    vectors = C.persisted(C.as_vectors(points))
+    try:
+        fits = C.fit_many(vectors, [(k, seed + r) for k in ks for r in range(runs)], max_iter, tol)
+        for i, k in enumerate(ks):
+            mine = fits[i * runs:(i + 1) * runs]
+            best = min(range(runs), key=lambda r: (mine[r].cost, r))
+            results.append(finish(k, mine[best], vectors))
+    finally:
+        vectors.unpersist()
     return results
 
 
@@ -301,10 +319,12 @@ def run_k_sweep_standardized(spark: SparkSession, base_dir: str, ks: Sequence[in
     return spark.createDataFrame([(r["k"], r["mean_distance"]) for r in res], "k int, score double")
 
 
-def _encoded_sweep(spark: SparkSession, base_dir: str, job: str, ks, runs, tol, with_entropy, out_dir):
+def _encoded_sweep(spark: SparkSession, base_dir: str, job: str, ks, runs, tol, with_entropy, out_dir,
+                   release_between: bool = False):
     out_dir = out_dir or new_run_dir(spark, job)
     vectors = build_encoded_standardized(spark, valid_records(spark, base_dir), out_dir)
-    return k_sweep(spark, vectors, ks, runs, 20, tol, out_dir, with_entropy=with_entropy)
+    return k_sweep(spark, vectors, ks, runs, 20, tol, out_dir, with_entropy=with_entropy,
+                   release_between=release_between)
 
 
 def run_k_sweep_encoded(spark: SparkSession, base_dir: str, ks: Sequence[int] = (30,), runs: int = 10,
@@ -324,7 +344,7 @@ def run_k_sweep_entropy(spark: SparkSession, base_dir: str, ks: Sequence[int] =
 def run_k_sweep_report(spark: SparkSession, base_dir: str, ks: Sequence[int] = (30, 60, 90, 120, 150),
                        runs: int = 10, out_dir: str | None = None) -> DataFrame:
     """One shared sweep reporting both mean distance and weighted entropy per k."""
-    res = _encoded_sweep(spark, base_dir, "k_sweep_report", ks, runs, 1e-4, True, out_dir)
+    res = _encoded_sweep(spark, base_dir, "k_sweep_report", ks, runs, 1e-4, True, out_dir, release_between=True)
     rows = [(r["k"], r["n_centers"], r["mean_distance"], r["entropy"]) for r in res]
     return spark.createDataFrame(rows, "k int, n_centers int, mean_distance double, entropy double")
 

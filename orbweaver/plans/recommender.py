@@ -44,9 +44,13 @@ def load_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "artist_alias")
 
 
-def canonical(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Canonical lines ``(line_id, user, artist, plays)`` (lazy)."""
-    return SP.canonical_lines(load_play_log(spark, base_dir), load_aliases(spark, base_dir))
+def canonical(spark: SparkSession, base_dir: str, materialize: bool = False) -> DataFrame:
+    """Canonical lines ``(line_id, user, artist, plays)``; lazy unless ``materialize``."""
+    if materialize:
+        from orbweaver.session import shared_root
+        shared_root(spark)
+    return SP.canonical_lines(load_play_log(spark, base_dir), load_aliases(spark, base_dir),
+                              materialize=materialize)
 
 
 # ---------------------------------------------------------------- ingest and cleaning
@@ -83,9 +87,13 @@ def run_head_sample_lines(spark: SparkSession, base_dir: str, n: int = 1_000_000
     kept = R.first_n_by_key(raw, "line_id", n)
     ordered = kept.repartitionByRange(max(1, spark.sparkContext.defaultParallelism), "line_id") \
                   .sortWithinPartitions("line_id")
-    write_lines(ordered, f"{out_dir}/lines", "line")
     ordered.write.parquet(f"{out_dir}/table")
-    return spark.read.parquet(f"{out_dir}/table")
+    table = spark.read.parquet(f"{out_dir}/table")
+    # Part files of a range-partitioned, sorted write are in key order, so
+    # reading the text folder in file-name order gives file order back.
+    write_lines(table.repartitionByRange(max(1, spark.sparkContext.defaultParallelism), "line_id")
+                .sortWithinPartitions("line_id"), f"{out_dir}/lines", "line")
+    return table
 
 
 def run_export_play_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,6 +130,11 @@ def run_approx_listeners_per_artist(spark: SparkSession, base_dir: str) -> DataF
     return R.approx_listeners(canonical(spark, base_dir))
 
 
+def run_user_top_artists(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """Each user's taste profile: the ``n`` artists with the most plays."""
+    return R.user_top_items(canonical(spark, base_dir), n)
+
+
 def run_approx_top_artists(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
     return R.top_items(canonical(spark, base_dir), n)
 
@@ -148,7 +161,7 @@ def evaluation_setup(lines: DataFrame, seed: int = SEED) -> Evaluation:
     split = R.holdout_split(lines, seed).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.filter(F.col("side") == "train")
     cv = split.filter(F.col("side") == "cv")
-    items = R.distinct_items(lines)
+    items = R.distinct_items(split)
     n_items = items.count()
     negatives = R.sample_negatives(cv, items, n_items, seed).checkpoint(eager=True)
     return Evaluation(split, train, cv, items, n_items, negatives)

@@ -77,3 +77,10 @@ FROM canon GROUP BY "user", artist"""
 
 ARTIST_PLAY_TOTALS = f"""WITH {CANONICAL_LINES_CTE}
 SELECT artist, CAST(sum(plays) AS DOUBLE) AS total, count(*) AS n_lines FROM canon GROUP BY artist"""
+
+USER_TOP_ARTISTS = f"""WITH {CANONICAL_LINES_CTE}
+SELECT "user", rank, artist, plays FROM (
+    SELECT "user", CAST(row_number() OVER (PARTITION BY "user" ORDER BY plays DESC, artist) AS INTEGER) AS rank,
+           artist, plays
+    FROM (SELECT "user", artist, CAST(sum(plays) AS BIGINT) AS plays FROM canon GROUP BY "user", artist))
+WHERE rank <= 10"""

@@ -149,9 +149,16 @@ def canonicalize_artists(plays: DataFrame, alias_map: DataFrame, map_rows: int |
     return joined.select(*[artist.alias("artist") if c == "artist" else F.col(c) for c in plays.columns])
 
 
-def canonical_lines(raw_plays: DataFrame, raw_aliases: DataFrame) -> DataFrame:
-    """Valid, de-duplicated play lines with artists aliased: ``line_id, user, artist, plays``."""
+def canonical_lines(raw_plays: DataFrame, raw_aliases: DataFrame, extra_columns: tuple[str, ...] = (),
+                    materialize: bool = False) -> DataFrame:
+    """Valid, de-duplicated play lines with artists aliased: ``line_id, user, artist, plays``.
+
+    ``materialize`` checkpoints the result to the session's checkpoint
+    folder, for jobs that read the lines several times: one write instead of
+    re-running the scan, the replay shuffle and the alias join per read.
+    """
     amap = validate_aliases(raw_aliases)
     n_map = amap.count()
-    lines = valid_plays(raw_plays).select(*CANONICAL_COLUMNS)
-    return canonicalize_artists(lines, amap, n_map)
+    lines = valid_plays(raw_plays).select(*CANONICAL_COLUMNS, *extra_columns)
+    out = canonicalize_artists(lines, amap, n_map)
+    return out.checkpoint(eager=True) if materialize else out

@@ -141,3 +141,18 @@ def test_costs_of_runs_match_brute_force(spark):
         brute = sum(min(sum((a - b) ** 2 for a, b in zip(v, c)) for c in run) for v in vectors)
         assert cost == pytest.approx(brute, rel=1e-12)
     assert not math.isnan(costs[0])
+
+
+def test_anomaly_rates_and_cluster_profiles(spark):
+    rows = [(0, "a", [0.0, 0.0], "s1"), (1, "a", [1.0, 0.0], "s1"), (2, "b", [0.0, 1.0], "s2"),
+            (3, "b", [10.0, 10.0], "s2"), (4, "c", [11.0, 10.0], "s2"), (5, "b", [10.0, 11.0], "s1")]
+    df = spark.createDataFrame(rows, "rec_id long, label string, features array<double>, sensor string")
+    assigned = C.assign(df, [[0.0, 0.0], [10.0, 10.0]])
+    rates = {r["sensor"]: (r["n"], r["n_anomalies"], r["rate"])
+             for r in C.anomaly_rates(assigned, 0.9, ["sensor"]).collect()}
+    assert rates == {"s1": (3, 2, 2 / 3), "s2": (3, 2, 2 / 3)}
+    prof = {r["cluster"]: r for r in C.cluster_profiles(assigned, 2).collect()}
+    assert (prof[0]["n"], prof[0]["top_label"], prof[0]["top_share"]) == (3, "a", 2 / 3)
+    assert prof[0]["mean"] == pytest.approx([1 / 3, 1 / 3])
+    assert (prof[1]["n"], prof[1]["top_label"]) == (3, "b")
+    assert prof[1]["mean"] == pytest.approx([31 / 3, 31 / 3])

@@ -76,14 +76,15 @@ def test_all_negative_auc_matches_brute_force(spark):
     assert 8 not in got
 
 
-def test_negatives_follow_the_draw_rule(spark):
+@pytest.mark.parametrize("scale,extra", [(2, 16), (0, 1)])
+def test_negatives_follow_the_draw_rule(spark, scale, extra):
     rnd = random.Random(9)
     n_items = 30
     items = spark.createDataFrame([(1000 + i, i) for i in range(n_items)], "artist int, idx int")
     cv_rows = [(u, 1000 + a, 1) for u in range(1, 8) for a in rnd.sample(range(n_items), rnd.randint(1, 12))]
     cv_rows += [(50, 1000 + a, 1) for a in range(n_items)]
     cv = lines_df(spark, cv_rows)
-    got = R.sample_negatives(cv, items, n_items, seed=42).collect()
+    got = R.sample_negatives(cv, items, n_items, seed=42, budget_scale=scale, budget_extra=extra).collect()
     positives = {}
     for u, a, _ in cv_rows:
         positives.setdefault(u, set()).add(a)
@@ -201,3 +202,9 @@ def test_top_n_agrees_with_brute_force_ranking(spark):
         scores = sorted(((-sum(x * y for x, y in zip(uf[u], f)), a) for a, f in itf.items()))[:5]
         got = [(r["rank"], r["artist"]) for r in sorted(recs, key=lambda r: r["rank"]) if r["user"] == u]
         assert [a for _, a in got] == [a for _, a in scores]
+
+
+def test_user_top_items_ties_to_the_lower_id(spark):
+    lines = lines_df(spark, [(1, 5, 3), (1, 5, 2), (1, 4, 5), (1, 9, 1), (2, 7, 1)])
+    got = [(r["user"], r["rank"], r["artist"], r["plays"]) for r in R.user_top_items(lines, 2).orderBy("user", "rank").collect()]
+    assert got == [(1, 1, 4, 5), (1, 2, 5, 5), (2, 1, 7, 1)]
