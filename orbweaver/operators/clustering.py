@@ -194,28 +194,13 @@ def label_entropy(labels: DataFrame) -> float:
     return float(counts.agg(F.sum(-p * F.log(p))).collect()[0][0] or 0.0) + 0.0
 
 
-def assign_with_model(vectors: DataFrame, fit: KMeansFit, features: str = "features",
-                      features_col: str = "vec") -> DataFrame:
-    """Add ``cluster`` from the fitted MLlib model and the exact plain ``distance`` to that centre.
-
-    The model's own prediction runs in the JVM with norm-based pruning, so it
-    stays cheap for large k; the distance is then computed exactly against
-    the one chosen centre. On exact ties the model keeps the lowest centre.
-    """
-    from orbweaver.functions.vectors import centers_literal, euclidean_distance
-    predicted = fit.model.setPredictionCol("cluster").transform(vectors)
-    chosen = F.element_at(centers_literal(fit.centers), F.col("cluster") + 1)
-    return (predicted.withColumn("cluster", F.col("cluster").cast("int"))
-            .withColumn("distance", euclidean_distance(features, chosen)))
-
-
 def score_clustering(points: DataFrame, centers: Centers, features: str = "features",
-                     label: str | None = "label", fit: KMeansFit | None = None) -> dict:
+                     label: str | None = "label") -> dict:
     """Mean plain distance and, with labels, weighted label entropy.
 
     Every point is assigned to its nearest centre by exact distance (ties to
     the lowest number), so the scores can be recomputed from the saved
-    centres alone; ``fit`` is accepted for callers that hold one.
+    centres alone.
     """
     assigned = assign(points, centers, features)
     aggs = assigned.agg(F.count(F.lit(1)).alias("n"), F.avg("distance").alias("mean_distance")).collect()[0]
