@@ -174,7 +174,10 @@ def run_unseen_category_values(spark: SparkSession, base_dir: str, cutoff: str =
     The known vocabulary is the set of values of records before the
     cutoff; records without event_time belong to neither side.
     """
-    valid = valid_records(spark, base_dir).filter(F.col("event_time").isNotNull())
+    # Replays are identical copies, so filtering before they are dropped gives
+    # the same rows and lets the null test reach the Parquet scan.
+    raw = load_conn_log(spark, base_dir).filter(F.col("event_time").isNotNull())
+    valid = SC.valid_connections(raw)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     stacked = valid.select("rec_id", (F.col("event_time") >= cut).alias("is_new"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in SC.CATEGORY_COLUMNS

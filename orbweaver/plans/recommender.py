@@ -315,7 +315,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def merge_play_file(spark: SparkSession, lines: DataFrame, file_name: str, table_dir: str) -> bool:
-    """Merge the canonical lines of one arrived file into the totals table.
+    """Merge ``lines``, the canonical lines of one arrived file, into the totals table.
 
     The table is versioned: a merge writes version v+1 from version v and the
     file's per-(user, artist) totals, then records ``(file_name, v+1)`` in the
@@ -329,8 +329,7 @@ def merge_play_file(spark: SparkSession, lines: DataFrame, file_name: str, table
     version = max([r["version"] for r in done], default=0)
     current = (_read_or_empty(spark, f"{table_dir}/totals/v={version}", TOTALS_SCHEMA)
                if version else spark.createDataFrame([], TOTALS_SCHEMA))
-    new = (lines.filter(F.col("file_name") == file_name)
-           .groupBy("user", "artist")
+    new = (lines.groupBy("user", "artist")
            .agg(F.sum("plays").cast("bigint").alias("p"), F.count(F.lit(1)).alias("c")))
     merged = current.join(new, ["user", "artist"], "full_outer").select(
         "user", "artist",
@@ -356,11 +355,16 @@ def run_upsert_play_totals(spark: SparkSession, base_dir: str, table_dir: str |
     """Merge every play file, one at a time in file-name order, into maintained totals."""
     table_dir = table_dir or new_run_dir(spark, "upsert_play_totals")
     raw = load_play_log(spark, base_dir)
-    amap = SP.validate_aliases(load_aliases(spark, base_dir))
-    valid = SP.valid_plays(raw)
-    lines = SP.canonicalize_artists(valid.select("line_id", "file_name", "user", "artist", "plays"),
-                                    amap, amap.count())
+    amap = SP.validate_aliases(load_aliases(spark, base_dir)).persist()
+    n_map = amap.count()
     files = [r["file_name"] for r in raw.select("file_name").distinct().orderBy("file_name").collect()]
-    for name in files:
-        merge_play_file(spark, lines, name, table_dir)
+    try:
+        for name in files:
+            # A replayed line is an exact copy, file name included, so each
+            # merge reads only its own file (the filter reaches the scan).
+            valid = SP.valid_plays(raw.filter(F.col("file_name") == name))
+            lines = SP.canonicalize_artists(valid.select(*SP.CANONICAL_COLUMNS), amap, n_map)
+            merge_play_file(spark, lines, name, table_dir)
+    finally:
+        amap.unpersist()
     return current_totals(spark, table_dir)
