@@ -77,6 +77,7 @@ def connection_label_counts(valid: DataFrame) -> DataFrame:
 
 
 def run_connection_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per label, most frequent first, over valid records (labels compared as written)."""
     return connection_label_counts(valid_records(spark, base_dir))
 
 
@@ -92,20 +93,24 @@ def run_export_connection_lines(spark: SparkSession, base_dir: str, out_dir: str
 # ---------------------------------------------------------------- features
 
 def run_numeric_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 38 numbers of each valid record as one vector, categories dropped, label set aside."""
     return FE.numeric_features(valid_records(spark, base_dir))
 
 
 def run_category_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct protocol, service and tcp_state values numbered from 0 in code-point order."""
     return FE.category_index(valid_records(spark, base_dir))
 
 
 def run_one_hot_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each category replaced in place by a full-width 0/1 block over its vocabulary."""
     valid = valid_records(spark, base_dir)
     vocab = FE.collect_vocabulary(FE.category_index(valid))
     return FE.one_hot_features(valid, vocab)
 
 
 def run_feature_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-position count, mean and population deviation of the numeric vectors."""
     stats = FE.compute_feature_stats(FE.numeric_features(valid_records(spark, base_dir)), SC.N_NUMERIC)
     return FE.feature_stats_frame(spark, stats)
 
@@ -118,6 +123,7 @@ def standardized_points(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
 
 
 def run_standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numeric vectors as z-scores (population deviation; x - mean where the deviation is 0)."""
     points = FE.numeric_features(valid_records(spark, base_dir))
     stats = FE.compute_feature_stats(points, SC.N_NUMERIC)
     return FE.standardize_features(points, stats)
@@ -164,6 +170,7 @@ def encode_new_records(valid: DataFrame, vocab: FE.Vocabulary, stats: FE.Feature
 
 
 def run_encoded_standardized_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One-hot encoded, standardized vectors, written with their vocabulary and statistics."""
     out_dir = out_dir or new_run_dir(spark, "encoded_standardized_features")
     return build_encoded_standardized(spark, valid_records(spark, base_dir), out_dir)
 
@@ -235,6 +242,7 @@ def fit_k2(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame,
 
 
 def run_kmeans_k2_centers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """First clustering job: k = 2 on raw vectors; centres (saved) and how many points each holds."""
     out_dir = out_dir or new_run_dir(spark, "kmeans_k2")
     points, fit = fit_k2(spark, base_dir, out_dir)
     try:
@@ -246,6 +254,7 @@ def run_kmeans_k2_centers(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def run_kmeans_k2_label_crosstab(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Known labels counted inside each of the two clusters of the first clustering job."""
     out_dir = out_dir or new_run_dir(spark, "kmeans_k2")
     points, fit = fit_k2(spark, base_dir, out_dir)
     points.unpersist()
@@ -381,6 +390,7 @@ def anomaly_report(spark: SparkSession, conn_log: DataFrame, k: int = 10, n: int
 
 def run_anomaly_report(spark: SparkSession, base_dir: str, k: int = 10, n: int = 20,
                        out_dir: str | None = None) -> DataFrame:
+    """End-to-end anomaly job over the folder's connection table; see ``anomaly_report``."""
     return anomaly_report(spark, load_conn_log(spark, base_dir), k, n, out_dir)
 
 

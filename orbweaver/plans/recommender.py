@@ -56,6 +56,7 @@ def canonical(spark: SparkSession, base_dir: str, materialize: bool = False) ->
 # ---------------------------------------------------------------- ingest and cleaning
 
 def run_ingest_play_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate play lines, drop replays, quarantine bad lines; return the written typed table."""
     out_dir = out_dir or new_run_dir(spark, "ingest_play_counts")
     report = SP.ingest_play_table(spark, load_play_log(spark, base_dir), out_dir)
     spark.createDataFrame([(str(report),)], "value string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/report")
@@ -76,6 +77,7 @@ def run_validate_artist_aliases(spark: SparkSession, base_dir: str, out_dir: str
 
 
 def run_canonicalize_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid play lines with misspelt artists replaced by canonical ids (one hop)."""
     return canonical(spark, base_dir)
 
 
@@ -107,26 +109,32 @@ def run_export_play_lines(spark: SparkSession, base_dir: str, out_dir: str | Non
 # ---------------------------------------------------------------- catalogue and counts
 
 def run_distinct_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The artist catalogue with a dense 0-based index in ascending id order."""
     return R.distinct_items(canonical(spark, base_dir))
 
 
 def run_item_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total plays per artist, the most-played baseline's score."""
     return R.item_popularity(canonical(spark, base_dir))
 
 
 def run_user_item_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's distinct artists, ascending, and how many there are."""
     return R.user_item_sets(canonical(spark, base_dir))
 
 
 def run_holdout_split(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
+    """Seeded per-line 90/10 train/held-out split of canonical lines."""
     return R.holdout_split(canonical(spark, base_dir), seed).select("line_id", "side")
 
 
 def run_take_users(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """The lowest user ids, the sample users that get recommendations shown."""
     return R.take_users(canonical(spark, base_dir), n)
 
 
 def run_approx_listeners_per_artist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct listeners per artist (HyperLogLog++)."""
     return R.approx_listeners(canonical(spark, base_dir))
 
 
@@ -136,6 +144,7 @@ def run_user_top_artists(spark: SparkSession, base_dir: str, n: int = 10) -> Dat
 
 
 def run_approx_top_artists(spark: SparkSession, base_dir: str, n: int = 100) -> DataFrame:
+    """The most played artists with their totals, ranked."""
     return R.top_items(canonical(spark, base_dir), n)
 
 
@@ -187,6 +196,7 @@ AUC_SCHEMA = T.StructType([T.StructField("n_users", T.LongType()), T.StructField
 
 
 def run_popularity_mean_auc(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
+    """Mean per-user AUC of the most-played baseline on a seeded 10% hold-out."""
     ev = evaluation_setup(canonical(spark, base_dir), seed)
     try:
         row = popularity_auc(ev).collect()[0]
@@ -196,6 +206,7 @@ def run_popularity_mean_auc(spark: SparkSession, base_dir: str, seed: int = SEED
 
 
 def run_als_mean_auc(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
+    """Mean per-user AUC of implicit ALS (rank 10, 5 iterations) on the same protocol."""
     ev = evaluation_setup(canonical(spark, base_dir), seed)
     try:
         auc, n_users = als_auc(ev, **ALS_SETTINGS, seed=seed)
