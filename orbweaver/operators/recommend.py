@@ -278,13 +278,18 @@ def format_recommendations(recs: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- sketches and prefixes
 
-def approx_listeners(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """``(artist, listeners)``: HyperLogLog++ estimate of distinct users per artist.
-
-    Sketches merge map-side, so the shuffle carries one small sketch per
+def approx_listeners(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """``(artist, listeners)``: HyperLogLog estimate of distinct users per artist.
+
+    Uses the DataSketches HLL aggregate: a sketch keeps exact hash lists
+    while an artist has few listeners, so small counts come back exact, and
+    switches to a fixed array of 2**lg_config_k registers (relative error
+    about 1.04 / 2**(lg_config_k / 2), 0.8% at 14) for popular artists.
+    Sketches merge map-side, so the shuffle carries one bounded sketch per
     artist and task, whatever the number of lines.
     """
-    return lines.groupBy("artist").agg(F.approx_count_distinct("user", rsd).cast("bigint").alias("listeners"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user", lg_config_k))
+    return lines.groupBy("artist").agg(estimate.cast("bigint").alias("listeners"))
 
 
 def top_items(lines: DataFrame, n: int = 100) -> DataFrame:
