@@ -46,9 +46,6 @@ def load_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def canonical(spark: SparkSession, base_dir: str, materialize: bool = False) -> DataFrame:
     """Canonical lines ``(line_id, user, artist, plays)``; lazy unless ``materialize``."""
-    if materialize:
-        from orbweaver.session import shared_root
-        shared_root(spark)
     return SP.canonical_lines(load_play_log(spark, base_dir), load_aliases(spark, base_dir),
                               materialize=materialize)
 

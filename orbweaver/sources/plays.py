@@ -161,4 +161,8 @@ def canonical_lines(raw_plays: DataFrame, raw_aliases: DataFrame, extra_columns:
     n_map = amap.count()
     lines = valid_plays(raw_plays).select(*CANONICAL_COLUMNS, *extra_columns)
     out = canonicalize_artists(lines, amap, n_map)
-    return out.checkpoint(eager=True) if materialize else out
+    if not materialize:
+        return out
+    from orbweaver.session import shared_root
+    shared_root(out.sparkSession)
+    return out.checkpoint(eager=True)
