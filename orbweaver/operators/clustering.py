@@ -16,6 +16,7 @@ rounds, as in MLlib; everything that touches rows is a DataFrame job:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -196,18 +197,28 @@ def label_entropy(labels: DataFrame) -> float:
 
 def score_clustering(points: DataFrame, centers: Centers, features: str = "features",
                      label: str | None = "label") -> dict:
-    """Mean plain distance and, with labels, weighted label entropy.
+    """Mean plain distance and, with labels, weighted label entropy, from one pass.
 
     Every point is assigned to its nearest centre by exact distance (ties to
     the lowest number), so the scores can be recomputed from the saved
-    centres alone.
+    centres alone. One aggregate per (cluster, label) carries both the counts
+    and the distance sums; only that k x labels table reaches the driver.
     """
     assigned = assign(points, centers, features)
-    aggs = assigned.agg(F.count(F.lit(1)).alias("n"), F.avg("distance").alias("mean_distance")).collect()[0]
-    out = {"n": int(aggs["n"]), "mean_distance": float(aggs["mean_distance"] or 0.0)}
+    keys = ["cluster", label] if label else ["cluster"]
+    cells = (assigned.groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("distance").alias("dsum")).collect())
+    n = sum(int(c["n"]) for c in cells)
+    out = {"n": n, "mean_distance": (sum(float(c["dsum"]) for c in cells) / n) if n else 0.0}
     if label:
-        ent = weighted_entropy(cluster_entropy(cluster_label_counts(assigned))).collect()[0]
-        out["entropy"] = float(ent["score"] or 0.0)
+        per_cluster: dict[int, list[int]] = {}
+        for c in cells:
+            per_cluster.setdefault(c["cluster"], []).append(int(c["n"]))
+        weighted = 0.0
+        for counts in per_cluster.values():
+            size = sum(counts)
+            weighted += size * -sum((x / size) * math.log(x / size) for x in counts if x > 0)
+        out["entropy"] = (weighted / n) + 0.0 if n else 0.0
     return out
 
 

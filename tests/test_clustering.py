@@ -156,3 +156,16 @@ def test_anomaly_rates_and_cluster_profiles(spark):
     assert prof[0]["mean"] == pytest.approx([1 / 3, 1 / 3])
     assert (prof[1]["n"], prof[1]["top_label"]) == (3, "b")
     assert prof[1]["mean"] == pytest.approx([31 / 3, 31 / 3])
+
+
+def test_one_pass_scores_match_the_table_operators(spark):
+    train, _ = blobs(spark)
+    for centres in ([[0.0, 0.0], [50.0, 0.0], [30.0, 30.0]], [[0.0, 0.0], [25.0, 25.0]]):
+        scores = C.score_clustering(train, centres)
+        assigned = C.assign(train, centres)
+        mean = C.mean_distance(assigned).collect()[0]
+        ent = C.weighted_entropy(C.cluster_entropy(C.cluster_label_counts(assigned))).collect()[0]
+        assert scores["n"] == mean["n"]
+        assert scores["mean_distance"] == pytest.approx(mean["score"], rel=1e-12)
+        assert scores["entropy"] == pytest.approx(ent["score"], rel=1e-12, abs=1e-15)
+    assert scores["entropy"] > 0.1
