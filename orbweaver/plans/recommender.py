@@ -131,7 +131,7 @@ def run_take_users(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame
 
 
 def run_approx_listeners_per_artist(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct listeners per artist (HyperLogLog++)."""
+    """Estimated distinct listeners per artist (HyperLogLog sketches, exact for small counts)."""
     return R.approx_listeners(canonical(spark, base_dir))
 
 
