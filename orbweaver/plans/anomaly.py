@@ -257,8 +257,11 @@ def run_kmeans_k2_label_crosstab(spark: SparkSession, base_dir: str, out_dir: st
     """Known labels counted inside each of the two clusters of the first clustering job."""
     out_dir = out_dir or new_run_dir(spark, "kmeans_k2")
     points, fit = fit_k2(spark, base_dir, out_dir)
-    points.unpersist()
-    return C.cluster_label_counts(C.assign(FE.numeric_features(valid_records(spark, base_dir)), fit.centers))
+    try:
+        rows = C.cluster_label_counts(C.assign(points, fit.centers)).collect()
+    finally:
+        points.unpersist()
+    return spark.createDataFrame(rows, "cluster int, label string, n bigint").orderBy("cluster", "label")
 
 
 def k_sweep(spark: SparkSession, points: DataFrame, ks: Sequence[int], runs: int, max_iter: int, tol: float,

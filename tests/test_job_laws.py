@@ -88,3 +88,19 @@ def test_session_totals_match_a_recursive_reading(spark, data_root, folder):
     got = {r["sess_id"]: r["total"] for r in ST.run_session_play_totals(spark, base).collect()}
     raw = spark.read.parquet(os.path.join(base, "session_plays.parquet")).collect()
     assert got == {r["sess_id"]: recursive_total(r["sessions"]) for r in raw}
+
+
+def test_first_clustering_job_laws(spark, sf_small):
+    from orbweaver.plans import anomaly as A
+    valid_n = A.valid_records(spark, sf_small).count()
+    centres = A.run_kmeans_k2_centers(spark, sf_small).collect()
+    assert 1 <= len(centres) <= 2
+    assert sum(r["n"] for r in centres) == valid_n
+    assert len({tuple(r["center"]) for r in centres}) == len(centres)
+    crosstab = A.run_kmeans_k2_label_crosstab(spark, sf_small).collect()
+    labels = {r["label"]: r["n"] for r in A.run_connection_label_counts(spark, sf_small).collect()}
+    per_label = {}
+    for r in crosstab:
+        per_label[r["label"]] = per_label.get(r["label"], 0) + r["n"]
+    assert per_label == labels
+    assert all(r["n"] > 0 for r in crosstab)
