@@ -104,3 +104,19 @@ def test_first_clustering_job_laws(spark, sf_small):
         per_label[r["label"]] = per_label.get(r["label"], 0) + r["n"]
     assert per_label == labels
     assert all(r["n"] > 0 for r in crosstab)
+
+
+def test_head_sample_text_is_in_file_order(spark, sf_small, scratch_dir):
+    out = os.path.join(scratch_dir, "head")
+    table = RP.run_head_sample_lines(spark, sf_small, n=150, out_dir=out)
+    kept = [r["line"] for r in table.orderBy("line_id").collect()]
+    raw = spark.read.parquet(os.path.join(sf_small, "play_log.parquet")).dropDuplicates(["line_id"])
+    first = [r["line"] for r in raw.orderBy("line_id").limit(150).collect()]
+    assert kept == first
+    text = []
+    folder = os.path.join(out, "lines")
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("part-"):
+            with open(os.path.join(folder, name), encoding="utf-8", newline="") as fh:
+                text.extend(fh.read().split("\n")[:-1])
+    assert text == first
