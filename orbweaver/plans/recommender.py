@@ -312,7 +312,10 @@ def run_recommend_all_users(spark: SparkSession, base_dir: str, n: int = 10, see
 # ---------------------------------------------------------------- maintained totals
 
 TOTALS_SCHEMA = "user int, artist int, plays_total bigint, n_lines bigint, last_file string"
-MANIFEST_SCHEMA = "file_name string, version int"
+MANIFEST_SCHEMA = "file_name string, version int, buckets array<int>"
+# The totals table is split into this many buckets by a hash of the user; a
+# merge reads and rewrites only the buckets its file touches.
+TOTAL_BUCKETS = 64
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -322,41 +325,65 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def merge_play_file(spark: SparkSession, lines: DataFrame, file_name: str, table_dir: str) -> bool:
+def _bucket_versions(spark: SparkSession, table_dir: str) -> tuple[dict[int, int], set[str], int]:
+    """Latest version of every bucket, the files already merged, and the last version number."""
+    manifest = _read_or_empty(spark, f"{table_dir}/manifest", MANIFEST_SCHEMA).collect()
+    latest: dict[int, int] = {}
+    for row in sorted(manifest, key=lambda r: r["version"]):
+        for b in row["buckets"]:
+            latest[b] = row["version"]
+    return latest, {r["file_name"] for r in manifest}, max([r["version"] for r in manifest], default=0)
+
+
+def _bucket_paths(table_dir: str, latest: dict[int, int], buckets) -> list[str]:
+    return [f"{table_dir}/totals/v={latest[b]}/bucket={b}" for b in sorted(buckets) if b in latest]
+
+
+def merge_play_file(spark: SparkSession, lines: DataFrame, file_name: str, table_dir: str,
+                    n_buckets: int = TOTAL_BUCKETS) -> bool:
     """Merge ``lines``, the canonical lines of one arrived file, into the totals table.
 
-    The table is versioned: a merge writes version v+1 from version v and the
-    file's per-(user, artist) totals, then records ``(file_name, v+1)`` in the
-    manifest. A file already in the manifest is skipped, so loading it again
-    or resuming after a stop never double counts. Returns True if merged.
+    The file's per-(user, artist) totals are merged into the buckets it
+    touches; those buckets are written as version v+1 and then
+    ``(file_name, v+1, buckets)`` is appended to the manifest. Readers take
+    each bucket's latest version listed in the manifest, so a stop before
+    the manifest row leaves the table as it was. A file already in the
+    manifest is skipped: loading it again or resuming never double counts.
+    Returns True if merged.
     """
-    manifest = _read_or_empty(spark, f"{table_dir}/manifest", MANIFEST_SCHEMA)
-    done = manifest.collect()
-    if any(r["file_name"] == file_name for r in done):
+    latest, done, version = _bucket_versions(spark, table_dir)
+    if file_name in done:
         return False
-    version = max([r["version"] for r in done], default=0)
-    current = (_read_or_empty(spark, f"{table_dir}/totals/v={version}", TOTALS_SCHEMA)
-               if version else spark.createDataFrame([], TOTALS_SCHEMA))
+    bucket = F.pmod(F.xxhash64(F.col("user")), F.lit(n_buckets)).cast("int")
     new = (lines.groupBy("user", "artist")
-           .agg(F.sum("plays").cast("bigint").alias("p"), F.count(F.lit(1)).alias("c")))
-    merged = current.join(new, ["user", "artist"], "full_outer").select(
-        "user", "artist",
-        (F.coalesce("plays_total", F.lit(0)) + F.coalesce("p", F.lit(0))).cast("bigint").alias("plays_total"),
-        (F.coalesce("n_lines", F.lit(0)) + F.coalesce("c", F.lit(0))).cast("bigint").alias("n_lines"),
-        F.when(F.col("c").isNotNull(), F.greatest(F.coalesce("last_file", F.lit(file_name)), F.lit(file_name)))
-        .otherwise(F.col("last_file")).alias("last_file"))
-    merged.write.mode("overwrite").parquet(f"{table_dir}/totals/v={version + 1}")
-    (spark.createDataFrame([(file_name, version + 1)], MANIFEST_SCHEMA)
+           .agg(F.sum("plays").cast("bigint").alias("p"), F.count(F.lit(1)).alias("c"))
+           .withColumn("bucket", bucket)).persist()
+    try:
+        touched = sorted(r["bucket"] for r in new.select("bucket").distinct().collect())
+        paths = _bucket_paths(table_dir, latest, touched)
+        current = (spark.read.schema(TOTALS_SCHEMA).parquet(*paths) if paths
+                   else spark.createDataFrame([], TOTALS_SCHEMA)).withColumn("bucket", bucket)
+        merged = current.join(new, ["user", "artist", "bucket"], "full_outer").select(
+            "user", "artist", "bucket",
+            (F.coalesce("plays_total", F.lit(0)) + F.coalesce("p", F.lit(0))).cast("bigint").alias("plays_total"),
+            (F.coalesce("n_lines", F.lit(0)) + F.coalesce("c", F.lit(0))).cast("bigint").alias("n_lines"),
+            F.when(F.col("c").isNotNull(), F.greatest(F.coalesce("last_file", F.lit(file_name)), F.lit(file_name)))
+            .otherwise(F.col("last_file")).alias("last_file"))
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/totals/v={version + 1}")
+    finally:
+        new.unpersist()
+    (spark.createDataFrame([(file_name, version + 1, touched)], MANIFEST_SCHEMA)
      .coalesce(1).write.mode("append").parquet(f"{table_dir}/manifest"))
     return True
 
 
 def current_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    manifest = _read_or_empty(spark, f"{table_dir}/manifest", MANIFEST_SCHEMA).collect()
-    version = max([r["version"] for r in manifest], default=0)
-    if not version:
+    """The maintained totals: each bucket's latest merged version."""
+    latest, _, _ = _bucket_versions(spark, table_dir)
+    paths = _bucket_paths(table_dir, latest, latest)
+    if not paths:
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{table_dir}/totals/v={version}")
+    return spark.read.schema(TOTALS_SCHEMA).parquet(*paths)
 
 
 def run_upsert_play_totals(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:

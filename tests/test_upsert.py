@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from orbweaver.plans.recommender import current_totals, merge_play_file
+from orbweaver.plans.recommender import _bucket_versions, current_totals, merge_play_file
 
 
 def lines_of(spark, rows):
@@ -25,3 +25,17 @@ def test_files_merge_once_each_and_reloads_change_nothing(spark, scratch_dir):
            for r in current_totals(spark, scratch_dir).collect()}
     assert got == {(1, 10): (10, 3, "b.txt"), (2, 11): (5, 2, "c.txt"), (3, 12): (-1, 1, "b.txt"),
                    (1, 13): (0, 1, "c.txt")}
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch_dir):
+    # Made-up canonical lines: one large file, then a file for a single user.
+    big = [(i, "a.txt", i % 50, 7, 1) for i in range(200)]
+    small = [(1000, "b.txt", 3, 8, 2)]
+    lines = lines_of(spark, big + small)
+    merge_play_file(spark, lines.filter(F.col("file_name") == "a.txt"), "a.txt", scratch_dir, n_buckets=8)
+    merge_play_file(spark, lines.filter(F.col("file_name") == "b.txt"), "b.txt", scratch_dir, n_buckets=8)
+    latest, done, version = _bucket_versions(spark, scratch_dir)
+    assert done == {"a.txt", "b.txt"} and version == 2
+    assert sorted(latest.values()).count(2) == 1
+    got = {(r["user"], r["artist"]): r["plays_total"] for r in current_totals(spark, scratch_dir).collect()}
+    assert got[(3, 8)] == 2 and got[(3, 7)] == 4 and len(got) == 51
