@@ -234,9 +234,10 @@ def run_kmeans_best_of_runs(spark: SparkSession, base_dir: str, k: int = 10, run
 # ---------------------------------------------------------------- MLlib k-means jobs
 
 def fit_k2(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, C.KMeansFit]:
-    """The first clustering job: k = 2 on raw numeric vectors; centres saved."""
+    """The first clustering job: k = 2 on raw numeric vectors; model and centres saved."""
     points = C.persisted(FE.numeric_features(valid_records(spark, base_dir)))
     fit = C.fit_kmeans(C.as_vectors(points), 2, 20, 1e-4, SEED)
+    fit.model.write().overwrite().save(f"{out_dir}/model")
     save_centers(spark, _center_rows(2, 0, fit.centers), f"{out_dir}/centers")
     return points, fit
 
