@@ -63,9 +63,11 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_CHARACTERS) -> DataFrame:
         "one != other").select("mark"), "line-marks")
     matched = windows.join(small_side(shared), "mark", "left_semi")
 
-    origin = matched.groupBy("window").agg(F.min(F.struct("document", "first")).alias("origin"),
-                                           F.max(F.struct("document", "first")).alias("latest")).where("origin != latest")
-    later = matched.join(origin.select("window", "origin"), "window").where(F.struct("document", "first") > F.col("origin"))
+    # stored apart from the join, so that a window which fills a large part of the corpus can be split
+    origin = stored(matched.groupBy("window").agg(
+        F.min(F.struct("document", "first")).alias("origin"),
+        F.max(F.struct("document", "first")).alias("latest")).where("origin != latest").drop("latest"), "line-origins")
+    later = matched.join(small_side(origin), "window").where(F.struct("document", "first") > F.col("origin"))
 
     # windows that touch form one run
     upward = Window.partitionBy("document").orderBy("first", "last")
