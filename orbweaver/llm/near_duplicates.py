@@ -37,7 +37,7 @@ BANDS, BAND_ROWS = 25, 5
 #: Pairs whose minima agree less than this are not compared in full; 4.5 standard errors below the limit.
 LEAST_AGREEMENT = 0.70
 #: Members of a bucket that one task compares with each other.
-BLOCK = 2000
+BLOCK = 400
 
 
 @lru_cache(maxsize=1)
@@ -146,12 +146,14 @@ def _links_in_block(table: pa.Table) -> pa.Table:
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
-    """``pairs`` (a, b) with ``value`` of both sides, from ``table`` (doc, value)."""
-    for side in ("a", "b"):
-        pairs = stored(pairs, "near-pairs")
-        own = table.select(F.col("doc").alias(side), F.col(value).alias(f"{value}_{side}"))
-        pairs = own.join(small_side(pairs), side)
-    return pairs
+    """``pairs`` (a, b) with ``value`` of both sides, from ``table`` (doc, value).
+
+    Only the ids are ever broadcast, and the two halves meet on the whole pair, so
+    a document with many partners is spread out.
+    """
+    pairs = stored(pairs, "near-pairs")
+    halves = [table.select(F.col("doc").alias(side), F.col(value).alias(f"{value}_{side}")).join(small_side(pairs), side) for side in "ab"]
+    return halves[0].join(halves[1], ["a", "b"])
 
 
 def _links_left(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
