@@ -36,7 +36,6 @@ from orbweaver.llm.frames import read_corpus, small_side, stored
 
 LENGTH = 100
 GRAM = 37
-SLICE = 3 << 20
 #: Bits of a membership filter at most (64 MB); a fuller filter lets more positions through, never fewer.
 FILTER_BITS = 29
 #: Edges of one gram that are compared inside one task; larger groups are ranked by a distributed aggregate.
@@ -123,7 +122,7 @@ def _over_anchors(docs: DataFrame, emit: Callable, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, hashes = (batch.column(i).to_numpy() for i in (0, 1))
-            for row, _, data, offsets in tb.slices(batch.column(2), SLICE):
+            for row, _, data, offsets in tb.slices(batch.column(2)):
                 ranks = Ranks(data)
                 anchor, first, last = find_anchors(ranks, offsets)
                 text = np.searchsorted(offsets, anchor, side="right") - 1
@@ -264,17 +263,16 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, spans = [], []
         for text, starts, ends in zip(batch.column("text"), batch.column("starts"), batch.column("ends")):
             text = text.as_py() or b""
-            runs: list[list[int]] = []
+            start = end = np.zeros(0, np.int64)
             if starts.is_valid:
-                pairs = sorted(zip(starts.values.to_pylist(), ends.values.to_pylist()))
-                for a, b in pairs:
-                    if runs and a <= runs[-1][1]:
-                        runs[-1][1] = max(runs[-1][1], b)
-                    else:
-                        runs.append([a, b])
-            edges = [0, *(x for run in runs for x in run), len(text)]
+                start, end = starts.values.to_numpy(), ends.values.to_numpy()
+                order = np.argsort(start, kind="stable")
+                start, end = start[order], np.maximum.accumulate(end[order])
+                opens = np.append(True, start[1:] > end[:-1])
+                start, end = start[opens], end[np.append(np.flatnonzero(opens)[1:], len(end)) - 1]
+            edges = [0, *np.stack((start, end), axis=1).ravel().tolist(), len(text)]
             kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            spans.append([{"start": a, "end": b} for a, b in runs])
+            spans.append([{"start": a, "end": b} for a, b in zip(edges[1:-1:2], edges[2:-1:2])])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(t.as_py() or b"") for t in batch.column("text")], pa.int64()),
              pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), pa.array(kept, pa.binary())],

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in slices of about this many bytes, so that working arrays stay small.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 _SEED = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_CODES = _SEED.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
