@@ -52,8 +52,8 @@ def _measure_slice(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     breaks = np.flatnonzero(data == 10)
     begin = np.union1d(offsets[:-1], breaks + 1)
     begin = begin[begin < len(data)]
-    end = np.append(begin[1:], len(data))
-    end = end - ((data[end - 1] == 10) if len(end) else 0)
+    end = np.append(begin[1:], len(data))[:len(begin)]
+    end = end - (data[end - 1] == 10)
     filled = np.searchsorted(words.start, end) > np.searchsorted(words.start, begin)
     begin, end = begin[filled], end[filled]
     line_text = np.searchsorted(offsets, begin, side="right") - 1
