@@ -26,13 +26,16 @@ from pyspark.sql import functions as F
 
 from orbweaver.llm import textbatch as tb
 from orbweaver.llm.frames import read_corpus, small_side, stored
-from orbweaver.llm.substring_dedup import _held, membership_filter
+from orbweaver.llm.substring_dedup import held_in_filter, membership_filter
 
 SEED_WORDS = 5
 #: One seed is taken from every run of this many five-word strings.
 SEED_WINDOW = 6
 LEAST_WORDS = 50
 LEAST_SHARE = 0.8
+#: Occurrences of seeds more frequent than this are dealt out over ``FREQUENT_PARTS`` groups.
+FREQUENT = 2000
+FREQUENT_PARTS = 64
 #: Chains don't reach over more words than this without a match.
 MOST_GAP = 30
 #: Cost of a skipped word, against a gain of one per matched word.
@@ -65,7 +68,7 @@ def _seed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, data, offsets in tb.slices(batch.column("text")):
             code, text, _ = seeds(data, offsets)
             code, count = np.unique(code, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(code, pa.int64()), pa.array(np.minimum(count, 2), pa.int8())], ["name", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(code, pa.int64()), pa.array(count, pa.int64())], ["name", "n"])
 
 
 def _match_batch(*columns: np.ndarray) -> pa.RecordBatch:
@@ -73,11 +76,12 @@ def _match_batch(*columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From seeds sorted by hash and position: each one with the first and the previous document."""
+    """From seeds sorted by hash, part and position: each one with the first and the previous document."""
     last: tuple | None = None    # seed, document and word of the row before this batch
     first: tuple | None = None   # document and word of that seed's first occurrence
     for batch in batches:
-        seed, doc, at = (batch.column(c).to_numpy() for c in ("seed", "doc", "at"))
+        seed, part, doc, at = (batch.column(c).to_numpy() for c in ("seed", "part", "doc", "at"))
+        seed = seed ^ part << 56  # parts of one seed are groups of their own
         if not len(seed):
             continue
         if last is not None:  # two rows in front stand for what came before
@@ -267,21 +271,31 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     each of them, not one for every pair.
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("bigint").alias("doc"), "text")
-    counts = texts.mapInArrow(_seed_counts, "name bigint, n tinyint").groupBy("name").agg(F.sum("n").alias("n"))
-    shared = texts.sparkSession.sparkContext.broadcast(membership_filter(counts.where("n > 1").select("name")))
+    counts = texts.mapInArrow(_seed_counts, "name bigint, n bigint").groupBy("name").agg(F.sum("n").alias("n"))
+    repeated = stored(counts.where("n > 1"), "passage-seeds")
+    shared = texts.sparkSession.sparkContext.broadcast(membership_filter(repeated))
+    frequent = stored(repeated.where(F.col("n") > FREQUENT).select(F.col("name").alias("seed"), F.lit(True).alias("frequent")), "passage-frequent")
 
     def repeated_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc").to_numpy()
             for first, _, data, offsets in tb.slices(batch.column("text")):
                 code, text, at = seeds(data, offsets)
-                held = _held(shared.value, code)
+                held = held_in_filter(shared.value, code)
                 yield pa.RecordBatch.from_arrays([pa.array(code[held], pa.int64()), pa.array(ids[first + text[held]], pa.int64()),
                                                   pa.array(at[held], pa.int32())], ["seed", "doc", "at"])
 
-    found = texts.mapInArrow(repeated_seeds, "seed bigint, doc bigint, at int")
-    matches = found.repartition("seed").sortWithinPartitions("seed", "doc", "at").mapInArrow(
+    found = texts.mapInArrow(repeated_seeds, "seed bigint, doc bigint, at int").join(small_side(frequent), "seed", "left")
+    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc"), F.lit(FREQUENT_PARTS))).otherwise(0)
+    found = found.select("seed", part.alias("part"), "doc", "at", "frequent")
+    matches = found.repartition("seed", "part").sortWithinPartitions("seed", "part", "doc", "at").mapInArrow(
         _matches, "doc bigint, other bigint, at int, other_at int")
+    # the groups of a frequent seed are tied together by their first occurrences
+    if not frequent.isEmpty():
+        place = F.min(F.struct("doc", "at"))
+        leaders = stored(found.where("frequent").groupBy("seed", "part").agg(place.alias("own")), "passage-leaders")
+        firsts = leaders.groupBy("seed").agg(F.min("own").alias("first"))
+        matches = matches.union(leaders.join(firsts, "seed").where("own.doc != first.doc").select("own.doc", "first.doc", "own.at", "first.at"))
     chains = stored(matches.repartition("doc", "other").sortWithinPartitions("doc", "other").mapInArrow(_chains, CHAINS), "passage-chains")
 
     def region(first: str, last: str) -> F.Column:

@@ -100,14 +100,13 @@ def _position_name(doc: np.ndarray, text_hash: np.ndarray, first: np.ndarray) ->
     return tb.mix(tb.mix(mixed) + first.astype(np.uint64)).view(np.int64)
 
 
-def _held(filter_words: np.ndarray, names: np.ndarray) -> np.ndarray:
+def held_in_filter(filter_words: np.ndarray, names: np.ndarray) -> np.ndarray:
     slot = names.view(np.uint64) >> np.uint64(64 - (len(filter_words) * 64).bit_length() + 1)
     return (filter_words[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def membership_filter(names: DataFrame) -> np.ndarray:
-    """A bit per hash slot that the ``name`` column fills, as 64-bit words; its size is bounded."""
-    names = stored(names, "substring-names")
+    """A bit per hash slot that the ``name`` column of a stored table fills, as 64-bit words; its size is bounded."""
     bits = min(FILTER_BITS, max(12, (16 * names.count()).bit_length()))
     slot = F.shiftrightunsigned("name", 64 - bits)
     rows = names.select(F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(name, {64 - bits}) & 63 as int))").alias("bit"))
@@ -216,12 +215,12 @@ def repeated_spans(docs: DataFrame, group_edges: int = GROUP_EDGES) -> DataFrame
     texts = docs.select(*_document(), F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= LENGTH)
 
     grams = _over_anchors(texts, _gram_counts, "name bigint, n tinyint")
-    repeated = membership_filter(grams.groupBy("name").agg(F.sum("n").alias("n")).where("n > 1").select("name"))
+    repeated = membership_filter(stored(grams.groupBy("name").agg(F.sum("n").alias("n")).where("n > 1").select("name"), "substring-names"))
     shared = texts.sparkSession.sparkContext.broadcast(repeated)
 
     def positions(ranks, data, anchor, first, last, doc, text_hash, offset):
         gram = ranks.of(anchor, anchor + GRAM)
-        at = _held(shared.value, gram)
+        at = held_in_filter(shared.value, gram)
         around = ranks.of(first[at], last[at] + LENGTH) ^ (last - first)[at]
         yield _batch(gram=gram[at], around=around, doc=doc[at], text_hash=text_hash[at],
                      first=(first - offset)[at], last=(last - offset)[at])
@@ -234,11 +233,12 @@ def repeated_spans(docs: DataFrame, group_edges: int = GROUP_EDGES) -> DataFrame
     def position_name(doc: pa.Array, text_hash: pa.Array, first: pa.Array) -> pa.Array:
         return pa.array(_position_name(doc.to_numpy(), text_hash.to_numpy(), first.to_numpy()))
 
-    edge_filter = membership_filter(found.where("end = 0").select(position_name("doc", "text_hash", "start").alias("name")))
+    edge_names = found.where("end = 0").select(position_name("doc", "text_hash", "start").alias("name"))
+    edge_filter = membership_filter(stored(edge_names, "substring-edge-names"))
     wanted = texts.sparkSession.sparkContext.broadcast(edge_filter)
 
     def contexts(ranks, data, anchor, first, last, doc, text_hash, offset):
-        at = np.flatnonzero(_held(wanted.value, _position_name(doc, text_hash, first - offset)))
+        at = np.flatnonzero(held_in_filter(wanted.value, _position_name(doc, text_hash, first - offset)))
         yield _batch(gram=ranks.of(anchor[at], anchor[at] + GRAM), doc=doc[at], text_hash=text_hash[at], first=(first - offset)[at],
                      context=[data[a:b + LENGTH].tobytes() for a, b in zip(first[at], last[at])])
 
