@@ -11,6 +11,9 @@ from orbweaver.sources.tables import table_path
 #: Tables with at most this many rows are broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 200_000
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one corpus table (documents, pages, benchmark, labels) of a landing folder."""
@@ -34,6 +37,18 @@ def small_side(df: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session asked for Arrow batches of ``BATCH_BYTES``.
+
+    Texts may be long, and every running task holds a few batches outside the heap. A
+    session whose user has changed the limit keeps it.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_SETTING) in ("67108864b", "64MB"):  # Spark's default
+        conf.set(BATCH_SETTING, BATCH_BYTES)
+    return df
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or a variant of it that no column of ``df`` bears."""
     taken = {c.lower() for c in df.columns}

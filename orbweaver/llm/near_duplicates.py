@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from orbweaver.llm import textbatch as tb
 from orbweaver.llm.components import connected_components
-from orbweaver.llm.frames import free_name, read_corpus, small_side, stored
+from orbweaver.llm.frames import free_name, read_corpus, small_batches, small_side, stored
 
 SHINGLE_WORDS = 3
 LEAST_PERCENT = 85
@@ -184,7 +184,7 @@ def _links_left(members: DataFrame, components: DataFrame, sets: DataFrame) -> D
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id (the smallest doc_id
     reachable over links) and kept (whether it is that document)."""
-    signed = stored(docs.select("doc_id", "text").mapInArrow(
+    signed = stored(small_batches(docs).select("doc_id", "text").mapInArrow(
         _signatures, "doc_id bigint, n_shingles bigint, set binary, bands array<bigint>, minima binary"), "near-signatures")
     known = signed.where("doc_id is not null and set is not null")
     sets_of_copies = stored(known.groupBy("set").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from orbweaver.llm.frames import read_corpus, small_side, stored
+from orbweaver.llm.frames import read_corpus, small_batches, small_side, stored
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
@@ -122,7 +122,7 @@ def cut_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_TOK
                 [pa.array(c, pa.int32() if f.dataType == T.IntegerType() else pa.int64()) for c, f in zip(columns, PIECES)],
                 PIECES.names)
 
-    return docs.select("doc_id", "text", F.spark_partition_id().alias("part")).mapInArrow(cut, PIECES)
+    return small_batches(docs).select("doc_id", "text", F.spark_partition_id().alias("part")).mapInArrow(cut, PIECES)
 
 
 def best_configuration(prices: np.ndarray, capacity: int) -> Counter[int]:

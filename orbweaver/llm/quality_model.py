@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbweaver.llm import textbatch as tb
-from orbweaver.llm.frames import read_corpus
+from orbweaver.llm.frames import read_corpus, small_batches
 
 CHUNK = 512
 OVERLAP = 64
@@ -175,7 +175,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> B
     order = [F.xxhash64(F.lit("sample"), "doc_id"), "doc_id"]
     halves = [known.where(F.col("good") == kind).orderBy(*order).limit(most // 2) for kind in (0, 1)]
     chosen = F.broadcast(halves[0].unionByName(halves[1]))  # at most `most` rows
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "good").mapInArrow(
+    rows = small_batches(docs).select("doc_id", "text").join(chosen, "doc_id").select("text", "good").mapInArrow(
         _sample_chunks, "chunk binary, good double").toArrow()
     if not rows.num_rows:
         return fit_network(np.zeros((0, CHUNK), np.uint8), np.zeros(0), np.zeros(0))

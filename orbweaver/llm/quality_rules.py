@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbweaver.llm import textbatch as tb
-from orbweaver.llm.frames import free_name, read_corpus, small_side, stored
+from orbweaver.llm.frames import free_name, read_corpus, small_batches, small_side, stored
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_echoes")
@@ -138,7 +138,7 @@ def judge(docs: DataFrame) -> tuple[DataFrame, str, str]:
     so no text is shuffled.
     """
     m, kept = free_name(docs, "measures"), free_name(docs, "kept")
-    measured = stored(docs.select("lang", "source", measures(F.col("text")).alias("m")), "quality-measures")
+    measured = stored(small_batches(docs).select("lang", "source", measures(F.col("text")).alias("m")), "quality-measures")
     limits = stored(fit_thresholds(measured), "quality-limits")
     limits = limits.select(F.struct("lang", "source").alias("limit_key"), F.struct(*limits.columns[2:]).alias("limit"))
     pair, limit = free_name(docs, "limit_key"), free_name(docs, "limit")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from orbweaver.llm.frames import read_corpus, small_side, stored
+from orbweaver.llm.frames import read_corpus, small_batches, small_side, stored
 from orbweaver.session import new_run_dir
 
 MAGIC = "WARC/1.0\r\n"
@@ -75,7 +75,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
 def _segments(spark: SparkSession, path: str) -> DataFrame:
     """What stands between neighbouring magic lines, in file order within each block."""
-    return spark.read.option("lineSep", MAGIC).text(path).select(
+    return small_batches(spark.read.option("lineSep", MAGIC).text(path)).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.col("value"))
 
 
