@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbweaver.llm import textbatch as tb
-from orbweaver.llm.frames import read_corpus, small_side, stored
+from orbweaver.llm.frames import read_corpus, small_batches, small_side, stored
 
 LENGTH = 100
 GRAM = 37
@@ -42,11 +42,12 @@ FILTER_BITS = 29
 GROUP_EDGES = 20_000
 
 LOWEST = -(1 << 63)
+#: A position as it is sorted: two ranks, then its place.
 KEYS = ["gram", "around", "doc", "text_hash", "first", "last"]
 EDGES = ["gram", "doc", "text_hash", "first", "context"]
 SPANS = "doc bigint, text_hash int, start int, end int"
 _KINDS = {"gram": pa.int64(), "around": pa.int64(), "doc": pa.int64(), "text_hash": pa.int32(), "first": pa.int32(),
-          "last": pa.int32(), "start": pa.int32(), "end": pa.int32(), "context": pa.binary()}
+          "last": pa.int32(), "start": pa.int32(), "end": pa.int32(), "context": pa.binary(), "settled": pa.bool_()}
 
 
 def _batch(**columns: np.ndarray | list) -> pa.RecordBatch:
@@ -135,18 +136,39 @@ def _gram_counts(ranks, data, anchor, first, last, doc, text_hash, offset) -> It
     yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(np.minimum(counts, 2).astype(np.int8))], ["name", "n"])
 
 
+def _settled(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the positions (KEYS) without repeated rows, and which of them repeat an earlier one of the slice."""
+    order = np.lexsort(columns[::-1])
+    gram, around, *place = (c[order] for c in columns)
+    same = np.append(False, (gram[1:] == gram[:-1]) & (around[1:] == around[:-1]))
+    row_again = same.copy()
+    for c in place:
+        row_again[1:] &= c[1:] == c[:-1]
+    return order[~row_again], same[~row_again]
+
+
 def _first_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From positions sorted by KEYS: spans of all that repeat an earlier one, and (``end`` 0) the
     earliest of each run whose gram has other runs."""
-    previous = (None, None)
+    previous: tuple = (None,) * 5
     waiting: tuple | None = None  # the earliest position of the gram's first run
     for batch in batches:
-        gram, around, doc, text_hash, first, last = (batch.column(c).to_numpy() for c in KEYS)
+        settled = batch.column("settled").to_numpy(zero_copy_only=False)
+        columns = [batch.column(c).to_numpy() for c in KEYS]
+        doc, text_hash, first, last = (c[settled] for c in columns[2:])
+        yield _batch(doc=doc, text_hash=text_hash, start=first, end=last + LENGTH)
+        columns = [c[~settled] for c in columns]
+        if not len(columns[0]):
+            continue
+        row_again = np.ones(len(columns[0]), dtype=bool)  # from rows that repeat both id and text
+        for c, p in zip(columns[:5], previous):
+            row_again &= np.append(c[0] == p, c[1:] == c[:-1])
+        gram, around, doc, text_hash, first, last = (c[~row_again] for c in columns)
         if not len(gram):
             continue
         new_gram = np.append(gram[0] != previous[0], gram[1:] != gram[:-1])
         new_run = new_gram | np.append(around[0] != previous[1], around[1:] != around[:-1])
-        previous = (gram[-1], around[-1])
+        previous = (gram[-1], around[-1], doc[-1], text_hash[-1], first[-1])
         again = ~new_run
         yield _batch(doc=doc[again], text_hash=text_hash[again], start=first[again], end=last[again] + LENGTH)
         opens = np.flatnonzero(new_run)
@@ -174,6 +196,9 @@ def _window_names(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
 def _repeated_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From edges sorted by gram and position: spans of all strings with an equal earlier one."""
     def settle(rows: pa.RecordBatch) -> pa.RecordBatch:
+        place = [rows.column(c).to_numpy() for c in EDGES[:4]]
+        row_again = np.logical_and.reduce([np.append(False, c[1:] == c[:-1]) for c in place])
+        rows = rows.filter(pa.array(~row_again))
         row, shift, names = _window_names(rows)
         gram, doc, text_hash, first = (rows.column(c).to_numpy() for c in EDGES[:4])
         order = np.lexsort((row, names, gram[row]))
@@ -212,7 +237,7 @@ def _document() -> list[Column]:
 
 def repeated_spans(docs: DataFrame, group_edges: int = GROUP_EDGES) -> DataFrame:
     """Byte ranges (doc, text_hash, start, end) that repeat an earlier string; ranges may overlap."""
-    texts = docs.select(*_document(), F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= LENGTH)
+    texts = small_batches(docs).select(*_document(), F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= LENGTH)
 
     grams = _over_anchors(texts, _gram_counts, "name bigint, n tinyint")
     repeated = membership_filter(stored(grams.groupBy("name").agg(F.sum("n").alias("n")).where("n > 1").select("name"), "substring-names"))
@@ -222,12 +247,15 @@ def repeated_spans(docs: DataFrame, group_edges: int = GROUP_EDGES) -> DataFrame
         gram = ranks.of(anchor, anchor + GRAM)
         at = held_in_filter(shared.value, gram)
         around = ranks.of(first[at], last[at] + LENGTH) ^ (last - first)[at]
-        yield _batch(gram=gram[at], around=around, doc=doc[at], text_hash=text_hash[at],
-                     first=(first - offset)[at], last=(last - offset)[at])
+        columns = [gram[at], around, doc[at], text_hash[at], (first - offset)[at], (last - offset)[at]]
+        order, settled = _settled(columns)
+        yield _batch(**{k: c[order] for k, c in zip(KEYS, columns)}, settled=settled)
 
     kinds = {"text_hash": "int", "first": "int", "last": "int"}
-    ranked = _over_anchors(texts, positions, ", ".join(f"{k} {kinds.get(k, 'bigint')}" for k in KEYS))
-    found = stored(ranked.repartition("gram").sortWithinPartitions(*KEYS).mapInArrow(_first_of_runs, SPANS), "substring-runs")
+    ranked = _over_anchors(texts, positions, ", ".join(f"{k} {kinds.get(k, 'bigint')}" for k in KEYS) + ", settled boolean")
+    # settled positions only pass through, so they needn't meet the others of their gram
+    group = F.when(F.col("settled"), F.xxhash64("doc", "first")).otherwise(F.col("gram"))
+    found = stored(ranked.repartition(group).sortWithinPartitions(*KEYS).mapInArrow(_first_of_runs, SPANS), "substring-runs")
 
     @F.arrow_udf("bigint")
     def position_name(doc: pa.Array, text_hash: pa.Array, first: pa.Array) -> pa.Array:
