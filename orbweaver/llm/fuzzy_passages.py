@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbweaver.llm import textbatch as tb
-from orbweaver.llm.frames import read_corpus, small_side, stored
+from orbweaver.llm.frames import read_corpus, small_batches, small_side, stored
 from orbweaver.llm.substring_dedup import held_in_filter, membership_filter
 
 SEED_WORDS = 5
@@ -270,7 +270,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     share of words that agree. A passage held by many documents gives a few rows for
     each of them, not one for every pair.
     """
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("bigint").alias("doc"), "text")
+    texts = small_batches(docs).where("doc_id is not null and text is not null").select(F.col("doc_id").cast("bigint").alias("doc"), "text")
     counts = texts.mapInArrow(_seed_counts, "name bigint, n bigint").groupBy("name").agg(F.sum("n").alias("n"))
     repeated = stored(counts.where("n > 1"), "passage-seeds")
     shared = texts.sparkSession.sparkContext.broadcast(membership_filter(repeated))
@@ -286,7 +286,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
                                                   pa.array(at[held], pa.int32())], ["seed", "doc", "at"])
 
     found = texts.mapInArrow(repeated_seeds, "seed bigint, doc bigint, at int").join(small_side(frequent), "seed", "left")
-    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc"), F.lit(FREQUENT_PARTS))).otherwise(0)
+    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc", "at"), F.lit(FREQUENT_PARTS))).otherwise(0)
     found = found.select("seed", part.alias("part"), "doc", "at", "frequent")
     matches = found.repartition("seed", "part").sortWithinPartitions("seed", "part", "doc", "at").mapInArrow(
         _matches, "doc bigint, other bigint, at int, other_at int")

@@ -9,8 +9,8 @@ sample. Positions that share fingerprints are joined, each match is extended to
 the windows before and after it, and a window is deleted where an equal one comes
 earlier (a smaller doc_id, or the same document further up).
 
-The work is expressed in DataFrame functions alone. Blank lines never match and
-stay. A null text stays null. Rows that repeat both id and text count as one
+The work is expressed in DataFrame functions alone. Blank lines never match; one
+inside a deleted window goes with it. A null text stays null. Rows that repeat both id and text count as one
 document and are treated alike; a null id comes before all others.
 """
 
