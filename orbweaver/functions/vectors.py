@@ -69,12 +69,6 @@ def centers_literal(centers: Sequence[Sequence[float]]) -> Column:
     return F.expr("array(" + ", ".join(inner) + ")").cast("array<array<double>>")
 
 
-def center_distances(features: ColumnOrName, centers: Sequence[Sequence[float]]) -> Column:
-    """Squared distance from ``features`` to every centre, in centre order."""
-    feats = _col(features)
-    return F.transform(centers_literal(centers), lambda c: squared_distance(feats, c))
-
-
 def nearest_batch(rows: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the closest centre (first on ties) and its squared distance, per row."""
     sq = np.zeros((rows.shape[0], centers.shape[0]))

@@ -149,15 +149,20 @@ def fit_many(vectors: DataFrame, settings: list[tuple[int, int]], max_iter: int
 
 
 def best_of_runs(vectors: DataFrame, k: int, runs: int = 10, max_iter: int = 20, tol: float = 1e-4,
-                 seed: int = 1, concurrent: int = 10) -> tuple[KMeansFit, list[KMeansFit]]:
+                 seed: int = 1, concurrent: int = 10, features: str = "features") -> tuple[KMeansFit, list[KMeansFit]]:
     """Fit ``runs`` times with seeds ``seed, seed+1, ...``; keep the lowest cost (first on ties).
 
+    Costs are measured from the final centres, for all runs in one scan; the cost a
+    fit reports itself dates from before its last update.
+
     Starts are independent, so up to ``concurrent`` fits are submitted at
     once from driver threads; the scheduler interleaves their jobs, which
     keeps executors busy between the many short iterations of each fit.
     ``vectors`` should be persisted by the caller: every fit reads it many times.
     """
     fits = fit_many(vectors, [(k, seed + r) for r in range(runs)], max_iter, tol, concurrent)
+    for fit, cost in zip(fits, costs_of_runs(vectors, [fit.centers for fit in fits], features)):
+        fit.cost = cost
     best = min(range(runs), key=lambda r: (fits[r].cost, r))
     return fits[best], fits
 
@@ -185,16 +190,6 @@ def weighted_entropy(entropies: DataFrame) -> DataFrame:
         (F.sum(F.col("n") * F.col("entropy")) / F.sum("n")).alias("score"))
 
 
-def label_entropy(labels: DataFrame) -> float:
-    """Entropy of the overall label distribution (the no-clustering bound)."""
-    counts = labels.groupBy("label").count()
-    total = counts.agg(F.sum("count")).collect()[0][0] or 0
-    if not total:
-        return 0.0
-    p = F.col("count") / F.lit(float(total))
-    return float(counts.agg(F.sum(-p * F.log(p))).collect()[0][0] or 0.0) + 0.0
-
-
 def score_clustering(points: DataFrame, centers: Centers, features: str = "features",
                      label: str | None = "label") -> dict:
     """Mean plain distance and, with labels, weighted label entropy, from one pass.

@@ -69,15 +69,15 @@ def collect_vocabulary(index: DataFrame, columns: Sequence[str] = CATEGORY_COLUM
     return Vocabulary({c: found.get(c, []) for c in columns})
 
 
-def one_hot_features(valid: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """``(rec_id, label, features)``: field 0, the three 0/1 blocks, then fields 4-40.
+def one_hot_features(valid: DataFrame, vocab: Vocabulary, keep: Sequence[str] = ("rec_id", "label")) -> DataFrame:
+    """``keep`` and ``features``: field 0, the three 0/1 blocks, then fields 4-40.
 
     A category value missing from ``vocab`` fails the job.
     """
     feats = F.col("features")
     blocks = [one_hot_block(F.col(c), vocab.values[c], c) for c in CATEGORY_COLUMNS]
     encoded = F.concat(F.slice(feats, 1, 1), *blocks, F.slice(feats, 2, 37))
-    return valid.select("rec_id", "label", encoded.alias("features"))
+    return valid.select(*keep, encoded.alias("features"))
 
 
 @dataclass(frozen=True)

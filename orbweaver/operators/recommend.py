@@ -12,6 +12,7 @@ do not depend on partitioning and no pair product is ever built.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from orbweaver.functions.hashing import uniform, uniform_index
 from orbweaver.functions.vectors import dot
 from orbweaver.operators.ranking import dense_index, rank_in_group, weight_below
-from orbweaver.session import shared_root
+from orbweaver.session import new_run_dir, shared_root
 
 # Largest lookup table (rows) shipped whole to every task.
 BROADCAST_ROWS = 2_000_000
@@ -244,14 +245,38 @@ def _explode_recs(recs: DataFrame) -> DataFrame:
                           F.col("r.rating").cast("double").alias("score"))
 
 
+def _exact_top(recommend: Callable[[DataFrame | None, int], DataFrame], n: int) -> DataFrame:
+    """Top ``n`` with ties at the cut-off decided by artist id.
+
+    The model keeps an arbitrary part of equal scores. So one artist more is asked
+    for, and users whose next score equals their n-th are asked again with a list
+    twice as long, until the tie ends inside it.
+    """
+    found: DataFrame | None = None
+    users, asked = None, n + 1
+    while True:
+        recs = recommend(users, asked)
+        path = new_run_dir(recs.sparkSession, "recommendations")
+        recs.select("user", ordered_recommendations(F.col("recommendations")).alias("recommendations")).write.parquet(path)
+        recs = recs.sparkSession.read.parquet(path)
+        last = F.try_element_at("recommendations", F.lit(asked))["rating"]
+        open_tie = F.coalesce(last == F.try_element_at("recommendations", F.lit(n))["rating"], F.lit(False))
+        settled = recs.filter(~open_tie).select("user", F.slice("recommendations", 1, n).alias("recommendations"))
+        found = settled if found is None else found.unionByName(settled)
+        users = recs.filter(open_tie).select("user")
+        if users.isEmpty():
+            return _explode_recs(found)
+        asked *= 2
+
+
 def recommend_for_users(model, users: DataFrame, n: int) -> DataFrame:
     """``(user, rank, artist, score)``: top ``n`` artists per given user; played ones included."""
-    return _explode_recs(model.recommendForUserSubset(users.select("user"), n))
+    return _exact_top(lambda some, k: model.recommendForUserSubset(users.select("user") if some is None else some, k), n)
 
 
 def recommend_for_all(model, n: int) -> DataFrame:
     """``(user, rank, artist, score)``: top ``n`` artists for every user the model knows."""
-    return _explode_recs(model.recommendForAllUsers(n))
+    return _exact_top(lambda some, k: model.recommendForAllUsers(k) if some is None else model.recommendForUserSubset(some, k), n)
 
 
 def user_top_items(lines: DataFrame, n: int = 10) -> DataFrame:

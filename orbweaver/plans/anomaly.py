@@ -23,7 +23,7 @@ from orbweaver.operators import features as FE
 from orbweaver.session import new_run_dir
 from orbweaver.sources import connections as SC
 from orbweaver.sources.tables import read_table
-from orbweaver.sources.text import scan_lines, write_lines
+from orbweaver.sources.text import LONG_SEPARATOR, scan_lines, write_lines
 
 SEED = 42
 
@@ -82,11 +82,18 @@ def run_connection_label_counts(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def run_export_connection_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write valid records as 42-field text lines to a new folder and parse them back."""
+    """Write valid records as 42-field text lines to a new folder and parse them back.
+
+    Lines go to ``{out_dir}/lines``. Records with a line feed inside a text field go to
+    ``{out_dir}/broken_lines``, where a record separator stands before each line's end.
+    """
     out_dir = out_dir or new_run_dir(spark, "export_connection_lines")
     valid = valid_records(spark, base_dir)
-    write_lines(valid, out_dir, SC.render_connection_line(valid))
-    back = scan_lines(spark, out_dir).withColumnRenamed("value", "line")
+    line, broken = SC.render_connection_line(valid), SC.holds_line_feed(valid)
+    write_lines(valid.filter(~broken), f"{out_dir}/lines", line)
+    write_lines(valid.filter(broken), f"{out_dir}/broken_lines", line, separator=LONG_SEPARATOR)
+    back = scan_lines(spark, f"{out_dir}/lines").union(scan_lines(spark, f"{out_dir}/broken_lines", LONG_SEPARATOR))
+    back = back.withColumnRenamed("value", "line")
     return SC.typed_valid(back).select("protocol", "service", "tcp_state", "label", "features")
 
 
@@ -254,8 +261,21 @@ def run_kmeans_k2_centers(spark: SparkSession, base_dir: str, out_dir: str | Non
     return spark.createDataFrame(rows, "cluster int, center array<double>, n bigint")
 
 
-def run_kmeans_k2_label_crosstab(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Known labels counted inside each of the two clusters of the first clustering job."""
+def load_centers(spark: SparkSession, path: str) -> C.Centers:
+    """Centres written by ``save_centers``, by cluster number."""
+    return [list(r["center"]) for r in spark.read.parquet(path).orderBy("cluster").collect()]
+
+
+def run_kmeans_k2_label_crosstab(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                 model_dir: str | None = None) -> DataFrame:
+    """Known labels counted inside each of the two clusters of the first clustering job.
+
+    ``model_dir`` is the ``out_dir`` of an earlier ``run_kmeans_k2_centers``, whose centres are
+    then used; without it the job fits them first.
+    """
+    if model_dir:
+        points = FE.numeric_features(valid_records(spark, base_dir))
+        return C.cluster_label_counts(C.assign(points, load_centers(spark, f"{model_dir}/centers")))
     out_dir = out_dir or new_run_dir(spark, "kmeans_k2")
     points, fit = fit_k2(spark, base_dir, out_dir)
     try:

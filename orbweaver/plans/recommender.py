@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -312,22 +313,32 @@ def run_recommend_all_users(spark: SparkSession, base_dir: str, n: int = 10, see
 # ---------------------------------------------------------------- maintained totals
 
 TOTALS_SCHEMA = "user int, artist int, plays_total bigint, n_lines bigint, last_file string"
-MANIFEST_SCHEMA = "file_name string, version int, buckets array<int>"
+MANIFEST_SCHEMA = "file_name string, version int, buckets array<int>, n_buckets int"
 # The totals table is split into this many buckets by a hash of the user; a
 # merge reads and rewrites only the buckets its file touches.
 TOTAL_BUCKETS = 64
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, empty only if there is none; any other failure is raised."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
-def _bucket_versions(spark: SparkSession, table_dir: str) -> tuple[dict[int, int], set[str], int]:
-    """Latest version of every bucket, the files already merged, and the last version number."""
+def _bucket_versions(spark: SparkSession, table_dir: str,
+                     n_buckets: int | None = None) -> tuple[dict[int, int], set[str], int]:
+    """Latest version of every bucket, the files already merged, and the last version number.
+
+    Fails if the table was made with another number of buckets than ``n_buckets``.
+    """
     manifest = _read_or_empty(spark, f"{table_dir}/manifest", MANIFEST_SCHEMA).collect()
+    made_with = {r["n_buckets"] for r in manifest}
+    if n_buckets is not None and made_with - {n_buckets}:
+        raise ValueError(f"the table in {table_dir} has {made_with} buckets, not {n_buckets}")
     latest: dict[int, int] = {}
     for row in sorted(manifest, key=lambda r: r["version"]):
         for b in row["buckets"]:
@@ -351,7 +362,7 @@ def merge_play_file(spark: SparkSession, lines: DataFrame, file_name: str, table
     manifest is skipped: loading it again or resuming never double counts.
     Returns True if merged.
     """
-    latest, done, version = _bucket_versions(spark, table_dir)
+    latest, done, version = _bucket_versions(spark, table_dir, n_buckets)
     if file_name in done:
         return False
     bucket = F.pmod(F.xxhash64(F.col("user")), F.lit(n_buckets)).cast("int")
@@ -372,7 +383,7 @@ def merge_play_file(spark: SparkSession, lines: DataFrame, file_name: str, table
         merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/totals/v={version + 1}")
     finally:
         new.unpersist()
-    (spark.createDataFrame([(file_name, version + 1, touched)], MANIFEST_SCHEMA)
+    (spark.createDataFrame([(file_name, version + 1, touched, n_buckets)], MANIFEST_SCHEMA)
      .coalesce(1).write.mode("append").parquet(f"{table_dir}/manifest"))
     return True
 

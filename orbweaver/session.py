@@ -31,6 +31,9 @@ def build_session(master: str = "local[*]", app_name: str = "orbweaver",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # streaming jobs remember every delivery key, which outgrows memory
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -42,12 +45,15 @@ def shared_root(spark: SparkSession) -> str:
 
     Uses ``spark.checkpoint.dir`` when set. Otherwise a private folder is made
     once per session and registered as both the setting and the context's
-    checkpoint folder, which is right for local runs and tests only.
+    checkpoint folder; only a local session may do that, since the executors of a
+    cluster would each write to a disk of their own.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="orbweaver-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():

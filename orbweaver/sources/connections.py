@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +27,11 @@ N_NUMERIC = len(NUMERIC_FIELDS)
 NUMBER_PATTERN = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 # A valid raw line: a number, three non-empty text fields, 37 numbers and a
 # non-empty label (42 fields), then any trailing commas and at most one
-# carriage return, which cleaning removes.
-RAW_LINE_PATTERN = (r"\A" + NUMBER_PATTERN + r"(,[^,]+){3}(," + NUMBER_PATTERN + r"){37},[^,]+,*\r?\z")
-# Only a number with a 3-digit exponent or 300 digits can overflow a double.
-MAY_OVERFLOW_PATTERN = r"[eE][+-]?[0-9]*[0-9]{3}|[0-9]{300}"
+# carriage return, which cleaning removes (so it can't be the label itself).
+RAW_LINE_PATTERN = (r"\A" + NUMBER_PATTERN + r"(,[^,]+){3}(," + NUMBER_PATTERN + r"){37},(?!\r\z)[^,]+,*\r?\z")
+# Only a number with a 3-digit exponent or 200 digits can overflow a double:
+# 200 digits with a 2-digit exponent stay below 1e300.
+MAY_OVERFLOW_PATTERN = r"[eE][+-]?[0-9]*[0-9]{3}|[0-9]{200}"
 
 VALID_COLUMNS = ("rec_id", "sensor", "event_time", "ingest_time",
                  "protocol", "service", "tcp_state", "label", "features")
@@ -116,12 +116,6 @@ def valid_connections(raw: DataFrame) -> DataFrame:
     return typed_valid(drop_replays(raw)).select(*VALID_COLUMNS)
 
 
-def invalid_connections(raw: DataFrame) -> DataFrame:
-    """Invalid records, each ``rec_id`` once, with the raw line and a reason."""
-    parsed = parse_connection_lines(drop_replays(raw))
-    return parsed.filter(~F.col("valid")).select(*QUARANTINE_COLUMNS)
-
-
 @dataclass(frozen=True)
 class IngestReport:
     rows_read: int
@@ -137,17 +131,15 @@ def ingest_connection_table(spark: SparkSession, raw: DataFrame, out_dir: str) -
 
     Writes ``{out_dir}/valid`` (typed records) and ``{out_dir}/quarantine``
     (rec_id, line, reason), both overwritten, so a rerun on the same input
-    leaves them unchanged. The de-duplicated, parsed rows are persisted once
-    and split into the two tables, so the input is shuffled a single time.
+    leaves them unchanged. Replays are exact copies, so each table filters the
+    raw lines first and drops the replays among what is left; nothing is cached.
     """
     valid_path = f"{out_dir}/valid"
     quarantine_path = f"{out_dir}/quarantine"
-    parsed = parse_connection_lines(drop_replays(raw)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed.filter(F.col("valid")).select(*VALID_COLUMNS).write.mode("overwrite").parquet(valid_path)
-        parsed.filter(~F.col("valid")).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    is_valid = connection_line_is_valid(F.col("line"))
+    valid_connections(raw.filter(is_valid)).write.mode("overwrite").parquet(valid_path)
+    bad = parse_connection_lines(drop_replays(raw.filter(~is_valid)))
+    bad.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(quarantine_path)
     rows_read = raw.count()
     valid = spark.read.parquet(valid_path).count()
     quarantined = spark.read.parquet(quarantine_path).count()
@@ -159,9 +151,16 @@ def render_connection_line(valid: DataFrame) -> Column:
     """Render a typed record back into the 42-field comma-separated layout.
 
     Numbers are printed by Spark's double-to-string cast, which re-parses to
-    the same double.
+    the same double. A label that ends in a carriage return gets one more, since
+    reading a line drops the last one.
     """
     numbers = [F.element_at("features", i + 1).cast("string") for i in range(N_NUMERIC)]
     fields = [numbers[0], F.col("protocol"), F.col("service"), F.col("tcp_state"),
               *numbers[1:], F.col("label")]
-    return F.concat_ws(",", *fields)
+    line = F.concat_ws(",", *fields)
+    return F.when(F.col("label").endswith("\r"), F.concat(line, F.lit("\r"))).otherwise(line)
+
+
+def holds_line_feed(valid: DataFrame) -> Column:
+    """Whether a text field of a typed record would break its line in two."""
+    return F.concat_ws(" ", *CATEGORY_COLUMNS, "label").contains("\n")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,17 +69,18 @@ class PlayIngestReport:
 
 
 def ingest_play_table(spark: SparkSession, raw: DataFrame, out_dir: str) -> PlayIngestReport:
-    """Validate raw play lines; write ``valid`` and ``quarantine`` tables (overwrite)."""
+    """Validate raw play lines; write ``valid`` and ``quarantine`` tables (overwrite).
+
+    Each table filters the raw lines first and drops the replays, which are exact
+    copies, among what is left; nothing is cached.
+    """
     valid_path = f"{out_dir}/valid"
     quarantine_path = f"{out_dir}/quarantine"
-    parsed = parse_play_lines(raw.dropDuplicates(["line_id"])).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (parsed.filter(F.col("reason").isNull()).select(*VALID_PLAY_COLUMNS)
-         .write.mode("overwrite").parquet(valid_path))
-        (parsed.filter(F.col("reason").isNotNull()).select("line_id", "line", "reason")
-         .write.mode("overwrite").parquet(quarantine_path))
-    finally:
-        parsed.unpersist()
+    parsed = parse_play_lines(raw)
+    (parsed.filter(F.col("reason").isNull()).select(*VALID_PLAY_COLUMNS).dropDuplicates(["line_id"])
+     .write.mode("overwrite").parquet(valid_path))
+    (parsed.filter(F.col("reason").isNotNull()).select("line_id", "line", "reason").dropDuplicates(["line_id"])
+     .write.mode("overwrite").parquet(quarantine_path))
     rows_read = raw.count()
     valid = spark.read.parquet(valid_path).count()
     quarantined = spark.read.parquet(quarantine_path).count()
@@ -118,9 +118,8 @@ def validate_aliases(aliases: DataFrame) -> DataFrame:
 
 
 def checked_alias_map(aliases: DataFrame) -> DataFrame:
-    """``validate_aliases`` plus a guard that fails the job if a bad_id repeats."""
-    valid = validate_aliases(aliases)
-    counted = valid.withColumn("_n", F.count(F.lit(1)).over(_by_bad_id()))
+    """``validate_aliases`` with a guard on what it returns: a bad_id that repeats fails the job."""
+    counted = validate_aliases(aliases).withColumn("_n", F.count(F.lit(1)).over(_by_bad_id()))
     return counted.select(
         "bad_id",
         F.when(F.col("_n") == 1, F.col("good_id"))

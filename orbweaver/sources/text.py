@@ -6,25 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+#: Separates lines that may hold a line feed themselves.
+LONG_SEPARATOR = "\x1e\n"
+
+
+def scan_lines(spark: SparkSession, path: str, separator: str = "\n") -> DataFrame:
     """Read a text file or a folder of them as one row per line, ``(value)``.
 
-    Lines end at ``\\n``; a line keeps any other character, so empty lines,
+    Lines end at ``separator``; a line keeps any other character, so empty lines,
     repeated lines and long lines of arbitrary Unicode come back as written.
     """
-    return spark.read.option("lineSep", "\n").text(path)
+    return spark.read.option("lineSep", separator).text(path)
 
 
-def write_lines(df: DataFrame, path: str, line: Column | str, mode: str = "errorifexists") -> None:
+def write_lines(df: DataFrame, path: str, line: Column | str, mode: str = "errorifexists",
+                separator: str = "\n") -> None:
     """Write one UTF-8 text line per row of ``df`` to a new folder ``path``.
 
     ``line`` is the rendered text of a row. The default mode refuses to write
     into an existing folder, so a job never mixes its output with older files.
     """
     col = F.col(line) if isinstance(line, str) else line
-    df.select(col.alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
-
-
-def join_fields(sep: str, *cols: Column | str) -> Column:
-    """Fields joined by ``sep``; the rendered form of one output line."""
-    return F.concat_ws(sep, *[F.col(c) if isinstance(c, str) else c for c in cols])
+    df.select(col.alias("value")).write.mode(mode).option("lineSep", separator).text(path)

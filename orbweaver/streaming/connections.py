@@ -19,6 +19,7 @@ from orbweaver.sources.connections import QUARANTINE_COLUMNS, VALID_COLUMNS, par
 from orbweaver.sources.tables import CONN_LOG
 
 LATE_LIMIT_SECONDS = 2 * 3600
+COUNTED, LATE, UNTIMED = "counted", "late", "no event time"
 
 
 def read_connection_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -88,16 +89,20 @@ def start_hourly_label_counts(stream: DataFrame, out_dir: str, checkpoint_dir: s
     A record counts when it has an event_time and reached the table at most
     ``late_limit_seconds`` after it; the rule is applied per record, so a
     record's fate does not depend on how batches happen to be cut. Late
-    records are counted under ``late = true`` so the job can report them.
+    records, and those without an event_time, are counted under a ``fate`` of
+    their own, so the job can report them.
     The aggregate state holds one row per (hour, label); after each batch the
     full table is rewritten.
     """
     valid = typed_valid(stream.dropDuplicates(["rec_id"]))
     lag = F.col("ingest_time") - F.col("event_time")
-    late = F.col("event_time").isNull() | (lag > F.make_dt_interval(secs=F.lit(late_limit_seconds)))
-    flagged = valid.select("label", "event_time", late.alias("late"))
-    window_start = F.when(~F.col("late"), F.date_trunc("hour", F.col("event_time")))
-    counts = (flagged.groupBy(window_start.alias("window_start"), "label", "late")
+    fate = (F.when(F.col("event_time").isNull(), UNTIMED)
+            .when(lag > F.make_dt_interval(secs=F.lit(late_limit_seconds)), LATE).otherwise(COUNTED))
+    flagged = valid.select("label", "event_time", fate.alias("fate"))
+    # the wall clock's own hour; truncating would convert through the session's time zone
+    past_hour = F.make_dt_interval(mins=F.minute("event_time"), secs=F.expr("extract(SECOND FROM event_time)"))
+    window_start = F.when(F.col("fate") == COUNTED, F.col("event_time") - past_hour)
+    counts = (flagged.groupBy(window_start.alias("window_start"), "label", "fate")
               .agg(F.count(F.lit(1)).alias("n")))
 
     def write_table(batch: DataFrame, batch_id: int) -> None:
@@ -108,9 +113,8 @@ def start_hourly_label_counts(stream: DataFrame, out_dir: str, checkpoint_dir: s
 
 
 def read_hourly_label_counts(spark: SparkSession, out_dir: str) -> tuple[DataFrame, int]:
-    """``(window_start, label, n)`` counted so far, and the number of late records dropped."""
+    """``(window_start, label, n)`` counted so far, and the number of records dropped as late."""
     table = spark.read.parquet(f"{out_dir}/counts")
-    counts = (table.filter(~F.col("late"))
-              .select(F.col("window_start").cast("timestamp_ntz"), "label", F.col("n").cast("bigint")))
-    late = table.filter(F.col("late")).agg(F.sum("n")).collect()[0][0]
+    counts = table.filter(F.col("fate") == COUNTED).select("window_start", "label", F.col("n").cast("bigint"))
+    late = table.filter(F.col("fate") == LATE).agg(F.sum("n")).collect()[0][0]
     return counts, int(late or 0)
