@@ -148,23 +148,28 @@ def fit_many(vectors: DataFrame, settings: list[tuple[int, int]], max_iter: int
         return list(pool.map(lambda ks: fit_kmeans(vectors, ks[0], max_iter, tol, ks[1]), settings))
 
 
+def cheapest(vectors: DataFrame, fits: list[KMeansFit], features: str = "features") -> KMeansFit:
+    """The fit with the lowest cost (the first on ties).
+
+    Costs are measured from the final centres, for all fits in one scan; the cost a
+    fit reports itself dates from before its last update.
+    """
+    for fit, cost in zip(fits, costs_of_runs(vectors, [fit.centers for fit in fits], features)):
+        fit.cost = cost
+    return min(fits, key=lambda fit: fit.cost)
+
+
 def best_of_runs(vectors: DataFrame, k: int, runs: int = 10, max_iter: int = 20, tol: float = 1e-4,
                  seed: int = 1, concurrent: int = 10, features: str = "features") -> tuple[KMeansFit, list[KMeansFit]]:
     """Fit ``runs`` times with seeds ``seed, seed+1, ...``; keep the lowest cost (first on ties).
 
-    Costs are measured from the final centres, for all runs in one scan; the cost a
-    fit reports itself dates from before its last update.
-
     Starts are independent, so up to ``concurrent`` fits are submitted at
     once from driver threads; the scheduler interleaves their jobs, which
     keeps executors busy between the many short iterations of each fit.
     ``vectors`` should be persisted by the caller: every fit reads it many times.
     """
     fits = fit_many(vectors, [(k, seed + r) for r in range(runs)], max_iter, tol, concurrent)
-    for fit, cost in zip(fits, costs_of_runs(vectors, [fit.centers for fit in fits], features)):
-        fit.cost = cost
-    best = min(range(runs), key=lambda r: (fits[r].cost, r))
-    return fits[best], fits
+    return cheapest(vectors, fits, features), fits
 
 
 def cluster_label_counts(assigned: DataFrame) -> DataFrame:

@@ -316,9 +316,7 @@ def k_sweep(spark: SparkSession, points: DataFrame, ks: Sequence[int], runs: int
     try:
         fits = C.fit_many(vectors, [(k, seed + r) for k in ks for r in range(runs)], max_iter, tol)
         for i, k in enumerate(ks):
-            mine = fits[i * runs:(i + 1) * runs]
-            best = min(range(runs), key=lambda r: (mine[r].cost, r))
-            results.append(finish(k, mine[best], vectors))
+            results.append(finish(k, C.cheapest(vectors, fits[i * runs:(i + 1) * runs]), vectors))
     finally:
         vectors.unpersist()
     return results
