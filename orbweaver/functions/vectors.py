@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,6 +70,15 @@ def centers_literal(centers: Sequence[Sequence[float]]) -> Column:
     return F.expr("array(" + ", ".join(inner) + ")").cast("array<array<double>>")
 
 
+def matrix_of(vectors: pa.Array) -> np.ndarray:
+    """An Arrow column of equally long lists, none of them null, as the rows of a matrix."""
+    width = len(vectors[0]) if len(vectors) else 0
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    if len(vectors) and (vectors.value_lengths().to_numpy() != width).any():
+        raise ValueError("vectors of unequal length")
+    return values.reshape(len(vectors), width)
+
+
 def nearest_batch(rows: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of the closest centre (first on ties) and its squared distance, per row."""
     sq = np.zeros((rows.shape[0], centers.shape[0]))

@@ -17,15 +17,17 @@ rounds, as in MLlib; everything that touches rows is a DataFrame job:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orbweaver.functions.vectors import nearest_center, nearest_center_struct, with_nearest_center
+from orbweaver.functions.vectors import matrix_of, nearest_batch, nearest_center, nearest_center_struct, with_nearest_center
 
 Centers = list[list[float]]
 
@@ -53,17 +55,30 @@ def assign(points: DataFrame, centers: Centers, features: str = "features",
 
 
 def _update_means(points: DataFrame, runs: list[Centers], features: str) -> list[dict[int, list[float]]]:
-    """One Lloyd step for every run: mean of the points nearest each centre."""
-    width = len(runs[0][0])
-    tagged = points.select(features, F.explode(F.array(*[
-        F.struct(F.lit(r).alias("run"), nearest_center(features, c)[0].alias("cluster"))
-        for r, c in enumerate(runs)
-    ])).alias("a"))
-    aggs = [F.avg(F.element_at(features, i + 1)).alias(f"m{i}") for i in range(width)]
-    rows = tagged.groupBy("a.run", "a.cluster").agg(*aggs).collect()
+    """One Lloyd step for every run: mean of the points nearest each centre.
+
+    Points are summed up inside each Arrow batch, so only one row per centre and batch is shuffled.
+    """
+    models = [np.asarray(centers, dtype=np.float64) for centers in runs]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = matrix_of(batch.column(0))
+            found = []
+            for run, model in enumerate(models if len(rows) else []):
+                cluster, _ = nearest_batch(rows, model)
+                sizes = np.bincount(cluster, minlength=len(model))
+                sums = np.stack([np.bincount(cluster, weights=x, minlength=len(model)) for x in rows.T], axis=1)
+                found += [(run, int(c), int(sizes[c]), sums[c]) for c in np.flatnonzero(sizes)]
+            columns = zip(*found) if found else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                columns, (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.float64())))], ["run", "cluster", "n", "sums"])
+
+    parts = points.where(F.col(features).isNotNull()).select(features).mapInArrow(summed, "run int, cluster int, n bigint, sums array<double>")
+    total = [F.sum(F.get("sums", F.lit(i))) / F.sum("n") for i in range(len(runs[0][0]))]
     means: list[dict[int, list[float]]] = [dict() for _ in runs]
-    for row in rows:
-        means[row["run"]][row["cluster"]] = [float(row[f"m{i}"]) for i in range(width)]
+    for row in parts.groupBy("run", "cluster").agg(F.array(*total).alias("mean")).collect():
+        means[row["run"]][row["cluster"]] = row["mean"]
     return means
 
 

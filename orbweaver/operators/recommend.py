@@ -12,18 +12,20 @@ do not depend on partitioning and no pair product is ever built.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbweaver.functions.hashing import uniform, uniform_index
 from orbweaver.functions.vectors import dot
+from orbweaver.operators.factors import best_items
 from orbweaver.operators.ranking import dense_index, rank_in_group, weight_below
-from orbweaver.session import new_run_dir, shared_root
+from orbweaver.session import shared_root
 
 # Largest lookup table (rows) shipped whole to every task.
 BROADCAST_ROWS = 2_000_000
+# Random draws of one user that a task makes together.
+ATTEMPTS_PER_CHUNK = 4096
 
 
 def _maybe_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
@@ -107,12 +109,12 @@ def persistent_rdd_ids(spark: SparkSession) -> set[int]:
     return set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
 
 
-def release_rdds_since(spark: SparkSession, before: set[int]) -> int:
-    """Unpersist every RDD persisted after ``before`` was taken (e.g. a model's factors)."""
+def release_factors_since(spark: SparkSession, before: set[int]) -> int:
+    """Unpersist the factors of models that were fitted after ``before`` was taken."""
     persisted = spark.sparkContext._jsc.getPersistentRDDs()
     released = 0
     for rdd_id in list(persisted.keySet()):
-        if rdd_id not in before:
+        if rdd_id not in before and persisted.get(rdd_id).name() in ("userFactors", "itemFactors"):
             persisted.get(rdd_id).unpersist(False)
             released += 1
     return released
@@ -125,6 +127,16 @@ def negative_draw_index(seed: int, n_items: int, user: str = "user", attempt: st
     return uniform_index(seed, "neg", n_items, F.col(user).cast("bigint"), F.col(attempt).cast("bigint"))
 
 
+def _attempts(users: DataFrame, start: Column, end: Column, *kept: str) -> DataFrame:
+    """One row per user and attempt from ``start`` up to ``end``.
+
+    Attempts are dealt out in chunks, so a user with very many is spread over tasks.
+    """
+    chunks = users.select("user", *kept, end.alias("_end"), F.explode(F.sequence(start, end - 1, F.lit(ATTEMPTS_PER_CHUNK))).alias("_from"))
+    last = F.least(F.col("_from") + ATTEMPTS_PER_CHUNK, F.col("_end")) - 1
+    return chunks.repartition("user", "_from").select("user", *kept, F.explode(F.sequence(F.col("_from"), last)).alias("attempt"))
+
+
 def sample_negatives(positives: DataFrame, items: DataFrame, n_items: int, seed: int = 42,
                      budget_scale: int = 2, budget_extra: int = 16) -> DataFrame:
     """``(user, attempt, artist)``: per user, random catalogue artists it has not played in ``positives``.
@@ -150,15 +162,14 @@ def sample_negatives(positives: DataFrame, items: DataFrame, n_items: int, seed:
     if n_items <= 0:
         return positives.sparkSession.createDataFrame([], "user int, attempt int, artist int")
     shared_root(positives.sparkSession)
-    first = quota.select("user", "m", F.explode(F.sequence(F.lit(0), first_budget - 1)).alias("attempt"))
+    first = _attempts(quota, F.lit(0), first_budget, "m")
     accepted = rank_in_group(draws(first), "user", "attempt").checkpoint(eager=True)
     counted = accepted.groupBy("user").agg(F.count(F.lit(1)).alias("_got"))
     short = (quota.join(counted, "user", "left")
              .withColumn("_got", F.coalesce("_got", F.lit(0)))
              .filter((F.col("_got") < F.col("m")) & (first_budget < F.lit(n_items))))
     if short.limit(1).count() > 0:
-        rest = short.select("user", "m", "_got",
-                            F.explode(F.sequence(first_budget, F.lit(n_items - 1))).alias("attempt"))
+        rest = _attempts(short, first_budget, F.lit(n_items), "m", "_got")
         more = rank_in_group(draws(rest), "user", "attempt")
         more = more.withColumn("rank", F.col("rank") + F.col("_got")).drop("_got")
         accepted = accepted.unionByName(more)
@@ -166,20 +177,30 @@ def sample_negatives(positives: DataFrame, items: DataFrame, n_items: int, seed:
             .select(F.col("user").cast("int"), F.col("attempt").cast("int"), F.col("artist").cast("int")))
 
 
+def _score_range(score: str) -> Column:
+    """A whole number that never falls as the score rises; 64 of them span a doubling of the score."""
+    s = F.col(score)
+    return F.when(s == 0, 0).otherwise(F.signum(s) * F.floor((F.log2(F.abs(s)) + 1100) * 64)).cast("int")
+
+
 def user_auc(pos_scores: DataFrame, neg_scores: DataFrame) -> DataFrame:
     """``(user, correct, total, auc)``: share of (positive, negative) pairs the positive wins strictly.
 
     Both inputs are ``(user, score)``, one row per positive or negative (repeats
     count). Users lacking either side drop out. Works from counts per
-    ``(user, score)`` and a running sum per user, never the pair product.
+    ``(user, score)`` and running sums, never the pair product. The sums run inside
+    ranges of scores first, so no user's scores are all sorted in one task.
     """
     marked = (pos_scores.select("user", "score", F.lit(1).alias("p"), F.lit(0).alias("g"))
               .unionByName(neg_scores.select("user", "score", F.lit(0).alias("p"), F.lit(1).alias("g"))))
-    per = marked.groupBy("user", "score").agg(F.sum("p").alias("p"), F.sum("g").alias("g"))
-    below = Window.partitionBy("user").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("g_below", F.coalesce(F.sum("g").over(below), F.lit(0)))
-    res = per.groupBy("user").agg(
-        F.sum(F.col("p") * F.col("g_below")).cast("bigint").alias("correct"),
+    per = marked.groupBy("user", "score").agg(F.sum("p").alias("p"), F.sum("g").alias("g")).withColumn("range", _score_range("score"))
+    inside = Window.partitionBy("user", "range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = per.withColumn("g_below", F.coalesce(F.sum("g").over(inside), F.lit(0))).groupBy("user", "range").agg(
+        F.sum(F.col("p") * F.col("g_below")).alias("won"), F.sum("p").alias("p"), F.sum("g").alias("g"))
+    lower = Window.partitionBy("user").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("g_below", F.coalesce(F.sum("g").over(lower), F.lit(0)))
+    res = ranges.groupBy("user").agg(
+        F.sum(F.col("won") + F.col("p") * F.col("g_below")).cast("bigint").alias("correct"),
         F.sum("p").cast("bigint").alias("_np"), F.sum("g").cast("bigint").alias("_ng"))
     return (res.filter((F.col("_np") > 0) & (F.col("_ng") > 0))
             .select(F.col("user").cast("int"), "correct", (F.col("_np") * F.col("_ng")).alias("total"),
@@ -230,53 +251,15 @@ def evaluate_scorer(cv: DataFrame, negatives: DataFrame, scorer) -> DataFrame:
 
 # ---------------------------------------------------------------- top-n and export
 
-def ordered_recommendations(recs: Column) -> Column:
-    """Sort an array of ``(artist, rating)`` by rating descending, then artist ascending."""
-    return F.array_sort(recs, lambda a, b: F.when(a["rating"] > b["rating"], -1)
-                        .when(a["rating"] < b["rating"], 1)
-                        .when(a["artist"] < b["artist"], -1)
-                        .when(a["artist"] > b["artist"], 1).otherwise(0))
-
-
-def _explode_recs(recs: DataFrame) -> DataFrame:
-    ordered = recs.select("user", F.posexplode(ordered_recommendations(F.col("recommendations"))).alias("pos", "r"))
-    return ordered.select(F.col("user").cast("int"), (F.col("pos") + 1).cast("int").alias("rank"),
-                          F.col("r.artist").cast("int").alias("artist"),
-                          F.col("r.rating").cast("double").alias("score"))
-
-
-def _exact_top(recommend: Callable[[DataFrame | None, int], DataFrame], n: int) -> DataFrame:
-    """Top ``n`` with ties at the cut-off decided by artist id.
-
-    The model keeps an arbitrary part of equal scores. So one artist more is asked
-    for, and users whose next score equals their n-th are asked again with a list
-    twice as long, until the tie ends inside it.
-    """
-    found: DataFrame | None = None
-    users, asked = None, n + 1
-    while True:
-        recs = recommend(users, asked)
-        path = new_run_dir(recs.sparkSession, "recommendations")
-        recs.select("user", ordered_recommendations(F.col("recommendations")).alias("recommendations")).write.parquet(path)
-        recs = recs.sparkSession.read.parquet(path)
-        last = F.try_element_at("recommendations", F.lit(asked))["rating"]
-        open_tie = F.coalesce(last == F.try_element_at("recommendations", F.lit(n))["rating"], F.lit(False))
-        settled = recs.filter(~open_tie).select("user", F.slice("recommendations", 1, n).alias("recommendations"))
-        found = settled if found is None else found.unionByName(settled)
-        users = recs.filter(open_tie).select("user")
-        if users.isEmpty():
-            return _explode_recs(found)
-        asked *= 2
-
-
 def recommend_for_users(model, users: DataFrame, n: int) -> DataFrame:
     """``(user, rank, artist, score)``: top ``n`` artists per given user; played ones included."""
-    return _exact_top(lambda some, k: model.recommendForUserSubset(users.select("user") if some is None else some, k), n)
+    wanted = users.select(F.col("user").alias("id")).distinct()
+    return best_items(model.userFactors.join(wanted, "id", "left_semi"), model.itemFactors, n)
 
 
 def recommend_for_all(model, n: int) -> DataFrame:
     """``(user, rank, artist, score)``: top ``n`` artists for every user the model knows."""
-    return _exact_top(lambda some, k: model.recommendForAllUsers(k) if some is None else model.recommendForUserSubset(some, k), n)
+    return best_items(model.userFactors, model.itemFactors, n)
 
 
 def user_top_items(lines: DataFrame, n: int = 10) -> DataFrame:

@@ -51,9 +51,10 @@ def leaf_sums(nodes: DataFrame, node: str = "node_id", parent: str = "parent_id"
         jump = state.select(F.col("v").alias("anc"), F.col("anc").alias("_anc2"))
         if n <= BROADCAST_ROWS:
             jump = F.broadcast(jump)
-        state = (state.join(contrib, "v", "left").join(jump, "anc", "left")
-                 .select("v", F.col("_anc2").alias("anc"),
-                         (F.col("t") + F.coalesce(F.col("_add"), F.lit(0))).cast("bigint").alias("t"))
-                 .checkpoint(eager=True))
+        summed = state.join(contrib, "v", "left").select(
+            "v", "anc", (F.col("t") + F.coalesce(F.col("_add"), F.lit(0))).cast("bigint").alias("t"))
+        # nodes that have reached their root need no further jump
+        under_way = summed.filter(F.col("anc").isNotNull()).join(jump, "anc", "left").select("v", F.col("_anc2").alias("anc"), "t")
+        state = under_way.union(summed.filter(F.col("anc").isNull())).checkpoint(eager=True)
         rounds += 1
     return state.select(F.col("v").alias(node), F.col("t").alias("total"))

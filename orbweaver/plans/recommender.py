@@ -11,7 +11,8 @@ won strictly; the reported number is the unweighted mean over users.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orbweaver.operators import recommend as R
+from orbweaver.operators.factors import best_items, new_user_factors
+from orbweaver.operators.similar import propose_aliases, similar_items
 from orbweaver.session import new_run_dir
 from orbweaver.sources import plays as SP
 from orbweaver.sources.tables import read_table
@@ -178,15 +181,20 @@ def popularity_auc(ev: Evaluation) -> DataFrame:
     return R.evaluate_scorer(ev.cv, ev.negatives, lambda pairs: R.popularity_scores(pairs, ev.train, ev.n_items))
 
 
+@contextmanager
+def fitted_als(train: DataFrame, **settings) -> Iterator:
+    """An ALS model fitted on ``train``, whose cached factors are released at the end."""
+    before = R.persistent_rdd_ids(train.sparkSession)
+    try:
+        yield R.fit_als(train, **settings)
+    finally:
+        R.release_factors_since(train.sparkSession, before)
+
+
 def als_auc(ev: Evaluation, rank: int, max_iter: int, reg: float, alpha: float, seed: int = SEED) -> tuple[float, int]:
     """Fit ALS on the train side, evaluate, then free the model's cached factors."""
-    spark = ev.split.sparkSession
-    before = R.persistent_rdd_ids(spark)
-    try:
-        model = R.fit_als(ev.train, rank, max_iter, reg, alpha, seed)
+    with fitted_als(ev.train, rank=rank, max_iter=max_iter, reg=reg, alpha=alpha, seed=seed) as model:
         row = R.evaluate_scorer(ev.cv, ev.negatives, lambda pairs: R.als_scores(model, pairs)).collect()[0]
-    finally:
-        R.release_rdds_since(spark, before)
     return float(row["auc"] or 0.0), int(row["n_users"])
 
 
@@ -260,9 +268,9 @@ def run_als_fit(spark: SparkSession, base_dir: str, seed: int = SEED, out_dir: s
     """Train implicit ALS on the train side of the split; save and return its factors."""
     out_dir = out_dir or new_run_dir(spark, "als_fit")
     split = R.holdout_split(canonical(spark, base_dir), seed)
-    model = R.fit_als(split.filter(F.col("side") == "train"), **ALS_SETTINGS, seed=seed)
-    save_factors(model, f"{out_dir}/model")
-    factors_frame(model).write.mode("overwrite").parquet(f"{out_dir}/factors")
+    with fitted_als(split.filter(F.col("side") == "train"), **ALS_SETTINGS, seed=seed) as model:
+        save_factors(model, f"{out_dir}/model")
+        factors_frame(model).write.mode("overwrite").parquet(f"{out_dir}/factors")
     return spark.read.parquet(f"{out_dir}/factors")
 
 
@@ -272,10 +280,10 @@ def run_recommend_top_n(spark: SparkSession, base_dir: str, n: int = 5, n_users:
     out_dir = out_dir or new_run_dir(spark, "recommend_top_n")
     lines = canonical(spark, base_dir)
     split = R.holdout_split(lines, seed)
-    model = R.fit_als(split.filter(F.col("side") == "train"), **ALS_SETTINGS, seed=seed)
-    save_factors(model, f"{out_dir}/model")
-    recs = R.recommend_for_users(model, R.take_users(lines, n_users), n)
-    recs.write.mode("overwrite").parquet(f"{out_dir}/recommendations")
+    with fitted_als(split.filter(F.col("side") == "train"), **ALS_SETTINGS, seed=seed) as model:
+        save_factors(model, f"{out_dir}/model")
+        recs = R.recommend_for_users(model, R.take_users(lines, n_users), n)
+        recs.write.mode("overwrite").parquet(f"{out_dir}/recommendations")
     return spark.read.parquet(f"{out_dir}/recommendations")
 
 
@@ -290,11 +298,10 @@ def run_recommend_for_sample_users(spark: SparkSession, base_dir: str, n: int =
     valid = spark.read.parquet(report.valid_path).select(*SP.CANONICAL_COLUMNS)
     lines = SP.canonicalize_artists(valid, amap, amap.count())
     split = R.holdout_split(lines, seed)
-    model = R.fit_als(split.filter(F.col("side") == "train"), **ALS_SETTINGS, seed=seed)
-    save_factors(model, f"{out_dir}/model")
-    recs = R.recommend_for_users(model, R.take_users(lines, n_users), n)
-    formatted = R.format_recommendations(recs)
-    formatted.write.mode("overwrite").parquet(f"{out_dir}/table")
+    with fitted_als(split.filter(F.col("side") == "train"), **ALS_SETTINGS, seed=seed) as model:
+        save_factors(model, f"{out_dir}/model")
+        recs = R.recommend_for_users(model, R.take_users(lines, n_users), n)
+        R.format_recommendations(recs).write.mode("overwrite").parquet(f"{out_dir}/table")
     out = spark.read.parquet(f"{out_dir}/table")
     write_lines(out.orderBy("user"), f"{out_dir}/lines", "line")
     return out
@@ -304,12 +311,34 @@ def run_recommend_all_users(spark: SparkSession, base_dir: str, n: int = 10, see
                             out_dir: str | None = None) -> DataFrame:
     """Top ``n`` artists for every user from ALS on all canonical lines, written for serving."""
     out_dir = out_dir or new_run_dir(spark, "recommend_all_users")
-    model = R.fit_als(canonical(spark, base_dir), **ALS_SETTINGS, seed=seed)
-    save_factors(model, f"{out_dir}/model")
-    R.recommend_for_all(model, n).write.mode("overwrite").parquet(f"{out_dir}/recommendations")
+    with fitted_als(canonical(spark, base_dir), **ALS_SETTINGS, seed=seed) as model:
+        save_factors(model, f"{out_dir}/model")
+        R.recommend_for_all(model, n).write.mode("overwrite").parquet(f"{out_dir}/recommendations")
+    return spark.read.parquet(f"{out_dir}/recommendations")
+
+
+def recommend_new_users(lines: DataFrame, item_factors: DataFrame, n: int = 5, alpha: float = 1.0, reg: float = 0.01,
+                        out_dir: str | None = None) -> DataFrame:
+    """Top ``n`` artists for users who joined after training, from their plays and saved
+    artist factors (id, features); written for serving."""
+    spark = lines.sparkSession
+    out_dir = out_dir or new_run_dir(spark, "recommend_new_users")
+    new_user_factors(lines, item_factors, alpha, reg).write.parquet(f"{out_dir}/users")
+    best_items(spark.read.parquet(f"{out_dir}/users"), item_factors, n).write.parquet(f"{out_dir}/recommendations")
     return spark.read.parquet(f"{out_dir}/recommendations")
 
 
+def run_similar_artists(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """For every artist, the ``n`` artists whose listeners overlap most with its own."""
+    return similar_items(canonical(spark, base_dir, materialize=True), n)
+
+
+def run_propose_artist_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries for the alias map: artists named almost like one with more plays."""
+    lines = SP.valid_plays(load_play_log(spark, base_dir))
+    return propose_aliases(read_table(spark, base_dir, "artist_names"), lines)
+
+
 # ---------------------------------------------------------------- maintained totals
 
 TOTALS_SCHEMA = "user int, artist int, plays_total bigint, n_lines bigint, last_file string"

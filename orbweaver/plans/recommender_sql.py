@@ -84,3 +84,16 @@ SELECT "user", rank, artist, plays FROM (
            artist, plays
     FROM (SELECT "user", artist, CAST(sum(plays) AS BIGINT) AS plays FROM canon GROUP BY "user", artist))
 WHERE rank <= 10"""
+
+SIMILAR_ARTISTS = f"""WITH {CANONICAL_LINES_CTE},
+fans AS (SELECT DISTINCT "user", artist FROM canon),
+sizes AS (SELECT artist, count(*) AS n FROM fans GROUP BY artist),
+both_heard AS (
+    SELECT a.artist, b.artist AS similar_artist, count(*) AS shared
+    FROM fans a JOIN fans b ON a."user" = b."user" AND a.artist <> b.artist GROUP BY ALL
+)
+SELECT artist, CAST(row_number() OVER (PARTITION BY artist ORDER BY similarity DESC, similar_artist) AS INTEGER) AS rank,
+       similar_artist, shared, similarity
+FROM (SELECT p.*, p.shared / (x.n + y.n - p.shared) AS similarity
+      FROM both_heard p JOIN sizes x ON x.artist = p.artist JOIN sizes y ON y.artist = p.similar_artist)
+QUALIFY rank <= 10"""

@@ -61,19 +61,14 @@ def test_export_keeps_odd_labels_and_fields(spark, tmp_path):
 
 def test_equal_scores_at_the_cut_off_keep_the_lowest_ids(spark):
     class Model:
-        """Stands for a fitted model: any part of equal scores may come back."""
+        """Stands for a fitted model in which all but one artist score the same."""
 
-        def recommendForUserSubset(self, users, n):
-            scores = spark.createDataFrame([(a, 1.0 if a < 300 else 2.0) for a in (*range(200, 240), 301)], "artist int, rating float")
-            ranked = scores.orderBy(F.desc("rating"), F.desc("artist")).limit(n).agg(F.collect_list(F.struct("artist", "rating")).alias("recommendations"))
-            return users.join(ranked)
-
-        def recommendForAllUsers(self, n):
-            return self.recommendForUserSubset(spark.range(2).select(F.col("id").cast("int").alias("user")), n)
+        userFactors = spark.createDataFrame([(u, [1.0, 0.5]) for u in (0, 1, 5)], "id int, features array<float>")
+        itemFactors = spark.createDataFrame([(a, [1.0, 0.0]) for a in range(239, 199, -1)] + [(301, [2.0, 0.0])], "id int, features array<float>")
 
     users = spark.createDataFrame([(5,)], "user int")
     assert [r.artist for r in recommend.recommend_for_users(Model(), users, 3).orderBy("rank").collect()] == [301, 200, 201]
-    assert [r.artist for r in recommend.recommend_for_all(Model(), 2).orderBy("user", "rank").collect()] == [301, 200] * 2
+    assert [r.artist for r in recommend.recommend_for_all(Model(), 2).orderBy("user", "rank").collect()] == [301, 200] * 3
 
 
 def test_a_damaged_manifest_and_other_bucket_counts_are_refused(spark, tmp_path):

@@ -182,7 +182,7 @@ def test_als_beats_popularity_on_taste_groups(spark):
     before = R.persistent_rdd_ids(spark)
     model = R.fit_als(train, rank=2, max_iter=10, reg=0.1, alpha=1.0, seed=1)
     als = R.evaluate_scorer(cv, neg, lambda p: R.als_scores(model, p)).collect()[0]["auc"]
-    assert R.release_rdds_since(spark, before) > 0
+    assert R.release_factors_since(spark, before) > 0
     split.unpersist()
     # Negatives may come from the user's own group, where no scorer can rank
     # held-out plays higher, so a perfect model scores about 0.75 and
