@@ -11,6 +11,9 @@
 4. The words of the chained regions are aligned. A passage counts from
    ``LEAST_WORDS`` words, if 80% of them are the same in the same order.
 
+A stretch of one word said over and over has a single seed, whose first holder may be
+another document for every length; such stretches may be found in part only.
+
 Words are compared in lower case (A-Z). Null and short texts share nothing, and rows
 without a doc_id are left out. Rows that share a doc_id are one document.
 """
@@ -48,7 +51,11 @@ CHAINS = "doc bigint, other bigint, first int, last int, other_first int, other_
 
 
 def seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text and first word (counted within the text) of every seed."""
+    """Hash, text and first word (counted within the text) of every seed.
+
+    A seed that its text holds several times counts again under a name for its second, third, ...
+    place, so that texts which repeat themselves are matched place by place.
+    """
     words = tb.split_words(tb.LOWER[data], offsets)
     codes, at = tb.shingles(words, SEED_WORDS)
     if len(codes) < SEED_WINDOW:
@@ -60,7 +67,13 @@ def seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     windows = np.lib.stride_tricks.sliding_window_view(least, SEED_WINDOW).min(axis=1)
     whole = text[SEED_WINDOW - 1:] == text[:len(windows)]
     chosen = np.unique((windows[whole] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64))
-    return codes[chosen].view(np.int64), text[chosen], at[chosen] - words.first[text[chosen]]
+    code, text, at = codes[chosen], text[chosen], at[chosen] - words.first[text[chosen]]
+    order = np.lexsort((at, code, text))
+    new = np.append(True, (code[order][1:] != code[order][:-1]) | (text[order][1:] != text[order][:-1]))[:len(order)]
+    turn = np.arange(len(order)) - np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    again, turn = order[turn > 0], turn[turn > 0].astype(np.uint64)
+    return (np.concatenate((code, tb.mix(code[again] + tb.mix(turn)))).view(np.int64),
+            np.concatenate((text, text[again])), np.concatenate((at, at[again])))
 
 
 def _seed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -55,6 +55,15 @@ def test_planted_passages_are_found_and_others_left_alone(spark, monkeypatch, fr
     assert all(r.other_doc_id < r.doc_id and r.other_doc_id % 4 == 0 and r.similarity >= 0.8 for r in found)
 
 
+def test_a_passage_that_repeats_itself_is_found_whole(spark):
+    draw = random.Random(8)
+    text = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
+    passage = text(33) * 4
+    rows = [(1, " ".join(text(70) + passage)), (2, " ".join(passage + text(20)))]
+    found = fuzzy.shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert (0, 132, 1, 70, 202) in {(r.first_word, r.end_word, r.other_doc_id, r.other_first_word, r.other_end_word) for r in found}
+
+
 def test_odd_rows(odd_documents, no_documents):
     found = fuzzy.shared_passages(odd_documents).collect()
     assert {(r.doc_id, r.other_doc_id, r.first_word, r.end_word) for r in found} == {(7, 1, 0, 80)}
