@@ -299,7 +299,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
                                                   pa.array(at[held], pa.int32())], ["seed", "doc", "at"])
 
     found = texts.mapInArrow(repeated_seeds, "seed bigint, doc bigint, at int").join(small_side(frequent), "seed", "left")
-    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc", "at"), F.lit(FREQUENT_PARTS))).otherwise(0)
+    # by document alone: all seeds of a passage then meet the same partners
+    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc"), F.lit(FREQUENT_PARTS))).otherwise(0)
     found = found.select("seed", part.alias("part"), "doc", "at", "frequent")
     matches = found.repartition("seed", "part").sortWithinPartitions("seed", "part", "doc", "at").mapInArrow(
         _matches, "doc bigint, other bigint, at int, other_at int")

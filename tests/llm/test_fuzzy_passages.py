@@ -55,6 +55,17 @@ def test_planted_passages_are_found_and_others_left_alone(spark, monkeypatch, fr
     assert all(r.other_doc_id < r.doc_id and r.other_doc_id % 4 == 0 and r.similarity >= 0.8 for r in found)
 
 
+def test_a_passage_with_far_more_holders_than_groups(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "FREQUENT", 100)
+    monkeypatch.setattr(fuzzy, "FREQUENT_PARTS", 8)
+    draw = random.Random(6)
+    text = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    passage = text(55)
+    rows = [(i, " ".join(text(draw.randrange(60)) + passage + text(20))) for i in range(400)]
+    found = fuzzy.shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)).collect()
+    assert {r.doc_id for r in found} == set(range(1, 400))
+
+
 def test_a_passage_that_repeats_itself_is_found_whole(spark):
     draw = random.Random(8)
     text = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
