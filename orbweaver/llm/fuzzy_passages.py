@@ -8,8 +8,12 @@
 3. Within a pair of documents, matches in a row are merged, and the best chains of
    ordered matches are found under gap costs, with a Fenwick tree for the best
    predecessor.
-4. The words of the chained regions are aligned. A passage counts from
-   ``LEAST_WORDS`` words, if 80% of them are the same in the same order.
+4. The words of the chained regions and around them are aligned, also for a single
+   match. A passage counts from ``LEAST_WORDS`` words, if 80% of them are the same in
+   the same order.
+
+Of passages of 55 words with every fifth one replaced, over 98% share a seed and are
+found; with fewer changes it is nearly all.
 
 A stretch of one word said over and over has a single seed, whose first holder may be
 another document for every length; such stretches may be found in part only.
@@ -42,9 +46,9 @@ FREQUENT_PARTS = 64
 #: Chains don't reach over more words than this without a match.
 MOST_GAP = 30
 #: Cost of a skipped word, against a gain of one per matched word.
-GAP_COST = 0.25
-#: Words around a chain that take part in the alignment.
-MARGIN = 12
+GAP_COST = 0.1
+#: Words around a chain that take part in the alignment: a passage may have its seeds at one end.
+MARGIN = LEAST_WORDS
 
 MATCHES = ("doc", "other", "at", "other_at")
 CHAINS = "doc bigint, other bigint, first int, last int, other_first int, other_last int, steps array<int>"
@@ -170,28 +174,26 @@ def chain(at: np.ndarray, other_at: np.ndarray, words: np.ndarray) -> list[list[
 
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From matches sorted by pair and position: chains long enough for a passage."""
+    """From matches sorted by pair and position: chains to align."""
     def of_pairs(rows: np.ndarray) -> pa.RecordBatch | None:
         doc, other, at, other_at = rows
         shift = other_at - at
         order = np.lexsort((at, shift, other, doc))
         doc, other, at, other_at, shift = (x[order] for x in (doc, other, at, other_at, shift))
         pair = np.append(True, (doc[1:] != doc[:-1]) | (other[1:] != other[:-1]))
-        opens = pair | np.append(True, (shift[1:] != shift[:-1]) | (at[1:] - at[:-1] > SEED_WINDOW + SEED_WORDS))
+        opens = pair | np.append(True, (shift[1:] != shift[:-1]) | (at[1:] - at[:-1] > MOST_GAP + SEED_WORDS))
         begin = np.flatnonzero(opens)
         end = np.append(begin[1:], len(at)) - 1
         words = at[end] - at[begin] + SEED_WORDS
         of_pair = np.cumsum(pair)[begin]
         edges = np.flatnonzero(np.append(True, of_pair[1:] != of_pair[:-1]))
-        total = np.add.reduceat(words, edges)
         found = []
-        for a, b in zip(edges[total >= LEAST_WORDS // 4], np.append(edges[1:], len(begin))[total >= LEAST_WORDS // 4]):
+        for a, b in zip(edges, np.append(edges[1:], len(begin))):
             x, y, w = at[begin[a:b]], other_at[begin[a:b]], words[a:b]
             for steps in chain(x, y, w):
                 i, j = steps[0], steps[-1]
-                if x[j] + w[j] - x[i] + 2 * MARGIN >= LEAST_WORDS:
-                    found.append((doc[begin[a]], other[begin[a]], x[i], x[j] + w[j], y[i], y[j] + w[j],
-                                  [int(v) for s in steps for v in (x[s] - x[i], y[s] - y[i], w[s])]))
+                found.append((doc[begin[a]], other[begin[a]], x[i], x[j] + w[j], y[i], y[j] + w[j],
+                              [int(v) for s in steps for v in (x[s] - x[i], y[s] - y[i], w[s])]))
         if found:
             kinds = [pa.int64()] * 2 + [pa.int32()] * 4 + [pa.list_(pa.int32())]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)],
@@ -234,29 +236,58 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
-def _edge(a: np.ndarray, b: np.ndarray) -> int:
-    """How many words after a match still belong to it: up to where twice the hits outweigh the misses most."""
-    n = min(len(a), len(b))
-    gain = np.cumsum(np.where(a[:n] == b[:n], 1, -2))
-    return int(gain.argmax()) + 1 if n and gain.max() > 0 else 0
-
-
-def align(a: np.ndarray, b: np.ndarray, at: int, other_at: int, steps: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Extend a chain at both ends and count the words it aligns: begin and end in each run, and equal words.
+def align(a: np.ndarray, b: np.ndarray, at: int, other_at: int, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Line up two word runs along a chain and beyond its ends: places in each run, and whether the words agree.
 
     ``steps`` holds (place in a, place in b, words) of each match, counted from the chain's begin.
     """
-    same, x, y = 0, at, other_at
+    front = min(at, other_at)
+    x, y = at - front, other_at - front
+    parts = []
+
+    def side_by_side(n: int) -> None:
+        parts.append((np.arange(x, x + n), np.arange(y, y + n), a[x:x + n] == b[y:y + n]))
+
+    side_by_side(front)
+    x, y = at, other_at
     for dx, dy, n in steps.tolist():
-        if at + dx > x or other_at + dy > y:
-            same += _common(a[x:at + dx], b[y:other_at + dy])
+        skip, other_skip = at + dx - x, other_at + dy - y
+        if skip or other_skip:
+            k = np.arange(max(skip, other_skip))
+            parts.append((x + np.minimum(k, skip), y + np.minimum(k, other_skip), k < _common(a[x:x + skip], b[y:y + other_skip])))
         x, y = at + dx, other_at + dy
-        same += int((a[x:x + n] == b[y:y + n]).sum())
+        side_by_side(n)
         x, y = x + n, y + n
-    after, front = _edge(a[x:], b[y:]), _edge(a[:at][::-1], b[:other_at][::-1])
-    same += int((a[x:x + after] == b[y:y + after]).sum())
-    same += int((a[at - front:at] == b[other_at - front:other_at]).sum())
-    return at - front, x + after, other_at - front, y + after, same
+    side_by_side(min(len(a) - x, len(b) - y))
+    return tuple(np.concatenate(p) for p in zip(*parts))
+
+
+def passages(same: np.ndarray) -> list[tuple[int, int]]:
+    """Ranges of an alignment that are long and alike enough; they begin and end with equal words.
+
+    A range ends where twice the misses outweigh the hits beyond it. Only if that
+    leaves too little, it is the longest one that is alike enough.
+    """
+    found, left = [], [(0, len(same))]
+    while left:
+        low, high = left.pop()
+        hits = np.flatnonzero(same[low:high])
+        if len(hits) < LEAST_SHARE * LEAST_WORDS:
+            continue
+        score = np.append(0, np.cumsum(np.where(same[low:high], 1, -2)))
+        end = int((score - np.minimum.accumulate(score)).argmax())
+        begin = end - int(score[:end + 1][::-1].argmin())
+        if end - begin < LEAST_WORDS or same[low + begin:low + end].mean() < LEAST_SHARE:
+            # hits i to j are alike enough if the surplus after j is no less than before i
+            surplus = np.arange(len(hits)) - LEAST_SHARE * hits
+            after = np.maximum.accumulate((surplus + 1 - LEAST_SHARE)[::-1])[::-1]
+            last = np.searchsorted(-after, -surplus + 1e-9, side="right") - 1
+            i = int((hits[last] - hits).argmax())
+            begin, end = int(hits[i]), int(hits[last[i]]) + 1
+        if end - begin >= LEAST_WORDS:
+            found.append((low + begin, low + end))
+            left += [(low, low + begin), (low + end, high)]
+    return found
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,11 +297,10 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for r in batch.to_pylist():
             a, b = np.frombuffer(r["words"], np.uint16), np.frombuffer(r["other_words"], np.uint16)
             skip, other_skip = max(0, r["first"] - MARGIN), max(0, r["other_first"] - MARGIN)
-            begin, end, other_begin, other_end, same = align(
-                a, b, r["first"] - skip, r["other_first"] - other_skip, np.array(r["steps"]).reshape(-1, 3))
-            share = same / max(end - begin, other_end - other_begin)
-            if share >= LEAST_SHARE and end - begin >= LEAST_WORDS:
-                rows.append((r["doc"], begin + skip, end + skip, r["other"], other_begin + other_skip, other_end + other_skip, share))
+            x, y, same = align(a, b, r["first"] - skip, r["other_first"] - other_skip, np.array(r["steps"]).reshape(-1, 3))
+            for i, j in passages(same):
+                if x[j - 1] + 1 - x[i] >= LEAST_WORDS:
+                    rows.append((r["doc"], x[i] + skip, x[j - 1] + 1 + skip, r["other"], y[i] + other_skip, y[j - 1] + 1 + other_skip, same[i:j].mean()))
         if rows:
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)

@@ -66,6 +66,33 @@ def test_a_passage_with_far_more_holders_than_groups(spark, monkeypatch):
     assert {r.doc_id for r in found} == set(range(1, 400))
 
 
+@pytest.mark.parametrize("length", [55, 80])
+def test_passages_with_a_tenth_to_a_fifth_of_their_words_changed(spark, length):
+    draw = random.Random(length)
+    text = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    rows = []
+    for i in range(300):
+        passage = text(length)
+        rows.append((i, " ".join(text(60) + passage + text(60))))
+        for k in draw.sample(range(length), length * (10 + i % 11) // 100):
+            passage[k] = "other"
+        rows.append((1000 + i, " ".join(text(40) + passage + text(70))))
+    found = fuzzy.shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert all(r.doc_id == r.other_doc_id + 1000 and r.similarity >= 0.8 for r in found)
+    assert len({r.doc_id for r in found}) >= 294
+
+
+def test_passages_are_the_long_and_like_ranges():
+    draw = np.random.default_rng(4)
+    for share in (0.1, 0.6, 0.75, 0.8, 0.85) * 20:
+        same = draw.random(150) < share
+        hits = np.flatnonzero(same)
+        expected = any(b + 1 - a >= 50 and j + 1 >= 0.8 * (b + 1 - a) for i, a in enumerate(hits) for j, b in enumerate(hits[i:]))
+        found = fuzzy.passages(same)
+        assert bool(found) == expected
+        assert all(j - i >= 50 and same[i:j].mean() >= 0.8 for i, j in found)
+
+
 def test_a_passage_that_repeats_itself_is_found_whole(spark):
     draw = random.Random(8)
     text = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
