@@ -1,8 +1,9 @@
 """Find benchmark questions in a corpus, also ones asked again with other numbers or names.
 
-Texts are turned into templates: numbers, units behind them, and names inside
-sentences become typed placeholders. Five-word windows of the templates are joined
-by hash with those of the benchmark. Placeholders alone would also match texts
+Texts are turned into templates: numbers, units behind them, and names become typed
+placeholders. A capital that opens a sentence may or may not mark a name, so there is a
+template for either reading. Five-word windows of the templates and of the plain words
+in lower case are joined by hash with those of the benchmark. Placeholders alone would also match texts
 that only share a form, so the values behind them are compared: within one copy of
 a question, a value of the benchmark must always stand for the same value of the
 document. A document is contaminated by an item if it holds 80% of its windows.
@@ -32,10 +33,14 @@ UNITS = ("%", "€", "$", "£", "mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml
 SPACES = " \t\n\x0b\f\r"
 
 
-def template(text: Column) -> Column:
-    """``text`` in lower case with placeholders; it has as many words as before."""
+def template(text: Column, openings: bool = False) -> Column:
+    """``text`` in lower case with placeholders; it has as many words as before.
+
+    With ``openings``, capitals that open a sentence count as names too.
+    """
     units = "|".join(u.replace("$", r"\$") for u in sorted(UNITS, key=len, reverse=True))
-    text = F.regexp_replace(text, r"(?<=\p{Ll}[,;]? )\p{Lu}[\p{L}'’-]*", NAME)
+    before = r"(?<![\p{L}\p{N}'’-])" if openings else r"(?<=\p{Ll}[,;]?\s{1,2})"
+    text = F.regexp_replace(text, before + r"\p{Lu}[\p{L}'’-]*", NAME)
     text = F.regexp_replace(text, r"[+-]?\d+(?:[.,:/]\d+)*", NUMBER)
     return F.regexp_replace(F.lower(text), rf"(?<={NUMBER}\s?)(?:{units})(?![\p{{L}}\d])", UNIT)
 
@@ -45,25 +50,21 @@ def words(text: Column) -> Column:
 
 
 def _windows(rows: DataFrame, key: str, at: str) -> DataFrame:
-    """Hashes of all template windows of ``rows`` (key, text), with the first word of each."""
-    tokens = rows.select(key, words(template(F.col("text"))).alias("words")).where(F.size("words") >= WINDOW)
-    hashes = F.transform(F.sequence(F.lit(0), F.size("words") - WINDOW),
-                         lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)]))
-    return tokens.select(key, F.posexplode(hashes).alias(at, "window"))
+    """Hashes of all windows of ``rows`` (key, text) in each form, with the first word of each."""
+    text = F.col("text")
+    forms = {"plain": F.lower(text), "inside": template(text), "anywhere": template(text, openings=True)}
+    tokens = rows.select(key, *[words(form).alias(name) for name, form in forms.items()]).where(F.size("plain") >= WINDOW)
+    hashes = F.transform(F.sequence(F.lit(0), F.size("plain") - WINDOW), lambda i: F.array_distinct(
+        F.array(*[F.xxhash64(*[F.get(name, i + k) for k in range(WINDOW)]) for name in forms])))
+    return tokens.select(key, F.posexplode(hashes).alias(at, "hashes")).select(key, at, F.explode("hashes").alias("window"))
 
 
 def _slots(rows: DataFrame, key: str, at: str, value: str) -> DataFrame:
-    """The words of ``rows`` (key, text) that became placeholders, as written."""
-    pairs = F.arrays_zip(words(template(F.col("text"))).alias("form"), words(F.col("text")).alias("word"))
+    """The words of ``rows`` (key, text) that became placeholders, as written, and whether only as an ``opening``."""
+    text = F.col("text")
+    pairs = F.arrays_zip(words(template(text, openings=True)).alias("form"), words(template(text)).alias("inside"), words(text).alias("word"))
     return rows.select(key, F.posexplode(pairs).alias(at, "pair")).where(F.col("pair.form").contains("<")).select(
-        key, at, F.lower("pair.word").alias(value))
-
-
-def _in_either_place(make, items: DataFrame, at: str, *names: str) -> DataFrame:
-    """``make`` for items that open a text and for items inside one, where a capital
-    on the first word may mark a name."""
-    inside = make(items.withColumn("text", F.concat(F.lit("a "), "text")), "item", at, *names).where(F.col(at) > 0)
-    return make(items, "item", at, *names).union(inside.withColumn(at, F.col(at) - 1)).distinct()
+        key, at, F.lower("pair.word").alias(value), (~F.col("pair.inside").contains("<")).alias("opening"))
 
 
 def _identified(rows: DataFrame, number: str, key: str) -> DataFrame:
@@ -75,7 +76,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of the item's windows that the document holds."""
     documents = _identified(docs, "doc_id", "document")
     items = _identified(benchmark, "item_id", "item").distinct()
-    item_windows = stored(_in_either_place(_windows, items, "item_at"), "benchmark-windows")
+    item_windows = stored(_windows(items, "item", "item_at"), "benchmark-windows")
     sizes = item_windows.groupBy("item").agg(F.count_distinct("item_at").alias("item_windows"))
 
     hits = stored(_windows(documents, "document", "at").join(small_side(item_windows), "window").select(
@@ -88,14 +89,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     likely = stored(held(hits).select("document", "item"), "benchmark-likely")
 
     # values behind the placeholders, for each copy (shift) of an item in a document
-    item_slots = stored(_in_either_place(_slots, items, "slot", "item_value"), "benchmark-slots")
+    item_slots = stored(_slots(items, "item", "slot", "item_value"), "benchmark-slots")
     filled = small_side(likely.join(item_slots, "item", "left_semi").select("document").distinct())
-    values = _slots(documents.join(filled, "document", "left_semi"), "document", "place", "value")
+    values = _slots(documents.join(filled, "document", "left_semi"), "document", "place", "value").drop("opening")
     in_copy = hits.join(likely, ["document", "item"], "left_semi").join(item_slots, "item").where(
         F.col("slot").between(F.col("item_at"), F.col("item_at") + WINDOW - 1)).select(
-        "document", "item", "shift", "item_value", (F.col("slot") + F.col("shift")).alias("place"))
+        "document", "item", "shift", "item_value", "opening", (F.col("slot") + F.col("shift")).alias("place"))
     meanings = in_copy.join(values, ["document", "place"]).groupBy("document", "item", "shift", "item_value").agg(
-        F.count_distinct("value").alias("n"))
+        F.count_distinct("value").alias("n"), F.bool_or(~F.col("opening") | (F.col("value") != F.col("item_value"))).alias("telling")).where(
+        "telling")  # an unchanged opening word is no value
     unlike = meanings.groupBy("document", "item", "shift").agg(F.avg((F.col("n") == 1).cast("int")).alias("consistent")).where(
         F.col("consistent") < LEAST_CONSISTENT)
     return held(hits.join(likely, ["document", "item"], "left_semi").join(unlike, ["document", "item", "shift"], "left_anti")).select(

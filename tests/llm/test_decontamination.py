@@ -16,7 +16,18 @@ def found_in(spark, texts, items):
 
 def test_same_question_with_other_values(spark):
     texts = [QUESTION, "Before. " + ASKED_AGAIN + " After.", OTHER_QUESTION, QUESTION + " " + OTHER_QUESTION, "Nothing of it.", None, "", QUESTION.upper()]
-    assert found_in(spark, texts, [QUESTION, None, "too short"]) == {(0, 0), (1, 0), (3, 0)} | ({(7, 0)} & found_in(spark, texts, [QUESTION]))
+    assert found_in(spark, texts, [QUESTION, None, "too short"]) == {(0, 0), (1, 0), (3, 0), (7, 0)}
+
+
+def test_names_that_open_sentences(spark):
+    # questions made up for this test
+    items = ["Tom has 5 apples in his bag. Mary has twice as many apples as Tom. Mary gives 3 of them away. How many apples does Mary have now?",
+             "Natalia sold 48 clips to her friends in April. Natalia then sold half as many clips in May. How many clips did Natalia sell in total?"]
+    again = [items[0].replace("Tom", "Ben").replace("Mary", "Lucy").replace("5", "9").replace("3", "4"),
+             items[1].replace("Natalia", "Ruth").replace("48", "62")]
+    mixed_up = items[0].replace("Mary has", "Lucy has").replace("Mary gives", "Sue gives").replace("does Mary", "does Ann").replace("as Tom", "as Jim")
+    texts = [*again, *[t.lower() for t in items], *[t.replace(" Mary", "\nMary").replace(" Natalia", "\nNatalia") for t in items], mixed_up]
+    assert found_in(spark, texts, items) == {(i, i % 2) for i in range(6)}
 
 
 def test_corpus_matches_shingle_containment(spark, sf_mid):
