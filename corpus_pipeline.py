@@ -28,8 +28,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    return near_duplicates.keep_one_of_each(docs)
+    """Of each group of near duplicates (80% of their five-word strings), keep the document with the smallest id."""
+    return near_duplicates.keep_one_of_each(docs, near_duplicates.Likeness(shingle_words=5, least_percent=80))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

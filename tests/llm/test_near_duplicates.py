@@ -9,12 +9,12 @@ from orbweaver.llm.components import connected_components
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
 
-def groups_by_hand(texts):
+def groups_by_hand(texts, n_words=3, percent=85):
     """Smallest id reachable over links, by comparing all pairs."""
     sets = {}
     for i, text in texts.items():
         words = WORD.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
-        sets[i] = {tuple(words[k:k + 3]) for k in range(len(words) - 2)} or ({tuple(words)} if words else set())
+        sets[i] = {tuple(words[k:k + n_words]) for k in range(len(words) - n_words + 1)} or ({tuple(words)} if words else set())
     least = {i: i for i in texts}
     def top(i):
         while least[i] != i:
@@ -23,18 +23,18 @@ def groups_by_hand(texts):
     ids = sorted(texts)
     for n, a in enumerate(ids):
         for b in ids[:n]:
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((top(a), top(b)))
                 least[y] = x
     return {i: (len(sets[i]), top(i), top(i) == i) for i in ids}
 
 
-def found_groups(docs):
-    return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near.near_duplicates(docs).collect()}
+def found_groups(docs, *like):
+    return {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near.near_duplicates(docs, near.Likeness(*like)).collect()}
 
 
-@pytest.mark.parametrize("block", [3, 400])
-def test_families_of_near_copies(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, like", [(3, (3, 85)), (400, (3, 85)), (400, (5, 80))])
+def test_families_of_near_copies(spark, monkeypatch, block, like):
     """Chains of edits: members of a family are linked through others, not all to the first."""
     monkeypatch.setattr(near, "BLOCK", block)
     draw = random.Random(8)
@@ -46,7 +46,7 @@ def test_families_of_near_copies(spark, monkeypatch, block):
             if draw.random() < 0.7:
                 words[draw.randrange(len(words))] = f"w{draw.randrange(500)}"
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(4)
-    assert found_groups(docs) == groups_by_hand(texts)
+    assert found_groups(docs, *like) == groups_by_hand(texts, *like)
 
 
 def test_odd_rows(odd_documents, no_documents):
