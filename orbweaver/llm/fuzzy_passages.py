@@ -4,13 +4,16 @@
    one with the smallest hash, so that equal passages yield equal seeds.
 2. Occurrences of a seed are joined, each with the seed's first and with its
    previous document. That is linear in the number of occurrences, however
-   often a passage is repeated, and still connects all documents that share it.
+   often a passage is repeated.
 3. Within a pair of documents, matches in a row are merged, and the best chains of
    ordered matches are found under gap costs, with a Fenwick tree for the best
    predecessor.
 4. The words of the chained regions and around them are aligned, also for a single
    match. A passage counts from ``LEAST_WORDS`` words, if 80% of them are the same in
    the same order.
+5. Documents that quote overlapping parts of one text may share only fragments with
+   those two. Where repeated seeds run on in a document but no passage was found,
+   its seeds are joined with all earlier documents that hold them.
 
 Of passages of 55 words with every fifth one replaced, over 98% share a seed and are
 found; with fewer changes it is nearly all.
@@ -28,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orbweaver.llm import textbatch as tb
@@ -45,6 +48,8 @@ FREQUENT = 2000
 FREQUENT_PARTS = 64
 #: Chains don't reach over more words than this without a match.
 MOST_GAP = 30
+#: Repeated seeds that run on for this many words without a passage are searched in all earlier documents.
+LEAST_OPEN = LEAST_WORDS // 2
 #: Cost of a skipped word, against a gain of one per matched word.
 GAP_COST = 0.1
 #: Words around a chain that take part in the alignment: a passage may have its seeds at one end.
@@ -306,6 +311,44 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
 
+def _passages_of(matches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Passages of ``texts`` (doc, text) around ``matches``."""
+    chains = stored(matches.repartition("doc", "other").sortWithinPartitions("doc", "other").mapInArrow(_chains, CHAINS), "passage-chains")
+
+    def region(first: str, last: str) -> F.Column:
+        return F.struct(F.greatest(F.lit(0), F.col(first) - MARGIN).alias("from"), (F.col(last) + MARGIN).alias("to"))
+
+    asked = chains.select("doc", region("first", "last").alias("region")).union(
+        chains.select("other", region("other_first", "other_last"))).groupBy("doc").agg(F.collect_set("region").alias("regions"))
+    words = stored(texts.join(small_side(stored(asked, "passage-regions")), "doc").select("doc", "text", "regions").mapInArrow(
+        _region_words, "doc bigint, from int, to int, words binary"), "passage-words")
+    own = words.select("doc", F.struct("from", "to").alias("region"), "words")
+    other = own.toDF("other", "other_region", "other_words")
+    rows = chains.withColumn("region", region("first", "last")).withColumn("other_region", region("other_first", "other_last"))
+    return rows.join(own, ["doc", "region"]).join(other, ["other", "other_region"]).select(
+        *[c.split()[0] for c in CHAINS.split(", ")], "words", "other_words").mapInArrow(
+        _aligned, "doc_id bigint, first_word int, end_word int, other_doc_id bigint, other_first_word int, other_end_word int, similarity double")
+
+
+def _open_seeds(places: DataFrame, rows: DataFrame) -> DataFrame:
+    """Seeds (seed, doc, at) outside the passages in ``rows`` that run on for ``LEAST_OPEN`` words."""
+    covered = stored(rows.groupBy(F.col("doc_id").alias("doc")).agg(F.collect_set(F.struct("first_word", "end_word")).alias("covered")), "passage-covered")
+    inside = F.exists("covered", lambda c: (F.col("at") >= c.first_word) & (F.col("at") < c.end_word))
+    in_order = Window.partitionBy("doc").orderBy("at")
+    stretch = Window.partitionBy("doc", "stretch")
+    return places.join(small_side(covered), "doc", "left").where(~F.coalesce(inside, F.lit(False))).select(
+        "seed", "doc", "at", (F.col("at") - F.lag("at", 1, 0).over(in_order) > MOST_GAP).cast("int").alias("opens")).withColumn(
+        "stretch", F.sum("opens").over(in_order)).withColumn(
+        "length", F.max("at").over(stretch) - F.min("at").over(stretch) + SEED_WORDS).where(F.col("length") >= LEAST_OPEN).select("seed", "doc", "at")
+
+
+def _widest(rows: DataFrame) -> DataFrame:
+    """``rows`` without those whose passage lies within another one of the same document."""
+    before = Window.partitionBy("doc_id").orderBy("first_word", F.desc("end_word"), "other_doc_id", "other_first_word").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return rows.withColumn("reach", F.max("end_word").over(before)).where("reach is null or end_word > reach").drop("reach")
+
+
 def shared_passages(docs: DataFrame) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that an earlier document (by doc_id) holds too.
 
@@ -317,6 +360,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     counts = texts.mapInArrow(_seed_counts, "name bigint, n bigint").groupBy("name").agg(F.sum("n").alias("n"))
     repeated = stored(counts.where("n > 1"), "passage-seeds")
     shared = texts.sparkSession.sparkContext.broadcast(membership_filter(repeated))
+    held_by_more = texts.sparkSession.sparkContext.broadcast(membership_filter(repeated.where("n > 2")))
     frequent = stored(repeated.where(F.col("n") > FREQUENT).select(F.col("name").alias("seed"), F.lit(True).alias("frequent")), "passage-frequent")
 
     def repeated_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -326,9 +370,11 @@ def shared_passages(docs: DataFrame) -> DataFrame:
                 code, text, at = seeds(data, offsets)
                 held = held_in_filter(shared.value, code)
                 yield pa.RecordBatch.from_arrays([pa.array(code[held], pa.int64()), pa.array(ids[first + text[held]], pa.int64()),
-                                                  pa.array(at[held], pa.int32())], ["seed", "doc", "at"])
+                                                  pa.array(at[held], pa.int32()), pa.array(held_in_filter(held_by_more.value, code[held]))],
+                                                 ["seed", "doc", "at", "many"])
 
-    found = texts.mapInArrow(repeated_seeds, "seed bigint, doc bigint, at int").join(small_side(frequent), "seed", "left")
+    places = stored(texts.mapInArrow(repeated_seeds, "seed bigint, doc bigint, at int, many boolean"), "passage-places")
+    found = places.join(small_side(frequent), "seed", "left")
     # by document alone: all seeds of a passage then meet the same partners
     part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc"), F.lit(FREQUENT_PARTS))).otherwise(0)
     found = found.select("seed", part.alias("part"), "doc", "at", "frequent")
@@ -340,21 +386,13 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         leaders = stored(found.where("frequent").groupBy("seed", "part").agg(place.alias("own")), "passage-leaders")
         firsts = leaders.groupBy("seed").agg(F.min("own").alias("first"))
         matches = matches.union(leaders.join(firsts, "seed").where("own.doc != first.doc").select("own.doc", "first.doc", "own.at", "first.at"))
-    chains = stored(matches.repartition("doc", "other").sortWithinPartitions("doc", "other").mapInArrow(_chains, CHAINS), "passage-chains")
-
-    def region(first: str, last: str) -> F.Column:
-        return F.struct(F.greatest(F.lit(0), F.col(first) - MARGIN).alias("from"), (F.col(last) + MARGIN).alias("to"))
-
-    asked = chains.select("doc", region("first", "last").alias("region")).union(
-        chains.select("other", region("other_first", "other_last"))).groupBy("doc").agg(F.collect_set("region").alias("regions"))
-    words = stored(texts.join(small_side(stored(asked, "passage-regions")), "doc").select("doc", "text", "regions").mapInArrow(
-        _region_words, "doc bigint, from int, to int, words binary"), "passage-words")
-    own = words.select("doc", F.struct("from", "to").alias("region"), "words")
-    other = own.toDF("other", "other_region", "other_words")
-    rows = chains.withColumn("region", region("first", "last")).withColumn("other_region", region("other_first", "other_last"))
-    return rows.join(own, ["doc", "region"]).join(other, ["other", "other_region"]).select(
-        *[c.split()[0] for c in CHAINS.split(", ")], "words", "other_words").mapInArrow(
-        _aligned, "doc_id bigint, first_word int, end_word int, other_doc_id bigint, other_first_word int, other_end_word int, similarity double")
+    rows = stored(_passages_of(matches, texts), "passage-rows")
+    left = stored(_open_seeds(places.where("many"), rows), "passage-open")
+    if not left.isEmpty():
+        holders = places.where("many").select("seed", F.col("doc").alias("other"), F.col("at").alias("other_at"))
+        more = holders.join(small_side(left), "seed").where("other < doc").select(*MATCHES)
+        rows = rows.union(_widest(_passages_of(more, texts)))
+    return rows.distinct()
 
 
 def run_fuzzy_passages(spark: SparkSession, base_dir: str) -> DataFrame:

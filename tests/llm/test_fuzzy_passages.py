@@ -82,6 +82,21 @@ def test_passages_with_a_tenth_to_a_fifth_of_their_words_changed(spark, length):
     assert len({r.doc_id for r in found}) >= 294
 
 
+def test_quotes_of_overlapping_parts_of_one_text(spark):
+    draw = random.Random(9)
+    text = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    source, rows, quotes, expected = text(400), [], [], set()
+    for i in range(600):
+        n = draw.randrange(55, 101)
+        begin = draw.randrange(401 - n)
+        if any(min(begin + n, end) - max(begin, first) >= 50 for first, end in quotes):
+            expected.add(i)
+        quotes.append((begin, begin + n))
+        rows.append((i, " ".join(text(30) + source[begin:begin + n] + text(30))))
+    found = fuzzy.shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)).collect()
+    assert len(expected - {r.doc_id for r in found}) == 0
+
+
 def test_passages_are_the_long_and_like_ranges():
     draw = np.random.default_rng(4)
     for share in (0.1, 0.6, 0.75, 0.8, 0.85) * 20:
