@@ -2,9 +2,8 @@
 
 A byte goes if it is covered by a ``LENGTH``-byte string that also starts earlier:
 in a document with a smaller id, or further up in the same one. This is the
-suffix-array criterion, found by prefix doubling: positions are ranked by longer
-and longer strings, and leave as soon as they are unique or the length is reached.
-Ranks are hash names, so a longer string's rank follows from the ranks of its parts.
+suffix-array criterion, but no suffix array is built: positions are ranked by hash
+names of a short string, then of all that their strings cover, and leave once unique.
 
 Ranking every byte would move many times the corpus. Instead positions are ranked
 at anchors: every ``LENGTH``-byte string holds the ``GRAM``-byte string with the
