@@ -6,10 +6,10 @@ and no shuffle.
 
 Nearest-centre search compares every row with every centre, k x width
 operations per row. Spark's array lambdas are interpreted one element at a
-time, so that search runs as an Arrow-batched pandas UDF instead: numpy
-compares a whole batch of rows with all centres at once, 8 to 30 times faster
-at k = 10 to 150. Squared differences are added in position order, the same
-order as ``squared_distance``, so both give identical numbers.
+time, so that search runs as an Arrow-batched pandas UDF instead: one matrix
+product estimates the distances of a whole batch of rows to all centres, and
+exact distances are taken only where the estimate leaves a doubt. Those are added
+in position order, as in ``squared_distance``, so both give identical numbers.
 """
 
 from __future__ import annotations
@@ -80,13 +80,32 @@ def matrix_of(vectors: pa.Array) -> np.ndarray:
 
 
 def nearest_batch(rows: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the closest centre (first on ties) and its squared distance, per row."""
-    sq = np.zeros((rows.shape[0], centers.shape[0]))
-    for i in range(rows.shape[1]):
-        diff = rows[:, i:i + 1] - centers[:, i]
-        sq += diff * diff
-    best = sq.argmin(axis=1)
-    return best, sq[np.arange(rows.shape[0]), best]
+    """Index of the closest centre (first on ties) and its squared distance, per row.
+
+    A matrix product estimates all distances. Only rows for which the error bound of
+    the estimate leaves more than one centre are compared with every centre exactly.
+    """
+    if not len(rows):
+        return np.zeros(0, np.int64), np.zeros(0)
+    norms = np.einsum("ij,ij->i", centers, centers)
+    unit = 4 * (rows.shape[1] + 4) * np.finfo(np.float64).eps
+    least = rows @ (-2 * centers.T)
+    least += norms * (1 - unit)
+    best = least.argmin(axis=1)
+    most = least[np.arange(len(rows)), best] + 2 * unit * (norms[best] + np.einsum("ij,ij->i", rows, rows))
+    unclear = np.flatnonzero(np.count_nonzero(least <= most[:, None], axis=1) != 1)
+    if len(unclear):
+        best[unclear] = _squared(rows[unclear, None], centers[None]).argmin(axis=1)
+    return best, _squared(rows, centers[best])
+
+
+def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances along the last axis, added in position order."""
+    total = np.zeros(np.broadcast_shapes(a.shape[:-1], b.shape[:-1]))
+    for i in range(a.shape[-1]):
+        diff = a[..., i] - b[..., i]
+        total += diff * diff
+    return total
 
 
 def nearest_center_struct(features: ColumnOrName, centers: Sequence[Sequence[float]]) -> Column:

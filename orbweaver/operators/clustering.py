@@ -5,8 +5,8 @@ rounds, as in MLlib; everything that touches rows is a DataFrame job:
 
 * ``lloyd``: repeatable k-means from chosen starting points. All runs advance
   together, one scan and one aggregate per round;
-* ``fit_kmeans`` / ``best_of_runs``: MLlib k-means (k-means|| start), one fit
-  per seed, keeping the lowest sum of squared distances;
+* ``fit_kmeans``: a single fit by MLlib; ``operators.kmeans_runs`` fits many
+  starts and values of k together;
 * ``assign``: nearest centre and plain Euclidean distance, row-local;
 * ``cluster_label_counts``, ``cluster_entropy``, ``weighted_entropy``,
   ``mean_distance``: quality scores of a clustering;
@@ -17,7 +17,7 @@ rounds, as in MLlib; everything that touches rows is a DataFrame job:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orbweaver.functions.vectors import matrix_of, nearest_batch, nearest_center, nearest_center_struct, with_nearest_center
+from orbweaver.functions.vectors import matrix_of, nearest_batch, nearest_center, with_nearest_center
 
 Centers = list[list[float]]
 
@@ -54,32 +54,48 @@ def assign(points: DataFrame, centers: Centers, features: str = "features",
     return with_nearest_center(points, features, centers, cluster_col, distance_col)
 
 
-def _update_means(points: DataFrame, runs: list[Centers], features: str) -> list[dict[int, list[float]]]:
-    """One Lloyd step for every run: mean of the points nearest each centre.
+def _sums_per_task(batches: Iterator[pa.RecordBatch], runs: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Of the points of one task: number and sum of those nearest each centre of every run."""
+    sizes, sums = [np.zeros(len(run), np.int64) for run in runs], [np.zeros_like(run) for run in runs]
+    for batch in batches:
+        rows = matrix_of(batch.column(0))
+        for run, size, total in zip(runs, sizes, sums) if len(rows) else ():
+            cluster, _ = nearest_batch(rows, run)
+            count = np.bincount(cluster, minlength=len(run))
+            size += count
+            filled = np.flatnonzero(count)
+            total[filled] += np.add.reduceat(rows[np.argsort(cluster, kind="stable")], (np.cumsum(count) - count)[filled])
+    yield _sum_rows((r, int(c), int(sizes[r][c]), sums[r][c]) for r in range(len(runs)) for c in np.flatnonzero(sizes[r]))
 
-    Points are summed up inside each Arrow batch, so only one row per centre and batch is shuffled.
-    """
-    models = [np.asarray(centers, dtype=np.float64) for centers in runs]
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = matrix_of(batch.column(0))
-            found = []
-            for run, model in enumerate(models if len(rows) else []):
-                cluster, _ = nearest_batch(rows, model)
-                sizes = np.bincount(cluster, minlength=len(model))
-                sums = np.stack([np.bincount(cluster, weights=x, minlength=len(model)) for x in rows.T], axis=1)
-                found += [(run, int(c), int(sizes[c]), sums[c]) for c in np.flatnonzero(sizes)]
-            columns = zip(*found) if found else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                columns, (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.float64())))], ["run", "cluster", "n", "sums"])
-
-    parts = points.where(F.col(features).isNotNull()).select(features).mapInArrow(summed, "run int, cluster int, n bigint, sums array<double>")
-    total = [F.sum(F.get("sums", F.lit(i))) / F.sum("n") for i in range(len(runs[0][0]))]
-    means: list[dict[int, list[float]]] = [dict() for _ in runs]
-    for row in parts.groupBy("run", "cluster").agg(F.array(*total).alias("mean")).collect():
-        means[row["run"]][row["cluster"]] = row["mean"]
-    return means
+def _sum_rows(rows: Iterable[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [[]] * 4
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+        columns, (pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.float64())))], ["run", "cluster", "n", "sums"])
+
+
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run and cluster, from those of all tasks."""
+    total: dict[tuple[int, int], tuple[int, np.ndarray]] = {}
+    for batch in batches:
+        for run, cluster, n, sums in zip(*(batch.column(c).to_pylist() for c in range(3)), matrix_of(batch.column(3))):
+            before = total.get((run, cluster), (0, 0.0))
+            total[run, cluster] = before[0] + n, before[1] + sums
+    yield _sum_rows((*key, n, sums) for key, (n, sums) in total.items())
+
+
+def update_means(points: DataFrame, runs: list[np.ndarray], features: str = "features") -> list[np.ndarray]:
+    """One Lloyd step for every run, in one scan: each centre moves to the mean of the points nearest to it.
+
+    A task sends one row per centre, however many points it reads. A centre without points stays.
+    """
+    schema = "run int, cluster int, n bigint, sums array<double>"
+    parts = points.where(F.col(features).isNotNull()).select(features).mapInArrow(lambda batches: _sums_per_task(batches, runs), schema)
+    moved = [run.copy() for run in runs]
+    table = parts.repartition("run", "cluster").mapInArrow(_added_up, schema).toArrow().combine_chunks()
+    for run, cluster, n, sums in zip(*(table[c].to_pylist() for c in range(3)), matrix_of(table[3].combine_chunks())):
+        moved[run][cluster] = sums / n
+    return moved
 
 
 def lloyd(points: DataFrame, starts: list[Centers], rounds: int, features: str = "features") -> list[Centers]:
@@ -90,13 +106,10 @@ def lloyd(points: DataFrame, starts: list[Centers], rounds: int, features: str =
     points stays put. All runs share one scan per round. The caller should
     persist ``points``, which is read once per round.
     """
-    current = [[list(map(float, c)) for c in run] for run in starts]
+    current = [np.array(run, dtype=np.float64) for run in starts]
     for _ in range(rounds):
-        means = _update_means(points, current, features)
-        for r, run in enumerate(current):
-            for cluster, mean in means[r].items():
-                run[cluster] = mean
-    return current
+        current = update_means(points, current, features)
+    return [run.tolist() for run in current]
 
 
 def cluster_sizes(points: DataFrame, centers: Centers, features: str = "features") -> dict[int, int]:
@@ -115,10 +128,18 @@ def kmeans_cost(points: DataFrame, centers: Centers, features: str = "features")
 
 def costs_of_runs(points: DataFrame, runs: list[Centers], features: str = "features") -> list[float]:
     """``kmeans_cost`` of several runs in one scan."""
-    scored = points.select(*[nearest_center_struct(features, c)["squared"].alias(f"s{r}")
-                             for r, c in enumerate(runs)])
-    row = scored.agg(*[F.sum(f"s{r}").alias(f"c{r}") for r in range(len(runs))]).collect()[0]
-    return [float(row[f"c{r}"] or 0.0) for r in range(len(runs))]
+    models = [np.array(run, dtype=np.float64) for run in runs]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        costs = np.zeros(len(models))
+        for batch in batches:
+            rows = matrix_of(batch.column(0))
+            costs += [nearest_batch(rows, model)[1].sum() if len(rows) else 0.0 for model in models]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(models)), pa.int32()), pa.array(costs)], ["run", "cost"])
+
+    parts = points.where(F.col(features).isNotNull()).select(features).mapInArrow(summed, "run int, cost double")
+    found = {row["run"]: row["cost"] for row in parts.groupBy("run").agg(F.sum("cost").alias("cost")).collect()}
+    return [found.get(r, 0.0) for r in range(len(models))]
 
 
 def centers_frame(spark: SparkSession, centers: Centers) -> DataFrame:
@@ -155,38 +176,6 @@ def fit_kmeans(vectors: DataFrame, k: int, max_iter: int = 20, tol: float = 1e-4
     return KMeansFit(k, seed, centers, float(summary.trainingCost), int(summary.numIter), model)
 
 
-def fit_many(vectors: DataFrame, settings: list[tuple[int, int]], max_iter: int = 20, tol: float = 1e-4,
-             concurrent: int = 10) -> list[KMeansFit]:
-    """One fit per ``(k, seed)``, up to ``concurrent`` submitted at once; results in input order."""
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=max(1, min(concurrent, len(settings)))) as pool:
-        return list(pool.map(lambda ks: fit_kmeans(vectors, ks[0], max_iter, tol, ks[1]), settings))
-
-
-def cheapest(vectors: DataFrame, fits: list[KMeansFit], features: str = "features") -> KMeansFit:
-    """The fit with the lowest cost (the first on ties).
-
-    Costs are measured from the final centres, for all fits in one scan; the cost a
-    fit reports itself dates from before its last update.
-    """
-    for fit, cost in zip(fits, costs_of_runs(vectors, [fit.centers for fit in fits], features)):
-        fit.cost = cost
-    return min(fits, key=lambda fit: fit.cost)
-
-
-def best_of_runs(vectors: DataFrame, k: int, runs: int = 10, max_iter: int = 20, tol: float = 1e-4,
-                 seed: int = 1, concurrent: int = 10, features: str = "features") -> tuple[KMeansFit, list[KMeansFit]]:
-    """Fit ``runs`` times with seeds ``seed, seed+1, ...``; keep the lowest cost (first on ties).
-
-    Starts are independent, so up to ``concurrent`` fits are submitted at
-    once from driver threads; the scheduler interleaves their jobs, which
-    keeps executors busy between the many short iterations of each fit.
-    ``vectors`` should be persisted by the caller: every fit reads it many times.
-    """
-    fits = fit_many(vectors, [(k, seed + r) for r in range(runs)], max_iter, tol, concurrent)
-    return cheapest(vectors, fits, features), fits
-
-
 def cluster_label_counts(assigned: DataFrame) -> DataFrame:
     """``(cluster, label, n)`` for every observed pair, ordered by cluster then label."""
     return (assigned.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"))

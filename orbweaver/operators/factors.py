@@ -16,14 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbweaver.functions.vectors import matrix_of
-from orbweaver.session import shared_root
+from orbweaver.session import new_run_dir, shared_root
 
-#: Bytes of item vectors that are sent to the tasks at once; a larger catalogue takes several rounds.
+#: Bytes of item vectors that meet the users at once; a larger catalogue takes several rounds.
 ROUND_BYTES = 32 << 20
+#: Items in a stored block, and users that one task serves.
+BLOCK_ITEMS, GROUP_USERS = 8192, 50_000
 #: Users and items whose scores are held in memory together.
 TILE_USERS, TILE_ITEMS = 64, 2048
 
 BEST_SCHEMA = "user int, features array<double>, artists array<int>, scores array<double>"
+_BEST_TYPES = {"user": pa.int32(), "features": pa.list_(pa.float64()), "artists": pa.list_(pa.int32()), "scores": pa.list_(pa.float64())}
 
 
 def _dot(users: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -64,31 +67,59 @@ def _improve(vectors: np.ndarray, best: np.ndarray, ids: np.ndarray, items: np.n
         best[active[user[kept]], place], ids[active[user[kept]], place] = score[kept], item[kept]
 
 
-def _rounds(items: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, vectors and lengths of all items from the longest vector on, ``ROUND_BYTES`` at a time."""
+def _stored_blocks(items: DataFrame) -> DataFrame:
+    """The catalogue in a table of its own: packed blocks of items, numbered from the longest vectors on."""
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                vectors = matrix_of(batch.column("features"))
-                yield pa.RecordBatch.from_arrays([pa.array([batch.column("id").to_numpy().astype(np.int64).tobytes()]),
-                                                  pa.array([vectors.tobytes()])], ["ids", "vectors"])
+            for at in range(0, batch.num_rows, BLOCK_ITEMS):
+                part = batch.slice(at, BLOCK_ITEMS)
+                vectors = matrix_of(part.column("features"))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([part.column("id").to_numpy().astype(np.int64).tobytes()]), pa.array([vectors.tobytes()]),
+                    pa.array([float(np.sqrt((vectors[0] ** 2).sum()))])], ["ids", "vectors", "longest"])
 
+    spark = items.sparkSession
     length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)
-    ordered = items.orderBy(length.desc(), "id").mapInArrow(packed, "ids binary, vectors binary")
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def joined() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, vectors = (np.concatenate(x) for x in zip(*held))
-        return ids, vectors, np.sqrt((vectors ** 2).sum(axis=1))
-
-    for row in ordered.toLocalIterator():
-        ids = np.frombuffer(row["ids"], np.int64)
-        held.append((ids, np.frombuffer(row["vectors"]).reshape(len(ids), -1)))
-        if sum(v.nbytes for _, v in held) >= ROUND_BYTES:
-            yield joined()
-            held = []
+    blocks = items.orderBy(length.desc(), "id").mapInArrow(packed, "ids binary, vectors binary, longest double")
+    path = new_run_dir(spark, "item-blocks")
+    # these numbers rise from one partition to the next, as the lengths fall
+    blocks.withColumn("block", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _rounds(blocks: DataFrame) -> Iterator[tuple[int, int, float]]:
+    """First and last block and greatest vector length of each round; only such numbers reach the driver."""
+    held: list[tuple[int, float]] = []
+    size = 0
+    for row in blocks.select("block", "longest", (F.length("vectors") + F.length("ids")).alias("bytes")).orderBy("block").toLocalIterator():
+        held.append((row["block"], row["longest"]))
+        size += row["bytes"]
+        if size >= ROUND_BYTES:
+            yield held[0][0], held[-1][0], held[0][1]
+            held, size = [], 0
     if held:
-        yield joined()
+        yield held[0][0], held[-1][0], held[0][1]
+
+
+def _improved(users: pa.Table, blocks: pa.Table, n: int) -> pa.Table:
+    """The best ``n`` items so far of some users, after a round of items."""
+    if not users.num_rows:
+        return pa.table({name: pa.array([], kind) for name, kind in _BEST_TYPES.items()})
+    users, blocks = users.combine_chunks(), blocks.sort_by("block")
+    vectors, scores, artists = (matrix_of(users[c].combine_chunks()) for c in ("features", "scores", "artists"))
+    short = ((0, 0), (0, n - scores.shape[1]))
+    best, ids = np.pad(scores, short, constant_values=-np.inf), np.pad(artists.astype(np.int64), short, constant_values=np.iinfo(np.int64).max)
+    item_ids = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in blocks["ids"]])
+    items = np.concatenate([np.frombuffer(x.as_buffer()) for x in blocks["vectors"]]).reshape(len(item_ids), -1)
+    lengths = np.sqrt((items ** 2).sum(axis=1))
+    for at in range(0, len(vectors), TILE_USERS):
+        tile = slice(at, at + TILE_USERS)
+        _improve(vectors[tile], best[tile], ids[tile], items, item_ids, lengths)
+    filled = int((best[0] > -np.inf).sum())
+    edges = pa.array(np.arange(0, len(vectors) * filled + 1, filled, dtype=np.int32)) if filled else pa.array(np.zeros(len(vectors) + 1, np.int32))
+    return pa.table({"user": users["user"], "features": users["features"],
+                     "artists": pa.ListArray.from_arrays(edges, pa.array(ids[:, :filled].ravel().astype(np.int32))),
+                     "scores": pa.ListArray.from_arrays(edges, pa.array(best[:, :filled].ravel()))})
 
 
 def best_items(users: DataFrame, items: DataFrame, n: int) -> DataFrame:
@@ -96,43 +127,34 @@ def best_items(users: DataFrame, items: DataFrame, n: int) -> DataFrame:
 
     Both inputs are ``(id, features)``; rows without features are left out. Users get fewer
     rows only if there are fewer items.
+
+    Items are stored as blocks in order of vector length. In each round, Spark brings the next
+    blocks together with every group of users that are still open; neither passes through the
+    driver.
     """
     spark = users.sparkSession
     shared_root(spark)
     vectors = F.col("features").cast("array<double>").alias("features")
+    blocks = _stored_blocks(items.where("features is not null").select("id", vectors))
     found = users.where("features is not null").select(
         F.col("id").cast("int").alias("user"), vectors, F.array().cast("array<int>").alias("artists"),
-        F.array().cast("array<double>").alias("scores"))
-    for ids, matrix, lengths in _rounds(items.where("features is not null").select("id", vectors)):
-        block = spark.sparkContext.broadcast((ids, matrix, lengths))
-
-        def improved(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            item_ids, items, lengths = block.value
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
-                vectors = matrix_of(batch.column("features"))
-                best, ids = np.full((len(vectors), n), -np.inf), np.full((len(vectors), n), np.iinfo(np.int64).max)
-                if len(batch.column("scores").flatten()):
-                    best, ids = matrix_of(batch.column("scores")), matrix_of(batch.column("artists")).astype(np.int64)
-                    short = ((0, 0), (0, n - best.shape[1]))
-                    best = np.pad(best, short, constant_values=-np.inf)
-                    ids = np.pad(ids, short, constant_values=np.iinfo(np.int64).max)
-                for at in range(0, len(vectors), TILE_USERS):
-                    tile = slice(at, at + TILE_USERS)
-                    _improve(vectors[tile], best[tile], ids[tile], items, item_ids, lengths)
-                filled = int((best[0] > -np.inf).sum())
-                edges = pa.array(np.arange(0, len(vectors) * filled + 1, filled, dtype=np.int32))
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("user"), batch.column("features"),
-                    pa.ListArray.from_arrays(edges, pa.array(ids[:, :filled].ravel().astype(np.int32))),
-                    pa.ListArray.from_arrays(edges, pa.array(best[:, :filled].ravel()))], ["user", "features", "artists", "scores"])
-
-        length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)) * (1 + 1e-9)
-        full = (F.size("scores") == n) & (length * float(lengths[0]) < F.try_element_at("scores", F.lit(n)))
-        if found.where(~full).isEmpty():
+        F.array().cast("array<double>").alias("scores")).checkpoint(eager=True)
+    groups = max(spark.sparkContext.defaultParallelism, -(-found.count() // GROUP_USERS))
+    group = F.pmod(F.xxhash64("user"), F.lit(groups)).cast("int").alias("group")
+
+    finished = []
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)) * (1 + 1e-9)
+    for first, last, longest in _rounds(blocks):
+        done = (F.size("scores") == n) & (length * longest < F.try_element_at("scores", F.lit(n)))
+        finished.append(found.where(done))
+        found = found.where(~done)
+        if finished[1:] and found.isEmpty():
             break
-        found = found.mapInArrow(improved, BEST_SCHEMA).checkpoint(eager=True)
+        dealt = blocks.where(F.col("block").between(first, last)).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        found = found.select("*", group).groupBy("group").cogroup(dealt.groupBy("group")).applyInArrow(
+            lambda users, blocks: _improved(users, blocks, n), BEST_SCHEMA).checkpoint(eager=True)
+    for part in finished:
+        found = found.union(part)
     ranked = found.select("user", F.posexplode(F.arrays_zip("artists", "scores")).alias("pos", "r"))
     return ranked.select("user", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.artists").alias("artist"),
                          F.col("r.scores").alias("score"))

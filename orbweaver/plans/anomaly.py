@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from orbweaver.functions.vectors import double_array_literal, euclidean_distance
 from orbweaver.operators import clustering as C
 from orbweaver.operators import features as FE
+from orbweaver.operators.kmeans_runs import fit_runs
 from orbweaver.session import new_run_dir
 from orbweaver.sources import connections as SC
 from orbweaver.sources.tables import read_table
@@ -288,37 +289,25 @@ def run_kmeans_k2_label_crosstab(spark: SparkSession, base_dir: str, out_dir: st
 def k_sweep(spark: SparkSession, points: DataFrame, ks: Sequence[int], runs: int, max_iter: int, tol: float,
             out_dir: str, with_entropy: bool = False, seed: int = SEED,
             release_between: bool = False) -> list[dict]:
-    """For each k: ``runs`` fits, keep the lowest cost, score it, save its centres.
+    """For each k: ``runs`` starts, keep the one with the lowest cost, score it, save its centres.
 
-    Scores are recomputed from the kept centres with plain distances. With
-    ``release_between`` the vectors are persisted for the fits of one k and
-    released before the next; otherwise they are persisted once and every
-    (k, start) fit is submitted concurrently.
+    Scores are recomputed from the kept centres with plain distances. All starts of a
+    sweep share their scans. With ``release_between`` only those of one k do, and the
+    vectors are persisted for them and released before the next k.
     """
     label = "label" if with_entropy else None
-
-    def finish(k: int, best: C.KMeansFit, vectors: DataFrame) -> dict:
-        scores = C.score_clustering(vectors, best.centers, label=label)
-        save_centers(spark, _center_rows(k, best.seed - seed, best.centers), f"{out_dir}/centers_k{k}")
-        return {"k": k, "n_centers": len(best.centers), "cost": best.cost, **scores}
-
     results = []
-    if release_between:
-        for k in ks:
-            vectors = C.persisted(C.as_vectors(points))
-            try:
-                best, _ = C.best_of_runs(vectors, k, runs, max_iter, tol, seed)
-                results.append(finish(k, best, vectors))
-            finally:
-                vectors.unpersist()
-        return results
-    vectors = C.persisted(C.as_vectors(points))
-    try:
-        fits = C.fit_many(vectors, [(k, seed + r) for k in ks for r in range(runs)], max_iter, tol)
-        for i, k in enumerate(ks):
-            results.append(finish(k, C.cheapest(vectors, fits[i * runs:(i + 1) * runs]), vectors))
-    finally:
-        vectors.unpersist()
+    for group in [[k] for k in ks] if release_between else [list(ks)]:
+        vectors = C.persisted(points)
+        try:
+            fits = fit_runs(vectors, [(k, seed + r) for k in group for r in range(runs)], max_iter, tol)
+            for i, k in enumerate(group):
+                best = min(fits[i * runs:(i + 1) * runs], key=lambda fit: fit.cost)
+                scores = C.score_clustering(vectors, best.centers, label=label)
+                save_centers(spark, _center_rows(k, best.seed - seed, best.centers), f"{out_dir}/centers_k{k}")
+                results.append({"k": k, "n_centers": len(best.centers), "cost": best.cost, **scores})
+        finally:
+            vectors.unpersist()
     return results
 
 

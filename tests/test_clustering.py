@@ -3,11 +3,13 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orbweaver.functions.vectors import euclidean_distance
+from orbweaver.functions.vectors import euclidean_distance, nearest_batch
 from orbweaver.operators import clustering as C
+from orbweaver.operators.kmeans_runs import best_of_runs, fit_runs
 
 
 def pts(spark, vectors, labels=None):
@@ -108,11 +110,9 @@ def blobs(spark, seed=7):
     return pts(spark, vectors, labels), pts(spark, far, ["far", "far"])
 
 
-def test_mllib_kmeans_recovers_planted_blobs(spark):
+def test_kmeans_recovers_planted_blobs(spark):
     train, far = blobs(spark)
-    vecs = C.persisted(C.as_vectors(train))
-    best, fits = C.best_of_runs(vecs, 3, runs=3, seed=11)
-    vecs.unpersist()
+    best, fits = best_of_runs(train, 3, runs=3, seed=11)
     assert best.cost == min(f.cost for f in fits)
     scores = C.score_clustering(train, best.centers)
     assert scores["entropy"] == pytest.approx(0.0, abs=1e-12)
@@ -169,3 +169,34 @@ def test_one_pass_scores_match_the_table_operators(spark):
         assert scores["mean_distance"] == pytest.approx(mean["score"], rel=1e-12)
         assert scores["entropy"] == pytest.approx(ent["score"], rel=1e-12, abs=1e-15)
     assert scores["entropy"] > 0.1
+
+
+@pytest.mark.parametrize("scale", [1, 1e9])
+def test_nearest_centres_equal_an_exact_search(scale):
+    draw = np.random.default_rng(4)
+    centers = np.round(draw.normal(size=(40, 6)) * 2)
+    centers[7], centers[30], centers[31] = centers[3], centers[3], scale * 1e3
+    rows = np.concatenate((np.round(draw.normal(size=(500, 6)) * 2), draw.normal(size=(50, 6)) * scale, centers))
+    exact = np.zeros((len(rows), len(centers)))
+    for i in range(6):
+        exact += (rows[:, i:i + 1] - centers[:, i]) ** 2
+    cluster, squared = nearest_batch(rows, centers)
+    assert (cluster == exact.argmin(axis=1)).all() and (squared == exact.min(axis=1)).all()
+
+
+def test_runs_of_different_k_are_fitted_together(spark):
+    train, _ = blobs(spark)
+    fits = fit_runs(train, [(2, 1), (3, 1), (3, 2), (7, 1)], tol=0.0)
+    assert [len(f.centers) for f in fits] == [2, 3, 3, 7]
+    assert fits[0].cost > fits[1].cost == pytest.approx(fits[2].cost) and fits[1].cost > fits[3].cost
+    assert [f.cost for f in fits] == pytest.approx(C.costs_of_runs(train, [f.centers for f in fits]))
+    again = fit_runs(train.repartition(7), [(3, 1)], tol=0.0)[0]
+    assert sorted(again.centers) == [pytest.approx(c) for c in sorted(fits[1].centers)]
+
+
+def test_fewer_points_than_centres(spark):
+    same = pts(spark, [[1, 2]] * 30 + [[5, 5]] * 10)
+    fit = fit_runs(same, [(6, 3)])[0]
+    assert sorted(fit.centers) == [[1.0, 2.0], [5.0, 5.0]] and fit.cost == 0
+    with pytest.raises(ValueError, match="no points"):
+        fit_runs(same.limit(0), [(2, 1)])

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from orbweaver.operators import clustering as C
+from orbweaver.operators.kmeans_runs import best_of_runs
 from orbweaver.operators import features as FE
 from orbweaver.plans import anomaly, recommender
 
@@ -60,8 +60,8 @@ def test_encoded_sweeps_agree_with_each_other(spark, sf_small, scratch_dir):
 
 
 def test_the_kept_start_has_the_lowest_measured_cost(spark, sf_small):
-    points = C.as_vectors(FE.numeric_features(anomaly.valid_records(spark, sf_small))).persist()
-    best, fits = C.best_of_runs(points, 6, runs=4, max_iter=2)
+    points = FE.numeric_features(anomaly.valid_records(spark, sf_small)).persist()
+    best, fits = best_of_runs(points, 6, runs=4, max_iter=2)
     vectors, _ = vectors_of(points)
     costs = [(distances(vectors, np.array(f.centers))[1] ** 2).sum() for f in fits]
     assert best is fits[int(np.argmin(costs))]

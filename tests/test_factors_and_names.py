@@ -14,7 +14,7 @@ VECTORS = "id int, features array<double>"
 @pytest.mark.parametrize("round_bytes", [1, 32 << 20])
 def test_best_items_match_scoring_every_pair(spark, monkeypatch, round_bytes):
     monkeypatch.setattr(factors, "ROUND_BYTES", round_bytes)
-    monkeypatch.setattr(factors, "TILE_ITEMS", 16)
+    monkeypatch.setattr(factors, "BLOCK_ITEMS", 10)
     rng = np.random.default_rng(7)
     users = {u: rng.integers(-2, 3, 3).astype(float) for u in range(70)} | {99: np.zeros(3)}
     items = {int(i): rng.integers(-3, 4, 3).astype(float) for i in rng.permutation(120)}
