@@ -169,19 +169,6 @@ def standardize(features: ColumnOrName, means: Sequence[float], stds: Sequence[f
     return F.transform(feats, one)
 
 
-def one_hot_block(value: ColumnOrName, vocabulary: Sequence[str], column: str) -> Column:
-    """A full-width 0/1 block: 1.0 at the value's index in ``vocabulary``.
-
-    A value missing from the vocabulary is an error, not a new slot.
-    """
-    v = _col(value)
-    vocab = F.array(*[F.lit(s) for s in vocabulary])
-    block = F.transform(vocab, lambda s: F.when(s == v, F.lit(1.0)).otherwise(F.lit(0.0)))
-    return F.when(F.array_contains(vocab, v), block).otherwise(
-        F.raise_error(F.concat(F.lit(f"value not in the {column} vocabulary: "), F.coalesce(v, F.lit("null"))))
-        .cast("array<double>"))
-
-
 def dot(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Dot product of two vectors of equal length."""
     a, b = _col(a), _col(b)

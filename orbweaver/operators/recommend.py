@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orbweaver.functions.hashing import uniform, uniform_index
 from orbweaver.functions.vectors import dot
 from orbweaver.operators.factors import best_items
-from orbweaver.operators.ranking import dense_index, rank_in_group, weight_below
+from orbweaver.operators.ranking import dense_index, nth_key, rank_in_group, weight_below
 from orbweaver.session import shared_root
 
 # Largest lookup table (rows) shipped whole to every task.
@@ -221,9 +221,14 @@ def user_auc_all_negatives(pos_lines: DataFrame, catalogue_scores: DataFrame) ->
     below_all = weight_below(catalogue_scores, "score").select("score", F.col("below").alias("_cat_below"))
     below_all = _maybe_broadcast(below_all, n_items)
     own = pos_lines.select("user", "artist", "score").distinct()
-    own_counts = own.groupBy("user", "score").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("user").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    own_below = own_counts.withColumn("_own_below", F.coalesce(F.sum("_c").over(w), F.lit(0))).drop("_c")
+    own_counts = own.groupBy("user", "score").agg(F.count(F.lit(1)).alias("_c")).withColumn("_range", _score_range("score"))
+    # a user's scores are summed up inside ranges first, so they are never all sorted in one task
+    inside = Window.partitionBy("user", "_range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    lower = Window.partitionBy("user").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = own_counts.groupBy("user", "_range").agg(F.sum("_c").alias("_n")).select(
+        "user", "_range", F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_lower"))
+    own_below = own_counts.withColumn("_inside", F.coalesce(F.sum("_c").over(inside), F.lit(0))).join(ranges, ["user", "_range"]).select(
+        "user", "score", (F.col("_inside") + F.col("_lower")).alias("_own_below"))
     n_own = own.groupBy("user").agg(F.count(F.lit(1)).alias("_n_own"))
     lines = pos_lines.groupBy("user", "score").agg(F.count(F.lit(1)).alias("_n_lines"))
     joined = lines.join(own_below, ["user", "score"]).join(below_all, "score")
@@ -312,27 +317,10 @@ def top_items(lines: DataFrame, n: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), F.col("artist").cast("int"), "total")
 
 
-def first_n_by_key(df: DataFrame, key: str, n: int, margin: float = 2.0) -> DataFrame:
-    """The rows of the ``n`` smallest distinct ``key`` values (one row per key).
-
-    An approximate quantile bounds the candidate keys first, so only about
-    ``margin * n`` rows are ranked exactly; the bound is widened until it holds
-    at least ``n`` keys or covers the table.
-    """
-    total = df.count()
-    if total == 0 or n <= 0:
+def first_n_by_key(df: DataFrame, key: str, n: int) -> DataFrame:
+    """The rows of the ``n`` smallest distinct ``key`` values (one row per key); rows without a key are left out."""
+    if n <= 0:
         return df.limit(0)
-    q = min(1.0, margin * n / total)
-    while True:
-        if q >= 1.0:
-            candidates = df
-        else:
-            t = df.approxQuantile(key, [q], 0.001)[0]
-            candidates = df.filter(F.col(key) <= F.lit(t))
-            if candidates.select(key).distinct().count() < n:
-                q = min(1.0, q * 2)
-                continue
-        deduped = candidates.dropDuplicates([key])
-        idx = dense_index(deduped, key)
-        kept = idx.filter(F.col("idx") < n).select(key)
-        return deduped.join(kept, key)
+    last = nth_key(df, key, n)
+    rows = df.where(F.col(key).isNotNull() if last is None else F.col(key) <= F.lit(last))
+    return rows.dropDuplicates([key])

@@ -113,8 +113,7 @@ def run_category_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_one_hot_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each category replaced in place by a full-width 0/1 block over its vocabulary."""
     valid = valid_records(spark, base_dir)
-    vocab = FE.collect_vocabulary(FE.category_index(valid))
-    return FE.one_hot_features(valid, vocab)
+    return FE.one_hot_features(valid, FE.collect_vocabulary(FE.category_counts(valid)))
 
 
 def run_feature_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,11 +153,12 @@ def build_encoded_standardized(spark: SparkSession, valid: DataFrame, out_dir: s
     """
     valid = C.persisted(valid)
     try:
-        vocab = FE.collect_vocabulary(FE.category_index(valid))
-        encoded = FE.one_hot_features(valid, vocab)
-        width = SC.N_NUMERIC + vocab.size()
-        stats = FE.compute_feature_stats(encoded, width)
-        FE.standardize_features(encoded, stats).write.mode("overwrite").parquet(f"{out_dir}/vectors")
+        counts = C.persisted(FE.category_counts(valid))
+        vocab = FE.collect_vocabulary(counts)
+        counted = {(r["column"], r["value"]): r["n"] for r in counts.collect()}
+        counts.unpersist()
+        stats = FE.encoded_stats(FE.compute_feature_stats(valid, SC.N_NUMERIC), counted, vocab)
+        FE.standardize_features(FE.one_hot_features(valid, vocab), stats).write.mode("overwrite").parquet(f"{out_dir}/vectors")
         _save_text(spark, vocab.to_json(), f"{out_dir}/vocabulary")
         _save_text(spark, stats.to_json(), f"{out_dir}/stats")
     finally:
@@ -172,11 +172,6 @@ def load_encoding(spark: SparkSession, out_dir: str) -> tuple[FE.Vocabulary, FE.
             FE.FeatureStats.from_json(_load_text(spark, f"{out_dir}/stats")))
 
 
-def encode_new_records(valid: DataFrame, vocab: FE.Vocabulary, stats: FE.FeatureStats) -> DataFrame:
-    """Encode later records exactly as the saved model did."""
-    return FE.standardize_features(FE.one_hot_features(valid, vocab), stats)
-
-
 def run_encoded_standardized_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """One-hot encoded, standardized vectors, written with their vocabulary and statistics."""
     out_dir = out_dir or new_run_dir(spark, "encoded_standardized_features")

@@ -62,3 +62,32 @@ def test_unseen_category_value_is_an_error(spark):
     vocab = FE.Vocabulary({"protocol": ["tcp"], "service": ["http"], "tcp_state": ["SF"]})
     with pytest.raises(Exception, match="vocabulary"):
         FE.one_hot_features(valid, vocab).collect()
+
+
+def test_large_vocabularies_are_refused_before_they_are_collected(spark):
+    valid = valid_records(spark, [(f"p{i}", "http", "SF", "n", [0.0, 1.0]) for i in range(40)])
+    counts = FE.category_counts(valid)
+    assert FE.collect_vocabulary(counts, most=42).size() == 42
+    with pytest.raises(ValueError, match="more than 41"):
+        FE.collect_vocabulary(counts, most=41)
+
+
+def test_values_are_numbered_over_many_ranges(spark):
+    names = [f"{i * 7919 % 3000:04}" for i in range(3000)] + ["é", "Z", "漢", "", "🙂"]
+    valid = valid_records(spark, [(n, "http", n[:1], "n", [0.0]) for n in names]).repartition(9)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = FE.category_index(valid).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for column, values in (("protocol", set(names)), ("service", {"http"}), ("tcp_state", {n[:1] for n in names})):
+        assert {r.value: r.idx for r in rows if r.column == column} == {v: i for i, v in enumerate(sorted(values))}
+
+
+def test_statistics_of_encoded_vectors_follow_from_counts(spark):
+    valid = valid_records(spark, [("tcp", "a", "SF", "n", [1.0, 2.0]), ("udp", "a", "SF", "n", [3.0, 2.0]), ("tcp", "b", "SF", "n", [8.0, 5.0])])
+    counts = FE.category_counts(valid)
+    vocab = FE.collect_vocabulary(counts)
+    stats = FE.encoded_stats(FE.compute_feature_stats(valid, 2), {(r.column, r.value): r.n for r in counts.collect()}, vocab)
+    plain = FE.compute_feature_stats(FE.one_hot_features(valid, vocab), 7)
+    assert stats.n == plain.n and stats.means == pytest.approx(plain.means) and stats.stds == pytest.approx(plain.stds)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orbweaver.operators import recommend as R
-from orbweaver.operators.ranking import dense_index, rank_in_group, weight_below
+from orbweaver.operators.ranking import dense_index, nth_key, rank_in_group, weight_below
 
 
 def lines_df(spark, rows):
@@ -140,6 +140,14 @@ def test_first_n_by_key_keeps_the_prefix(spark):
     assert R.first_n_by_key(df, "line_id", 10_000).count() == 500
 
 
+@pytest.mark.parametrize("n", [1, 2, 999, 1000, 1001, 2500, 3000, 3001])
+def test_the_nth_key_is_exact_for_any_share(spark, n):
+    keys = [-5, *([7] * 4000), *range(10, 2000), *(10**12 + 3 * i for i in range(1007)), 2**62, None]
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(6)
+    distinct = sorted({k for k in keys if k is not None})
+    assert nth_key(df, "k", n) == (distinct[n - 1] if n <= len(distinct) else None)
+
+
 def test_format_recommendations(spark):
     recs = spark.createDataFrame([(1, 2, 10), (1, 1, 30), (1, 3, 20)], "user int, rank int, artist int")
     assert R.format_recommendations(recs).collect()[0]["line"] == "1->30,10,20"

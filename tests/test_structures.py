@@ -47,6 +47,13 @@ def test_nested_total_cases(text, total):
     assert nested_total(text) == total
 
 
+@pytest.mark.parametrize("digits", [3_001, 5_001, 60_000])
+def test_long_integers_cancel_exactly(digits):
+    n = "1" + "0" * (digits - 2) + "1"
+    assert nested_total(f"[{n},-{n},5]") == 5 and nested_total(f"[{n}]") is None
+    assert nested_total(f"[{n},-{n[:-1]}0]") == 1
+
+
 def test_nested_total_handles_deep_nesting():
     text = "[" * 5000 + "7" + "]" * 5000
     assert nested_total(text) == 7
