@@ -40,6 +40,7 @@ from orbweaver.llm.frames import read_corpus, small_batches, small_side, stored
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 0
+END_MARKER = "<|endoftext|>"
 #: Pricing rounds of the linear program; what they leave is placed by best fit.
 ROUNDS = 600
 #: Share of the coverable amount that a configuration gets per round.
@@ -57,9 +58,12 @@ class ByteTokenizer:
 
     Ids come from its rank file, which is several times faster than the general
     tokenizer and gives the same ids; texts that it can't take go to the general one.
+
+    A text may spell the vocabulary's end marker. That is ordinary text, unless ``marker_ids``
+    is set: then it becomes the marker's own id.
     """
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, marker_ids: bool = False):
         import tiktoken
 
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
@@ -67,8 +71,11 @@ class ByteTokenizer:
         self._fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._general_file = os.path.join(folder, "byte_bpe_50k.json")
         self._general = None
+        self._marker_ids = marker_ids
 
     def ids(self, text: str) -> np.ndarray:
+        if self._marker_ids and END_MARKER in text:
+            return self.general_ids(text)
         try:
             return np.asarray(self._fast.encode_to_numpy(text, disallowed_special=()), np.uint32)
         except KeyboardInterrupt:
@@ -81,13 +88,13 @@ class ByteTokenizer:
             from tokenizers import Tokenizer
 
             self._general = Tokenizer.from_file(self._general_file)
-            self._general.encode_special_tokens = True
+            self._general.encode_special_tokens = not self._marker_ids
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 @lru_cache(maxsize=1)
-def load_tokenizer(folder: str) -> ByteTokenizer:
-    return ByteTokenizer(folder)
+def load_tokenizer(folder: str, marker_ids: bool = False) -> ByteTokenizer:
+    return ByteTokenizer(folder, marker_ids)
 
 
 PIECES = T.StructType([
@@ -101,10 +108,10 @@ PIECES = T.StructType([
 ])
 
 
-def cut_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE_TOKENS, marker_ids: bool = False) -> DataFrame:
     """Pieces of every document; ``part_rank`` counts equal lengths within each task."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_dir)
+        tokenizer = load_tokenizer(tokenizer_dir, marker_ids)
         seen: Counter[int] = Counter()
         for batch in batches:
             rows: list[tuple] = []
@@ -243,13 +250,14 @@ class Slots:
         return self.sequence[run] + within // self.copies[run], self.offset[run] + within % self.copies[run] * length
 
 
-def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQUENCE_TOKENS, marker_ids: bool = False) -> DataFrame:
     """Place every document of ``docs`` (doc_id, text) into sequences of ``capacity`` tokens.
 
     ``tokenizer_dir`` defaults to the folder named by TOKENIZER_DIR. Returns one row per
-    piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset.
+    piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset. For ``marker_ids``
+    see ``ByteTokenizer``.
     """
-    pieces = stored(cut_pieces(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"], capacity), "packing-pieces")
+    pieces = stored(cut_pieces(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"], capacity, marker_ids), "packing-pieces")
     counts = stored(pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")), "packing-counts")
     # one row per possible length at most
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
@@ -272,5 +280,5 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQU
 
 
 def run_best_fit_packing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pack the whole corpus into sequences of ``SEQUENCE_TOKENS`` tokens."""
-    return pack(read_corpus(spark, base_dir, "documents"))
+    """Pack the whole corpus into sequences of ``SEQUENCE_TOKENS`` tokens, with the ids that the tokenizer gives by default."""
+    return pack(read_corpus(spark, base_dir, "documents"), marker_ids=True)

@@ -106,7 +106,7 @@ def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> DataFr
     # the letter keeps a name of zeros and ones a string
     rows = placed.withColumn(name, F.concat(F.lit("s"), F.col(f"{shard}.name"))).drop(shard)
     rows.repartition(F.col(name)).write.partitionBy(name).parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_extendible_sharding(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,6 +23,16 @@ def test_ids_equal_those_of_the_general_tokenizer(general):
         assert fast.ids(text).tolist() == general.encode(text, add_special_tokens=False).ids == fast.general_ids(text).tolist()
 
 
+def test_end_markers_get_their_own_id_on_request(spark, write_tables):
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "a <|endoftext|> b"
+    own = plain.encode(text, add_special_tokens=False).ids
+    assert 50256 in own
+    assert packing.ByteTokenizer(os.environ["TOKENIZER_DIR"], marker_ids=True).ids(text).tolist() == own
+    folder = write_tables(documents=spark.createDataFrame([(1, text)], "doc_id bigint, text string"))
+    assert packing.run_best_fit_packing(spark, folder).first().ids_crc32 == zlib.crc32(np.array([*own, 0], "<u4"))
+
+
 @pytest.mark.parametrize("count", [1, 40, 5000])
 def test_plan_places_every_length_near_the_lower_bound(count):
     lengths = np.clip(np.random.default_rng(count).lognormal(4.5, 1, count).astype(int), 1, 512)

@@ -36,3 +36,4 @@ def test_written_shards_hold_all_rows(odd_documents, no_documents, tmp_path):
     back = sharding.write_shards(odd_documents, str(tmp_path / "shards"), 1000)
     assert sorted(map(str, back.select(odd_documents.columns).collect())) == sorted(map(str, odd_documents.collect()))
     assert sharding.assign_shards(no_documents)[0].count() == 0
+    assert sharding.write_shards(no_documents, str(tmp_path / "none")).count() == 0
