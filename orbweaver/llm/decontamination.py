@@ -39,10 +39,12 @@ def template(text: Column, openings: bool = False) -> Column:
     With ``openings``, capitals that open a sentence count as names too.
     """
     units = "|".join(u.replace("$", r"\$") for u in sorted(UNITS, key=len, reverse=True))
+    number = r"[+-]?\d+(?:[.,:/]\d+)*"
     before = r"(?<![\p{L}\p{N}'’-])" if openings else r"(?<=\p{Ll}[,;]?\s{1,2})"
-    text = F.regexp_replace(text, before + r"\p{Lu}[\p{L}'’-]*", NAME)
-    text = F.regexp_replace(text, r"[+-]?\d+(?:[.,:/]\d+)*", NUMBER)
-    return F.regexp_replace(F.lower(text), rf"(?<={NUMBER}\s?)(?:{units})(?![\p{{L}}\d])", UNIT)
+    # looking for a capital first spares most characters the look back
+    text = F.regexp_replace(text, rf"(?=\p{{Lu}}){before}\p{{Lu}}[\p{{L}}'’-]*", NAME)
+    text = F.regexp_replace(text, rf"(?i){number}(\s?)(?:{units})(?!\p{{L}})", f"{NUMBER}$1{UNIT}")
+    return F.lower(F.regexp_replace(text, number, NUMBER))
 
 
 def words(text: Column) -> Column:
