@@ -16,8 +16,20 @@ INT_PATTERN = r"[+-]?[0-9]+"
 # A clean line: three integers separated by single blanks.
 LINE_PATTERN = r"\A" + INT_PATTERN + " " + INT_PATTERN + " " + INT_PATTERN + r"\z"
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+
+
+def _up_to(limit: int) -> str:
+    """A pattern of the whole numbers from 0 to ``limit``, with any number of leading zeros."""
+    digits = str(limit)
+    smaller = [f"{digits[:i]}[0-{int(d) - 1}][0-9]{{{len(digits) - i - 1}}}" for i, d in enumerate(digits) if d != "0"]
+    return "0*(?:" + "|".join([f"[0-9]{{1,{len(digits) - 1}}}", *smaller, digits]) + ")"
+
+
+_INT32 = rf"(?:\+?{_up_to(INT_MAX)}|-{_up_to(-INT_MIN)})"
+# A valid line as delivered: three 32-bit integers, then what ``clean_play_line`` drops.
+VALID_LINE_PATTERN = rf"\A{_INT32} {_INT32} {_INT32} *\r?\z"
+
 PLAY_FIELDS = ("user", "artist", "plays")
-VALID_PLAY_COLUMNS = ("line_id", "file_name", "line_no", "user", "artist", "plays")
 CANONICAL_COLUMNS = ("line_id", "user", "artist", "plays")
 
 # Largest alias map that is shipped whole to every task; beyond it the map is
@@ -52,10 +64,17 @@ def parse_play_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
     return out.select(*raw.columns, *typed, "reason")
 
 
+def play_line_is_valid(line: Column) -> Column:
+    """Whether ``parse_play_lines`` gives a line no reason; never null."""
+    return F.coalesce(line.rlike(VALID_LINE_PATTERN), F.lit(False))
+
+
 def valid_plays(raw: DataFrame) -> DataFrame:
-    """Valid play lines, each ``line_id`` once (lazy)."""
-    parsed = parse_play_lines(raw.dropDuplicates(["line_id"]))
-    return parsed.filter(F.col("reason").isNull()).select(*VALID_PLAY_COLUMNS)
+    """Valid play lines, each ``line_id`` once (lazy). One pattern filters the raw lines; only valid ones are split."""
+    valid = raw.filter(play_line_is_valid(F.col("line"))).dropDuplicates(["line_id"])
+    parts = F.split(clean_play_line(F.col("line")), " ", -1)
+    numbers = [parts[i].cast("int").alias(name) for i, name in enumerate(PLAY_FIELDS)]
+    return valid.select("line_id", "file_name", "line_no", *numbers)
 
 
 @dataclass(frozen=True)
@@ -76,11 +95,9 @@ def ingest_play_table(spark: SparkSession, raw: DataFrame, out_dir: str) -> Play
     """
     valid_path = f"{out_dir}/valid"
     quarantine_path = f"{out_dir}/quarantine"
-    parsed = parse_play_lines(raw)
-    (parsed.filter(F.col("reason").isNull()).select(*VALID_PLAY_COLUMNS).dropDuplicates(["line_id"])
-     .write.mode("overwrite").parquet(valid_path))
-    (parsed.filter(F.col("reason").isNotNull()).select("line_id", "line", "reason").dropDuplicates(["line_id"])
-     .write.mode("overwrite").parquet(quarantine_path))
+    valid_plays(raw).write.mode("overwrite").parquet(valid_path)
+    bad = parse_play_lines(raw.filter(~play_line_is_valid(F.col("line"))).dropDuplicates(["line_id"]))
+    bad.select("line_id", "line", "reason").write.mode("overwrite").parquet(quarantine_path)
     rows_read = raw.count()
     valid = spark.read.parquet(valid_path).count()
     quarantined = spark.read.parquet(quarantine_path).count()

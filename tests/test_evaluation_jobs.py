@@ -120,5 +120,8 @@ def test_recommendations_follow_from_saved_factors(spark, sf_small, scratch_dir)
         best = sorted((float(-factors["user"][user] @ f) for f in factors["item"].values()))[:3]
         assert [r.score for r in sorted((r for r in rows if r.user == user), key=lambda r: r.rank)] == pytest.approx([-b for b in best], abs=1e-5)
     lines = recommender.run_recommend_for_sample_users(spark, sf_small, n=3, n_users=5).collect()
-    assert {r.user for r in lines} <= {r.user for r in rows} | {int(r.line.split("->")[0]) for r in lines}
+    catalogue = {r.artist for r in recommender.run_distinct_items(spark, sf_small).collect()}
+    assert len(lines) == 5 and all(r.line.startswith(f"{r.user}->") for r in lines)
+    for artists in ([int(a) for a in r.line.split("->")[1].split(",")] for r in lines):
+        assert len(set(artists)) == 3 and set(artists) <= catalogue
     assert recommender.run_als_fit(spark, sf_small).select("kind").distinct().count() == 2

@@ -1,5 +1,7 @@
 """Physical plans: no Python in the hot paths, filters and columns pushed to the scan."""
 
+import re
+
 from orbweaver.operators import clustering as C
 from orbweaver.plans import anomaly as A
 from orbweaver.plans import recommender as RP
@@ -15,10 +17,11 @@ def test_connection_parsing_stays_in_the_jvm(spark, sf_small):
 
 
 def test_scan_reads_only_needed_columns(spark, sf_small):
-    text = plan(A.valid_records(spark, sf_small).select("rec_id", "label"))
-    assert "ReadSchema: struct<rec_id:bigint,sensor:string,event_time:timestamp_ntz,ingest_time:timestamp_ntz,line:string>" not in text or "line" in text
-    lines = plan(RP.canonical(spark, sf_small).select("artist"))
-    assert "file_name" not in lines.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in lines else True
+    def read(df):
+        return {c for schema in re.findall(r"ReadSchema: struct<(.*?)>", plan(df)) for c in re.findall(r"(\w+):", schema)}
+
+    assert read(A.valid_records(spark, sf_small).select("rec_id", "label")) == {"rec_id", "line"}
+    assert read(RP.canonical(spark, sf_small).select("artist")) == {"line_id", "line", "bad_id", "good_id"}
 
 
 def test_top_per_cluster_limits_before_the_shuffle(spark, sf_small):

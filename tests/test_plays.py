@@ -1,6 +1,7 @@
 """Play-count lines and the alias map."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from orbweaver.sources import plays as SP
 
@@ -55,3 +56,17 @@ def test_aliasing_is_one_hop_and_keeps_every_line(spark):
     assert out == {10: 2, 11: 3, 12: 9, 13: 2}
     unbroadcast = {r["line_id"]: r["artist"] for r in SP.canonicalize_artists(plays, amap, None).collect()}
     assert unbroadcast == out
+
+
+def test_the_line_filter_agrees_with_the_parser(spark):
+    # lines made up for the test
+    numbers = ["0", "-0", "+7", "0012", "999999999", "2147483647", "2147483648", "-2147483648", "-2147483649", "+02147483647", "3000000000",
+               "2099999999", "2147480000", "12.0", "x5", "", "99999999999999999999"]
+    lines = [f"1 {n} 3" for n in numbers] + [f"{n} 2 {n}" for n in numbers]
+    lines += ["1 2 3" + end for end in (" ", "\r", "  \r", "\r ", "\r\r", "\n", "\t")] + [" 1 2 3", "1  2 3", "1 2", "1 2 3 4", "\r", None]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    rows = SP.parse_play_lines(df).withColumn("valid", SP.play_line_is_valid(F.col("line"))).collect()
+    assert [r.line for r in rows if r.valid != (r.reason is None)] == []
+    full = df.selectExpr("line_id", "'f' AS file_name", "line_id AS line_no", "line")
+    assert {r.line_id: (r.user, r.artist, r.plays) for r in SP.valid_plays(full).collect()} == {
+        r.line_id: (r.user, r.artist, r.plays) for r in rows if r.reason is None}
