@@ -8,8 +8,10 @@ that only share a form, so the values behind them are compared: within one copy
 a question, a value of the benchmark must always stand for the same value of the
 document. A document is contaminated by an item if it holds 80% of its windows.
 
-The work is expressed in DataFrame functions alone. Null texts match nothing, and
-neither do items under five words. Rows that repeat both id and text count as one.
+Items under five words have no such window; they are looked for whole.
+
+The work is expressed in DataFrame functions alone. Null and blank texts match nothing.
+Rows that repeat both id and text count as one.
 """
 
 from __future__ import annotations
@@ -51,13 +53,13 @@ def words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(SPACES)), r"[\x20\x09-\x0D]+")
 
 
-def _windows(rows: DataFrame, key: str, at: str) -> DataFrame:
-    """Hashes of all windows of ``rows`` (key, text) in each form, with the first word of each."""
+def _windows(rows: DataFrame, key: str, at: str, size: int = WINDOW) -> DataFrame:
+    """Hashes of all windows of ``size`` words of ``rows`` (key, text) in each form, with the first word of each."""
     text = F.col("text")
     forms = {"plain": F.lower(text), "inside": template(text), "anywhere": template(text, openings=True)}
-    tokens = rows.select(key, *[words(form).alias(name) for name, form in forms.items()]).where(F.size("plain") >= WINDOW)
-    hashes = F.transform(F.sequence(F.lit(0), F.size("plain") - WINDOW), lambda i: F.array_distinct(
-        F.array(*[F.xxhash64(*[F.get(name, i + k) for k in range(WINDOW)]) for name in forms])))
+    tokens = rows.select(key, *[words(form).alias(name) for name, form in forms.items()]).where(F.size("plain") >= size)
+    hashes = F.transform(F.sequence(F.lit(0), F.size("plain") - size), lambda i: F.array_distinct(
+        F.array(*[F.xxhash64(*[F.get(name, i + k) for k in range(size)]) for name in forms])))
     return tokens.select(key, F.posexplode(hashes).alias(at, "hashes")).select(key, at, F.explode("hashes").alias("window"))
 
 
@@ -78,10 +80,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of the item's windows that the document holds."""
     documents = _identified(docs, "doc_id", "document")
     items = _identified(benchmark, "item_id", "item").distinct()
-    item_windows = stored(_windows(items, "item", "item_at"), "benchmark-windows")
+    length = F.when(F.btrim("text", F.lit(SPACES)) != "", F.size(words(F.col("text"))))
+    short = sorted(r["n"] for r in items.select(length.alias("n")).where(F.col("n") < WINDOW).distinct().collect())
+    found = _windows(items, "item", "item_at")
+    places = _windows(documents, "document", "at")
+    for n in short:  # at most four lengths
+        found = found.union(_windows(items.where(length == n), "item", "item_at", n))
+        places = places.union(_windows(documents, "document", "at", n))
+    item_windows = stored(found, "benchmark-windows")
     sizes = item_windows.groupBy("item").agg(F.count_distinct("item_at").alias("item_windows"))
 
-    hits = stored(_windows(documents, "document", "at").join(small_side(item_windows), "window").select(
+    hits = stored(places.join(small_side(item_windows), "window").select(
         "document", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "benchmark-hits")
 
     def held(found: DataFrame) -> DataFrame:

@@ -19,6 +19,11 @@ def test_same_question_with_other_values(spark):
     assert found_in(spark, texts, [QUESTION, None, "too short"]) == {(0, 0), (1, 0), (3, 0), (7, 0)}
 
 
+def test_short_items_are_found_whole(spark):
+    texts = ["He asked: what is 2+2? Nobody knew.", "What is 7+1?", "what is it", "Define entropy.", "define", "", None, "too short"]
+    assert found_in(spark, texts, ["What is 2+2?", "Define entropy.", "", "  ", None, QUESTION]) == {(0, 0), (1, 0), (3, 1)}
+
+
 def test_names_that_open_sentences(spark):
     # questions made up for this test
     items = ["Tom has 5 apples in his bag. Mary has twice as many apples as Tom. Mary gives 3 of them away. How many apples does Mary have now?",
