@@ -72,3 +72,18 @@ def propose_aliases(names: DataFrame, lines: DataFrame) -> DataFrame:
         (-F.col("artist.order")).alias("bad_id"), F.struct("match", (F.col("match") == F.col("best")).alias("equal")).alias("choice"))
     return found.groupBy("bad_id").agg(F.max("choice").alias("choice")).select(
         "bad_id", (-F.col("choice.match.order")).alias("good_id"), F.when(F.col("choice.equal"), 0).otherwise(1).alias("edits"))
+
+
+def name_conflicts(names: DataFrame, lines: DataFrame, alias_map: DataFrame, least_plays: int = 100) -> DataFrame:
+    """``(artist_id, name_key, plays, mapped_to)``: artists that share their comparable name with another
+    one, while each of them has ``least_plays`` or more.
+
+    Two busy artists of one name are likely homonyms; a misspelt id rarely has many plays. ``mapped_to``
+    is where ``alias_map`` (bad_id, good_id) sends the artist, null if nowhere.
+    """
+    plays = lines.groupBy(F.col("artist").cast("bigint").alias("artist_id")).agg(F.sum("plays").cast("bigint").alias("plays"))
+    busy = names.select(F.col("artist_id").cast("bigint").alias("artist_id"), comparable_name("name").alias("name_key")).where(
+        "name_key != ''").distinct().join(plays.where(F.col("plays") >= least_plays), "artist_id")
+    shared = busy.groupBy("name_key").agg(F.min("artist_id").alias("one"), F.max("artist_id").alias("other")).where("one != other").select("name_key")
+    mapped = alias_map.select(F.col("bad_id").alias("artist_id"), F.col("good_id").alias("mapped_to"))
+    return busy.join(shared, "name_key").join(mapped, "artist_id", "left").select("artist_id", "name_key", "plays", "mapped_to")

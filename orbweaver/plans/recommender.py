@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from orbweaver.operators import recommend as R
 from orbweaver.operators.factors import best_items, new_user_factors
-from orbweaver.operators.similar import propose_aliases, similar_items
+from orbweaver.operators.similar import name_conflicts, propose_aliases, similar_items
 from orbweaver.session import new_run_dir
 from orbweaver.sources import plays as SP
 from orbweaver.sources.tables import read_table
@@ -339,6 +339,12 @@ def run_propose_artist_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
     return propose_aliases(read_table(spark, base_dir, "artist_names"), lines)
 
 
+def run_artist_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artists that share a name while each has many plays: homonyms to review before aliases are applied."""
+    lines = SP.valid_plays(load_play_log(spark, base_dir))
+    return name_conflicts(read_table(spark, base_dir, "artist_names"), lines, SP.validate_aliases(load_aliases(spark, base_dir)))
+
+
 # ---------------------------------------------------------------- maintained totals
 
 TOTALS_SCHEMA = "user int, artist int, plays_total bigint, n_lines bigint, last_file string"

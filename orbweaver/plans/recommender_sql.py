@@ -97,3 +97,17 @@ SELECT artist, CAST(row_number() OVER (PARTITION BY artist ORDER BY similarity D
 FROM (SELECT p.*, p.shared / (x.n + y.n - p.shared) AS similarity
       FROM both_heard p JOIN sizes x ON x.artist = p.artist JOIN sizes y ON y.artist = p.similar_artist)
 QUALIFY rank <= 10"""
+
+ARTIST_NAME_CONFLICTS = rf"""WITH {CANONICAL_LINES_CTE},
+busy AS (
+    SELECT artist, CAST(sum(plays) AS BIGINT) AS plays FROM valid GROUP BY artist HAVING sum(plays) >= 100
+),
+named AS (
+    SELECT DISTINCT artist_id, trim(regexp_replace(lower(name), '[ \t\n\r]+', ' ', 'g'), ' ') AS name_key FROM artist_names WHERE name IS NOT NULL
+),
+rivals AS (
+    SELECT artist_id, name_key, plays FROM named JOIN busy ON artist = artist_id WHERE name_key <> ''
+)
+SELECT r.artist_id, r.name_key, r.plays, a.good_id AS mapped_to
+FROM rivals r LEFT JOIN amap a ON a.bad_id = r.artist_id
+WHERE EXISTS (SELECT 1 FROM rivals o WHERE o.name_key = r.name_key AND o.artist_id <> r.artist_id)"""

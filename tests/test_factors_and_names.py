@@ -102,3 +102,12 @@ def test_trees_and_draws_without_broadcast_and_in_small_chunks(spark, monkeypatc
     monkeypatch.setattr(recommend, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(recommend, "ATTEMPTS_PER_CHUNK", 3)
     assert {tuple(r) for r in recommend.sample_negatives(played, items, 40).collect()} == draws
+
+
+def test_busy_artists_of_one_name_conflict(spark):
+    names = spark.createDataFrame([(1, " The  Band"), (2, "the\tband "), (3, "THE BAND"), (4, "Thé Band"), (5, " "), (6, None), (7, "Solo"), (7, "Solo"), (8, "solo")],
+                                  "artist_id long, name string")
+    lines = spark.createDataFrame([(1, 60), (1, 40), (2, 500), (3, 99), (4, 900), (5, 900), (6, 900), (7, 900), (8, 5)], "artist int, plays int")
+    aliases = spark.createDataFrame([(2, 1), (3, 1)], "bad_id long, good_id long")
+    found = similar.name_conflicts(names, lines, aliases).collect()
+    assert {tuple(r) for r in found} == {(1, "the band", 100, None), (2, "the band", 500, 1)} and len(found) == 2
