@@ -179,11 +179,11 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> B
         _sample_chunks, "chunk binary, good double").toArrow()
     if not rows.num_rows:
         return fit_network(np.zeros((0, CHUNK), np.uint8), np.zeros(0), np.zeros(0))
+    rows = rows.sort_by([("chunk", "ascending"), ("good", "ascending")])  # the same order however they arrived
     data, _ = tb.text_buffer(rows["chunk"])
     good = rows["good"].to_numpy().astype(np.float32)
-    order = np.lexsort(data.reshape(-1, CHUNK).T[:32])  # the same order however the rows arrived
     share = np.where(good > 0, good.mean(), 1 - good.mean())
-    return fit_network(data.reshape(-1, CHUNK)[order], good[order], (0.5 / share).astype(np.float32)[order])
+    return fit_network(data.reshape(-1, CHUNK), good, (0.5 / share).astype(np.float32))
 
 
 def score(text: Column, network: ByteNetwork) -> Column:

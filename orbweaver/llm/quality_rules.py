@@ -3,8 +3,8 @@
 Fixed limits ("at most 10% symbols") fit one kind of text and misjudge others.
 Here every document is measured, each (language, source) pair keeps a mergeable
 quantile sketch of every measure, and a document is rejected when a measure lies
-far outside the usual range of its own pair. Pairs with few documents borrow
-the merged sketch of their language, or of the whole corpus.
+far outside the usual range of its own pair. The fewer documents a pair has, the more
+its range leans on the merged sketch of its language, and that one on the whole corpus.
 
 A null text has no words and fails the base rules. Null languages and sources
 form groups of their own. Rows are judged one by one, so repeated rows and
@@ -29,8 +29,8 @@ MEASURES_TYPE = "struct<" + ",".join(f"{m}:bigint" for m in MEASURES) + ">"
 SIGNALS = {"word_length": 0.35, "symbol_share": 0.01, "capital_share": 0.03, "echo_share": 0.01}
 #: How many spreads (median to upper or lower quartile) a signal may lie from the median.
 REACH = 6.0
-#: Groups with fewer measured documents use the sketch of the next larger group.
-LEAST_DOCUMENTS = 200
+#: The next larger group counts as this many documents in the range of a smaller one.
+BORROWED_DOCUMENTS = 200
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _IS_CAPITAL = (np.arange(256) >= 65) & (np.arange(256) <= 90)
@@ -121,11 +121,14 @@ def fit_thresholds(measured: DataFrame, m: str = "m") -> DataFrame:
     everything = merged([], "all_")
     joined = pairs.join(by_lang, F.col("lang").eqNullSafe(F.col("lang_key"))).join(F.broadcast(everything))
 
+    def quantile(signal: str, q: float) -> Column:
+        own, in_lang, overall = (F.kll_sketch_get_quantile_double(prefix + signal, F.lit(q)) for prefix in ("", "lang_", "all_"))
+        wider = (F.col("lang_n") * in_lang + BORROWED_DOCUMENTS * overall) / (F.col("lang_n") + BORROWED_DOCUMENTS)
+        return (F.col("n") * own + BORROWED_DOCUMENTS * wider) / (F.col("n") + BORROWED_DOCUMENTS)
+
     out = [F.col("lang"), F.col("source")]
     for signal, least in SIGNALS.items():
-        sketch = (F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(signal))
-                  .when(F.col("lang_n") >= LEAST_DOCUMENTS, F.col(f"lang_{signal}")).otherwise(F.col(f"all_{signal}")))
-        low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+        low, mid, high = (quantile(signal, q) for q in (0.25, 0.5, 0.75))
         out.append((mid - REACH * F.greatest(mid - low, F.lit(least))).alias(f"{signal}_low"))
         out.append((mid + REACH * F.greatest(high - mid, F.lit(least))).alias(f"{signal}_high"))
     return joined.select(*out)

@@ -26,6 +26,14 @@ def test_held_out_documents_are_told_apart(spark, sf_mid):
     assert len(bad) > 3 and wins > 0.95 and (rows.predicted == rows.quality).mean() > 0.9
 
 
+def test_weights_do_not_depend_on_the_order_of_rows(spark):
+    """Chunks that begin alike, in two orders of arrival."""
+    rows = [(i, "The same opening of every document, " * 2 + str(i * i)) for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id bigint, quality int")
+    one, other = (model.fit(spark.createDataFrame(r, "doc_id bigint, text string").coalesce(1), labels) for r in (rows, rows[::-1]))
+    assert (one.output == other.output).all() and (one.filters == other.filters).all()
+
+
 def test_odd_rows_and_missing_labels(spark, odd_documents, no_documents):
     labels = spark.createDataFrame([(1, 1, 0), (None, 0, 0), (4, None, 0)], "doc_id bigint, quality int, toxic int")
     network = model.fit(odd_documents, labels)

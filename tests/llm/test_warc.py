@@ -1,5 +1,6 @@
 import hashlib
 import random
+from datetime import datetime, timezone
 
 import pytest
 
@@ -46,6 +47,26 @@ def test_equal_payloads_are_stored_once(spark, write_tables):
         assert (rows[page_id].record_type, rows[page_id].refers_to) == ("revisit" if refers_to else "response", refers_to)
 
 
+def test_repeated_rows_and_empty_tables(spark, tmp_path, write_tables):
+    pages = spark.createDataFrame([(1, "u", "short"), (1, "u", "short"), (2, None, "a" * 1000)], "page_id bigint, url string, html string")
+    assert sorted(r.page_id for r in warc.run_warc_round_trip(spark, write_tables(pages=pages)).collect()) == [1, 1, 2]
+    (tmp_path / "none").mkdir()
+    pages.limit(0).write.parquet(str(tmp_path / "none" / "pages.parquet"))
+    assert warc.run_warc_round_trip(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_dates_are_in_utc(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        warc.write_archives(spark.createDataFrame([(1, "u", "x")], "page_id bigint, url string, html string"), str(tmp_path / "archives"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    written = warc.read_archives(spark, str(tmp_path / "archives")).first().warc["warc-date"]
+    age = datetime.now(timezone.utc) - datetime.strptime(written, "%Y-%m-%dT%H:%M:%S%z")
+    assert abs(age.total_seconds()) < 600
+
+
 def test_broken_archives(spark, tmp_path):
     good = "WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
     (tmp_path / "cut.warc").write_bytes((good + "WARC/1.0\r\nContent-Length: 50\r\n\r\ntoo short").encode())
