@@ -84,16 +84,21 @@ def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _sum_rows((*key, n, sums) for key, (n, sums) in total.items())
 
 
-def update_means(points: DataFrame, runs: list[np.ndarray], features: str = "features") -> list[np.ndarray]:
-    """One Lloyd step for every run, in one scan: each centre moves to the mean of the points nearest to it.
+def sums_by_center(points: DataFrame, runs: list[np.ndarray], features: str = "features") -> list[tuple[int, int, int, np.ndarray]]:
+    """``(run, cluster, n, sum)`` of the points nearest each centre, for every run, in one scan.
 
-    A task sends one row per centre, however many points it reads. A centre without points stays.
+    A task sends one row per centre, however many points it reads. A centre without points has no row.
     """
     schema = "run int, cluster int, n bigint, sums array<double>"
     parts = points.where(F.col(features).isNotNull()).select(features).mapInArrow(lambda batches: _sums_per_task(batches, runs), schema)
-    moved = [run.copy() for run in runs]
     table = parts.repartition("run", "cluster").mapInArrow(_added_up, schema).toArrow().combine_chunks()
-    for run, cluster, n, sums in zip(*(table[c].to_pylist() for c in range(3)), matrix_of(table[3].combine_chunks())):
+    return list(zip(*(table[c].to_pylist() for c in range(3)), matrix_of(table[3].combine_chunks())))
+
+
+def update_means(points: DataFrame, runs: list[np.ndarray], features: str = "features") -> list[np.ndarray]:
+    """One Lloyd step for every run: each centre moves to the mean of the points nearest to it, or stays without any."""
+    moved = [run.copy() for run in runs]
+    for run, cluster, n, sums in sums_by_center(points, runs, features):
         moved[run][cluster] = sums / n
     return moved
 
