@@ -20,8 +20,8 @@ from orbweaver.session import new_run_dir, shared_root
 
 #: Bytes of item vectors that meet the users at once; a larger catalogue takes several rounds.
 ROUND_BYTES = 32 << 20
-#: Items in a stored block, and users that one task serves.
-BLOCK_ITEMS, GROUP_USERS = 8192, 50_000
+#: Items in a stored block, and best items that one task keeps for its users.
+BLOCK_ITEMS, GROUP_RESULTS = 8192, 500_000
 #: Users and items whose scores are held in memory together.
 TILE_USERS, TILE_ITEMS = 64, 2048
 
@@ -139,7 +139,7 @@ def best_items(users: DataFrame, items: DataFrame, n: int) -> DataFrame:
     found = users.where("features is not null").select(
         F.col("id").cast("int").alias("user"), vectors, F.array().cast("array<int>").alias("artists"),
         F.array().cast("array<double>").alias("scores")).checkpoint(eager=True)
-    groups = max(spark.sparkContext.defaultParallelism, -(-found.count() // GROUP_USERS))
+    groups = max(spark.sparkContext.defaultParallelism, -(-found.count() * n // GROUP_RESULTS))
     group = F.pmod(F.xxhash64("user"), F.lit(groups)).cast("int").alias("group")
 
     finished = []

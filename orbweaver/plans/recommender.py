@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from orbweaver.operators import recommend as R
 from orbweaver.operators.factors import best_items, new_user_factors
 from orbweaver.operators.similar import name_conflicts, propose_aliases, similar_items
+from orbweaver.operators.unplayed import by_factors, by_neighbours, by_popularity, list_quality
 from orbweaver.session import new_run_dir
 from orbweaver.sources import plays as SP
 from orbweaver.sources.tables import read_table
@@ -333,6 +334,44 @@ def run_similar_artists(spark: SparkSession, base_dir: str, n: int = 10) -> Data
     return similar_items(canonical(spark, base_dir, materialize=True), n)
 
 
+def run_recommend_with_reasons(spark: SparkSession, base_dir: str, n: int = 5, out_dir: str | None = None) -> DataFrame:
+    """``n`` unplayed artists per user, each with the played artist that speaks most for it; written for serving."""
+    out_dir = out_dir or new_run_dir(spark, "recommend_with_reasons")
+    lines = canonical(spark, base_dir, materialize=True)
+    by_neighbours(lines.select("user", "artist").distinct(), similar_items(lines), n).write.parquet(f"{out_dir}/recommendations")
+    return spark.read.parquet(f"{out_dir}/recommendations")
+
+
+def recommendation_list_quality(train: DataFrame, later: DataFrame, n: int = 10, seed: int = SEED, out_dir: str | None = None) -> DataFrame:
+    """``(model, n_users, precision, recall)``: how many artists that users took up later stand in their top ``n``.
+
+    Three models learn from ``train`` (user, artist, plays) and list unplayed artists for every user of it
+    who plays a new one in ``later``. Lists and factors are written to ``out_dir``.
+    """
+    spark = train.sparkSession
+    out_dir = out_dir or new_run_dir(spark, "recommendation_list_quality")
+    train.select("user", "artist").distinct().write.parquet(f"{out_dir}/played")
+    played = spark.read.parquet(f"{out_dir}/played")
+    later.select("user", "artist").distinct().join(played, ["user", "artist"], "left_anti").join(played, "user", "left_semi").write.parquet(
+        f"{out_dir}/taken_up")
+    taken_up = spark.read.parquet(f"{out_dir}/taken_up")
+    own = played.join(taken_up, "user", "left_semi")
+    with fitted_als(train, **ALS_SETTINGS, seed=seed) as model:
+        factors_frame(model).write.parquet(f"{out_dir}/factors")
+    factors = spark.read.parquet(f"{out_dir}/factors")
+    lists = {
+        "als": by_factors(own, factors.where("kind = 'user'"), factors.where("kind = 'artist'"), n),
+        "neighbours": by_neighbours(own, similar_items(train), n),
+        "popularity": by_popularity(own, R.item_popularity(train), n),
+    }
+    found = None
+    for name, listed in lists.items():
+        listed.select("user", "rank", "artist").write.parquet(f"{out_dir}/lists/{name}")
+        row = list_quality(spark.read.parquet(f"{out_dir}/lists/{name}"), taken_up, n).select(F.lit(name).alias("model"), "*")
+        found = row if found is None else found.union(row)
+    return found
+
+
 def run_propose_artist_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries for the alias map: artists named almost like one with more plays."""
     lines = SP.valid_plays(load_play_log(spark, base_dir))

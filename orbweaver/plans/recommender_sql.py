@@ -98,6 +98,17 @@ FROM (SELECT p.*, p.shared / (x.n + y.n - p.shared) AS similarity
       FROM both_heard p JOIN sizes x ON x.artist = p.artist JOIN sizes y ON y.artist = p.similar_artist)
 QUALIFY rank <= 10"""
 
+RECOMMENDED_WITH_REASONS = f"""WITH lists AS ({SIMILAR_ARTISTS}), {CANONICAL_LINES_CTE},
+own AS (SELECT DISTINCT "user", artist FROM canon),
+scored AS (
+    SELECT o."user", l.similar_artist AS artist, sum(l.similarity) AS score,
+           first(o.artist ORDER BY l.similarity DESC, o.artist) AS because
+    FROM own o JOIN lists l ON l.artist = o.artist GROUP BY ALL
+)
+SELECT "user", CAST(row_number() OVER (PARTITION BY "user" ORDER BY round(score, 9) DESC, artist) AS INTEGER) AS rank, artist, score, because
+FROM scored ANTI JOIN own USING ("user", artist)
+QUALIFY rank <= 5"""
+
 ARTIST_NAME_CONFLICTS = rf"""WITH {CANONICAL_LINES_CTE},
 busy AS (
     SELECT artist, CAST(sum(plays) AS BIGINT) AS plays FROM valid GROUP BY artist HAVING sum(plays) >= 100
