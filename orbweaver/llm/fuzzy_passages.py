@@ -13,7 +13,9 @@
    the same order.
 5. Documents that quote overlapping parts of one text may share only fragments with
    those two. Where repeated seeds run on in a document but no passage was found,
-   its seeds are joined with all earlier documents that hold them.
+   runs of seeds are joined in the same way: all seeds within 15 and within 30 words.
+   An equal passage of 50 words always holds such a run, and only documents that share
+   about as much of the text hold it too. This is linear as well.
 
 Of passages of 55 words with every fifth one replaced, over 98% share a seed and are
 found; with fewer changes it is nearly all.
@@ -48,8 +50,11 @@ FREQUENT = 2000
 FREQUENT_PARTS = 64
 #: Chains don't reach over more words than this without a match.
 MOST_GAP = 30
-#: Repeated seeds that run on for this many words without a passage are searched in all earlier documents.
+#: Where repeated seeds run on for this many words without a passage, runs of seeds are joined.
 LEAST_OPEN = LEAST_WORDS // 2
+#: Words over which the seeds of a run begin. Near its ends, an equal passage may have other seeds, so the
+#: longest run leaves out a window and a seed on both sides.
+RUN_WORDS = (15, LEAST_WORDS - 4 * SEED_WORDS)
 #: Cost of a skipped word, against a gain of one per matched word.
 GAP_COST = 0.1
 #: Words around a chain that take part in the alignment: a passage may have its seeds at one end.
@@ -59,12 +64,8 @@ MATCHES = ("doc", "other", "at", "other_at")
 CHAINS = "doc bigint, other bigint, first int, last int, other_first int, other_last int, steps array<int>"
 
 
-def seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text and first word (counted within the text) of every seed.
-
-    A seed that its text holds several times counts again under a name for its second, third, ...
-    place, so that texts which repeat themselves are matched place by place.
-    """
+def base_seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and first word (counted within the text) of every seed, in order."""
     words = tb.split_words(tb.LOWER[data], offsets)
     codes, at = tb.shingles(words, SEED_WORDS)
     if len(codes) < SEED_WINDOW:
@@ -76,19 +77,36 @@ def seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     windows = np.lib.stride_tricks.sliding_window_view(least, SEED_WINDOW).min(axis=1)
     whole = text[SEED_WINDOW - 1:] == text[:len(windows)]
     chosen = np.unique((windows[whole] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64))
-    code, text, at = codes[chosen], text[chosen], at[chosen] - words.first[text[chosen]]
+    return codes[chosen].view(np.int64), text[chosen], at[chosen] - words.first[text[chosen]]
+
+
+def with_places(code: np.ndarray, text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds and, for those that a text holds several times, a name for their second, third, ... place.
+
+    So texts which repeat themselves are matched place by place.
+    """
     order = np.lexsort((at, code, text))
     new = np.append(True, (code[order][1:] != code[order][:-1]) | (text[order][1:] != text[order][:-1]))[:len(order)]
     turn = np.arange(len(order)) - np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
     again, turn = order[turn > 0], turn[turn > 0].astype(np.uint64)
-    return (np.concatenate((code, tb.mix(code[again] + tb.mix(turn)))).view(np.int64),
-            np.concatenate((text, text[again])), np.concatenate((at, at[again])))
+    named = tb.mix(code[again].view(np.uint64) + tb.mix(turn)).view(np.int64)
+    return np.concatenate((code, named)), np.concatenate((text, text[again])), np.concatenate((at, at[again]))
+
+
+def runs_of_seeds(code: np.ndarray, text: np.ndarray, at: np.ndarray, words: int) -> np.ndarray:
+    """For each seed (in order), a hash of all seeds of its text that begin within ``words`` from it; 0 if it is alone."""
+    place = text.astype(np.int64) << 32 | at
+    end = np.searchsorted(place, place + words, side="right")
+    own = tb.mix(code.view(np.uint64))
+    total = np.append(np.uint64(0), np.cumsum(own))  # wraps around, as do the differences
+    names = tb.mix(total[end] - total[:-1] + tb.mix(own + np.uint64(words)))
+    return np.where(end - np.arange(len(code)) > 1, names, 0).view(np.int64)
 
 
 def _seed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, offsets in tb.slices(batch.column("text")):
-            code, text, _ = seeds(data, offsets)
+            code, _, _ = with_places(*base_seeds(data, offsets))
             code, count = np.unique(code, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(code, pa.int64()), pa.array(count, pa.int64())], ["name", "n"])
 
@@ -330,16 +348,77 @@ def _passages_of(matches: DataFrame, texts: DataFrame) -> DataFrame:
         _aligned, "doc_id bigint, first_word int, end_word int, other_doc_id bigint, other_first_word int, other_end_word int, similarity double")
 
 
-def _open_seeds(places: DataFrame, rows: DataFrame) -> DataFrame:
-    """Seeds (seed, doc, at) outside the passages in ``rows`` that run on for ``LEAST_OPEN`` words."""
+def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The seeds of stored documents: hash, row of the document and first word."""
+    lists = batch.column("seeds")
+    return (lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()),
+            batch.column("at").flatten().to_numpy().astype(np.int64))
+
+
+def _place_batch(code: np.ndarray, doc: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(code, pa.int64()), pa.array(doc, pa.int64()), pa.array(at, pa.int32())], ["seed", "doc", "at"])
+
+
+def _open(row: np.ndarray, at: np.ndarray, covered: list[list[dict] | None]) -> np.ndarray:
+    """Which seeds lie outside the ``covered`` word ranges of their documents, in stretches of ``LEAST_OPEN`` words or more."""
+    place = row << 32 | at
+    change = [(r << 32 | c[edge], step) for r, ranges in enumerate(covered) for c in ranges or () for edge, step in (("first_word", 1), ("end_word", -1))]
+    edges, steps = np.array(sorted(change), np.int64).reshape(-1, 2).T
+    outside = np.flatnonzero(np.append(0, np.cumsum(steps))[np.searchsorted(edges, place, side="right")] == 0)
+    first = np.flatnonzero(np.diff(place[outside], prepend=-1 << 40) > MOST_GAP)
+    last = np.append(first[1:], len(outside))[:len(first)] - 1
+    long = place[outside[last]] - place[outside[first]] + SEED_WORDS >= LEAST_OPEN
+    found = np.zeros(len(row), bool)
+    found[outside[np.repeat(long, last - first + 1)]] = True
+    return found
+
+
+def _partners(places: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Matches of ``places`` (seed, doc, at) with the first and the previous document that hold the seed.
+
+    Seeds in ``frequent`` (seed, frequent) are dealt out over groups, which are tied together by their first places.
+    """
+    # by document alone: all seeds of a passage then meet the same partners
+    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc"), F.lit(FREQUENT_PARTS))).otherwise(0)
+    found = places.join(small_side(frequent), "seed", "left").select("seed", part.alias("part"), "doc", "at", "frequent")
+    matches = found.drop("frequent").repartition("seed", "part").sortWithinPartitions("seed", "part", "doc", "at").mapInArrow(
+        _matches, "doc bigint, other bigint, at int, other_at int")
+    if frequent.isEmpty():
+        return matches
+    place = F.min(F.struct("doc", "at"))
+    leaders = stored(found.where("frequent").groupBy("seed", "part").agg(place.alias("own")), "passage-leaders")
+    firsts = leaders.groupBy("seed").agg(F.min("own").alias("first"))
+    return matches.union(leaders.join(firsts, "seed").where("own.doc != first.doc").select("own.doc", "first.doc", "own.at", "first.at"))
+
+
+def _run_matches(held: DataFrame, rows: DataFrame) -> DataFrame | None:
+    """Matches of runs of seeds, for documents of ``held`` (doc, seeds, at) with long stretches outside the passages in ``rows``."""
+    def open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            code, row, at = _flat(batch)
+            wanted = _open(row, at, batch.column("covered").to_pylist())
+            doc = batch.column("doc").to_numpy()[row]
+            for words in RUN_WORDS:
+                names = runs_of_seeds(code, row, at, words)
+                yield _place_batch(*(x[wanted & (names != 0)] for x in (names, doc, at)))
+
     covered = stored(rows.groupBy(F.col("doc_id").alias("doc")).agg(F.collect_set(F.struct("first_word", "end_word")).alias("covered")), "passage-covered")
-    inside = F.exists("covered", lambda c: (F.col("at") >= c.first_word) & (F.col("at") < c.end_word))
-    in_order = Window.partitionBy("doc").orderBy("at")
-    stretch = Window.partitionBy("doc", "stretch")
-    return places.join(small_side(covered), "doc", "left").where(~F.coalesce(inside, F.lit(False))).select(
-        "seed", "doc", "at", (F.col("at") - F.lag("at", 1, 0).over(in_order) > MOST_GAP).cast("int").alias("opens")).withColumn(
-        "stretch", F.sum("opens").over(in_order)).withColumn(
-        "length", F.max("at").over(stretch) - F.min("at").over(stretch) + SEED_WORDS).where(F.col("length") >= LEAST_OPEN).select("seed", "doc", "at")
+    wanted = stored(held.join(small_side(covered), "doc", "left").mapInArrow(open_runs, "seed bigint, doc bigint, at int"), "passage-open")
+    if wanted.isEmpty():
+        return None
+    asked = held.sparkSession.sparkContext.broadcast(membership_filter(wanted.select(F.col("seed").alias("name"))))
+
+    def asked_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            code, row, at = _flat(batch)
+            doc = batch.column("doc").to_numpy()[row]
+            for words in RUN_WORDS:
+                names = runs_of_seeds(code, row, at, words)
+                yield _place_batch(*(x[held_in_filter(asked.value, names) & (names != 0)] for x in (names, doc, at)))
+
+    places = held.mapInArrow(asked_runs, "seed bigint, doc bigint, at int")
+    frequent = stored(places.groupBy("seed").count().where(F.col("count") > FREQUENT).select("seed", F.lit(True).alias("frequent")), "passage-frequent-runs")
+    return _partners(places, frequent).join(small_side(stored(wanted.select("doc").distinct(), "passage-open-docs")), "doc", "left_semi")
 
 
 def _widest(rows: DataFrame) -> DataFrame:
@@ -360,37 +439,28 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     counts = texts.mapInArrow(_seed_counts, "name bigint, n bigint").groupBy("name").agg(F.sum("n").alias("n"))
     repeated = stored(counts.where("n > 1"), "passage-seeds")
     shared = texts.sparkSession.sparkContext.broadcast(membership_filter(repeated))
-    held_by_more = texts.sparkSession.sparkContext.broadcast(membership_filter(repeated.where("n > 2")))
     frequent = stored(repeated.where(F.col("n") > FREQUENT).select(F.col("name").alias("seed"), F.lit(True).alias("frequent")), "passage-frequent")
 
     def repeated_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc").to_numpy()
             for first, _, data, offsets in tb.slices(batch.column("text")):
-                code, text, at = seeds(data, offsets)
-                held = held_in_filter(shared.value, code)
-                yield pa.RecordBatch.from_arrays([pa.array(code[held], pa.int64()), pa.array(ids[first + text[held]], pa.int64()),
-                                                  pa.array(at[held], pa.int32()), pa.array(held_in_filter(held_by_more.value, code[held]))],
-                                                 ["seed", "doc", "at", "many"])
-
-    places = stored(texts.mapInArrow(repeated_seeds, "seed bigint, doc bigint, at int, many boolean"), "passage-places")
-    found = places.join(small_side(frequent), "seed", "left")
-    # by document alone: all seeds of a passage then meet the same partners
-    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc"), F.lit(FREQUENT_PARTS))).otherwise(0)
-    found = found.select("seed", part.alias("part"), "doc", "at", "frequent")
-    matches = found.repartition("seed", "part").sortWithinPartitions("seed", "part", "doc", "at").mapInArrow(
-        _matches, "doc bigint, other bigint, at int, other_at int")
-    # the groups of a frequent seed are tied together by their first occurrences
-    if not frequent.isEmpty():
-        place = F.min(F.struct("doc", "at"))
-        leaders = stored(found.where("frequent").groupBy("seed", "part").agg(place.alias("own")), "passage-leaders")
-        firsts = leaders.groupBy("seed").agg(F.min("own").alias("first"))
-        matches = matches.union(leaders.join(firsts, "seed").where("own.doc != first.doc").select("own.doc", "first.doc", "own.at", "first.at"))
-    rows = stored(_passages_of(matches, texts), "passage-rows")
-    left = stored(_open_seeds(places.where("many"), rows), "passage-open")
-    if not left.isEmpty():
-        holders = places.where("many").select("seed", F.col("doc").alias("other"), F.col("at").alias("other_at"))
-        more = holders.join(small_side(left), "seed").where("other < doc").select(*MATCHES)
+                code, text, at = base_seeds(data, offsets)
+                found = held_in_filter(shared.value, code)
+                edges = pa.array(np.searchsorted(text[found], np.arange(len(offsets))).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc").slice(first, len(offsets) - 1), pa.ListArray.from_arrays(edges, pa.array(code[found], pa.int64())),
+                    pa.ListArray.from_arrays(edges, pa.array(at[found], pa.int32()))], ["doc", "seeds", "at"])
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            code, row, at = with_places(*_flat(batch))
+            found = held_in_filter(shared.value, code)
+            yield _place_batch(code[found], batch.column("doc").to_numpy()[row[found]], at[found])
+
+    held = stored(texts.mapInArrow(repeated_seeds, "doc bigint, seeds array<bigint>, at array<int>").where("size(seeds) > 0"), "passage-seeds-held")
+    rows = stored(_passages_of(_partners(held.mapInArrow(places, "seed bigint, doc bigint, at int"), frequent), texts), "passage-rows")
+    more = _run_matches(held, rows)
+    if more is not None:
         rows = rows.union(_widest(_passages_of(more, texts)))
     return rows.distinct()
 
