@@ -266,6 +266,9 @@ def align(a: np.ndarray, b: np.ndarray, at: int, other_at: int, steps: np.ndarra
     """
     front = min(at, other_at)
     x, y = at - front, other_at - front
+    if len(steps) == 1:  # one match: everything stands side by side
+        place = np.arange(min(len(a) - x, len(b) - y))
+        return x + place, y + place, a[x:x + len(place)] == b[y:y + len(place)]
     parts = []
 
     def side_by_side(n: int) -> None:
