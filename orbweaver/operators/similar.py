@@ -2,13 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orbweaver.operators.ranking import number_sorted
 from orbweaver.session import shared_root
 
-#: A user's artists are compared in blocks of about this many, so that a user with very many is spread over tasks.
+#: A user's artists travel in lists of about this many, so that a user with very many makes no huge row.
 BLOCK = 1000
+#: Pairs of artists of one user that a task counts, about; 4 bytes each.
+PAIRS_PER_TASK = 50_000_000
+
+
+def _count_into(held: tuple[np.ndarray, np.ndarray] | None, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different values and how often each occurs, in ``held`` and ``others`` together."""
+    values, counts = np.unique(others, return_counts=True)
+    if held is None:
+        return values, counts
+    values, place = np.unique(np.concatenate((held[0], values)), return_inverse=True)
+    return values, np.bincount(place, np.concatenate((held[1], counts))).astype(np.int64)
+
+
+def _closest(own: int, others: np.ndarray, shared: np.ndarray, n: int, first: np.ndarray, listeners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Numbers, shared listeners and similarity of the artists that may be among the ``n`` closest to ``own``.
+
+    Artists are numbered by falling ``listeners``, then by id; those from number ``first[i]`` on have ``listeners[i]``.
+    Where both the similarity and the number of listeners are equal, the lower number is thus the lower id.
+    """
+    others, shared = others[others != own], shared[others != own]
+    size, own_size = (listeners[np.searchsorted(first, x, side="right") - 1] for x in (others, own))
+    similarity = shared / (own_size + size - shared)
+    near = np.flatnonzero(similarity >= np.partition(similarity, -n)[-n]) if len(others) > n else np.arange(len(others))
+    order = near[np.lexsort((others[near], -similarity[near]))]
+    at = np.arange(len(order))
+    tied = (np.diff(similarity[order], prepend=-1) == 0) & (np.diff(size[order], prepend=-1) == 0)
+    order = order[at - np.maximum.accumulate(np.where(tied, 0, at)) < n]
+    return others[order], shared[order], similarity[order]
 
 
 def similar_items(lines: DataFrame, n: int = 10) -> DataFrame:
@@ -16,24 +49,52 @@ def similar_items(lines: DataFrame, n: int = 10) -> DataFrame:
     listeners overlap most with its own.
 
     Similarity is shared listeners divided by listeners of either; ties go to the lower id.
-    Only artists with a shared listener are compared. Counts combine before the shuffle.
+    Only artists with a shared listener are compared. Every artist is brought together with the lists of
+    artists that its listeners play, and counts them one list after the other: no pair of artists is a row.
     """
+    spark = lines.sparkSession
+    shared_root(spark)
     listeners = lines.select("user", "artist").distinct()
-    sizes = listeners.groupBy("artist").agg(F.count(F.lit(1)).alias("listeners"))
-    blocks = listeners.groupBy("user").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    rows = listeners.join(sizes, "artist").join(blocks, "user").withColumn("own", F.pmod(F.xxhash64("artist"), "blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-
-    one = rows.select("user", F.col("own").alias("i"), every.alias("j"), F.col("artist").alias("a"), F.col("listeners").alias("n_a"))
-    other = rows.select("user", every.alias("i"), F.col("own").alias("j"), F.col("artist").alias("b"), F.col("listeners").alias("n_b"))
-    shared = one.join(other, ["user", "i", "j"]).where("a < b").groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("shared"))
-    scored = shared.withColumn("similarity", F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared")))
-
-    both = scored.select("shared", "similarity", F.explode(F.array(
-        F.struct(F.col("a").alias("artist"), F.col("b").alias("similar_artist")),
-        F.struct(F.col("b").alias("artist"), F.col("a").alias("similar_artist")))).alias("pair")).select("pair.*", "shared", "similarity")
+    ranked = number_sorted(listeners.groupBy("artist").agg(F.count(F.lit(1)).alias("listeners")), F.desc("listeners"), F.col("artist"))
+    # far fewer rows than artists: one for each different number of listeners
+    sizes = ranked.groupBy("listeners").agg(F.min("position").alias("first")).orderBy("first").collect()
+    first, counts = np.array([r["first"] for r in sizes], np.int64), np.array([r["listeners"] for r in sizes], np.int64)
+
+    plays = listeners.join(ranked, "artist").select("user", "artist", F.col("position").cast("int").alias("number")).checkpoint(eager=True)
+    users = plays.groupBy("user").agg(F.count(F.lit(1)).alias("held"))
+    pairs = users.agg(F.sum(F.col("held") * F.col("held"))).first()[0] or 0
+    lists = plays.join(users, "user").groupBy("user", F.pmod(F.xxhash64("artist"), F.ceil(F.col("held") / BLOCK)).alias("list")).agg(
+        F.collect_list("number").alias("others"))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-pairs // PAIRS_PER_TASK))
+    met = plays.join(lists, "user").select("artist", "number", "others").repartition(tasks, "artist").sortWithinPartitions("artist")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, None  # artist and number before this batch, and what was counted for them
+
+        def closest(of: list[tuple]) -> pa.RecordBatch:
+            found = [_closest(number, *count, n, first, counts) for (_, number), count in of]
+            artists = np.repeat([artist for (artist, _), _ in of], [len(f[0]) for f in found])
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                (artists, *map(np.concatenate, zip(*found))), (pa.int32(), pa.int32(), pa.int64(), pa.float64()))], ["artist", "number", "shared", "similarity"])
+
+        for batch in batches:
+            artist, number = (batch.column(c).to_numpy() for c in range(2))
+            others, ends = batch.column(2).flatten().to_numpy(), np.append(0, np.cumsum(batch.column(2).value_lengths().to_numpy()))
+            begins, done = np.flatnonzero(np.diff(artist, prepend=artist[:1] - 1)), []
+            for a, b in zip(begins, np.append(begins[1:], len(artist))):
+                if last is not None and last[0] != artist[a]:
+                    done.append((last, held))
+                    held = None
+                last, held = (artist[a], number[a]), _count_into(held, others[ends[a]:ends[b]])
+            if done:
+                yield closest(done)
+        if last is not None:
+            yield closest([(last, held)])
+
+    found = met.mapInArrow(counted, "artist int, number int, shared bigint, similarity double")
+    named = found.join(ranked.select(F.col("position").cast("int").alias("number"), F.col("artist").alias("similar_artist")), "number")
     best = Window.partitionBy("artist").orderBy(F.col("similarity").desc(), "similar_artist")
-    return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+    return named.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
         "artist", "rank", "similar_artist", "shared", "similarity")
 
 

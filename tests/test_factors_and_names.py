@@ -62,6 +62,24 @@ def test_similar_artists_match_brute_force(spark, monkeypatch, block):
     assert {tuple(r) for r in got} == expected
 
 
+def test_similar_artists_are_counted_from_lists_not_from_rows_of_pairs(spark):
+    rnd = random.Random(5)
+    lines = sorted({(rnd.randint(1, 60), int(rnd.random() ** 2 * 80)) for _ in range(900)})
+    fans = {a: {u for u, b in lines if a == b} for _, a in lines}
+    expected = set()
+    for a in fans:
+        close = sorted((-len(fans[a] & fans[b]) / len(fans[a] | fans[b]), b) for b in fans if b != a and fans[a] & fans[b])
+        expected |= {(a, r + 1, b, len(fans[a] & fans[b]), -s) for r, (s, b) in enumerate(close[:5])}
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)  # an artist's lists then come in several batches
+    try:
+        found = similar.similar_items(spark.createDataFrame(lines, "user int, artist int"), 5)
+        assert {tuple(r) for r in found.collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert "MapInArrow" in found._jdf.queryExecution().toString()
+
+
 def edits(a, b):
     if a == b:
         return 0
