@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orbweaver.functions.vectors import euclidean_distance, nearest_batch
+from orbweaver.functions.vectors import euclidean_distance, nearest_batch, nearest_index
 from orbweaver.operators import clustering as C
 from orbweaver.operators.kmeans_runs import best_of_runs, fit_runs
 
@@ -200,3 +200,12 @@ def test_fewer_points_than_centres(spark):
     assert sorted(fit.centers) == [[1.0, 2.0], [5.0, 5.0]] and fit.cost == 0
     with pytest.raises(ValueError, match="no points"):
         fit_runs(same.limit(0), [(2, 1)])
+
+
+def test_nearest_index_settles_what_single_precision_cannot():
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(300, 5)) + 1000
+    close = np.concatenate((rows[:20], rows[:20] + 1e-7, [[1e200] * 5]))  # centres that are equal, or too large, in single precision
+    exact = ((rows[:, None] - close[None]) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest_index(rows, close)[:20] == np.arange(20)).all()
+    assert (((rows - close[nearest_index(rows, close)]) ** 2).sum(axis=1) == pytest.approx(((rows - close[exact]) ** 2).sum(axis=1)))
