@@ -380,15 +380,13 @@ def anomaly_report(spark: SparkSession, conn_log: DataFrame, k: int = 10, n: int
     points = C.persisted(FE.numeric_features(SC.valid_connections(conn_log)))
     try:
         stats = FE.compute_feature_stats(points, SC.N_NUMERIC)
-        std = C.persisted(C.as_vectors(FE.standardize_features(points, stats)))
-        try:
-            fit = C.fit_kmeans(std, k, 20, 1e-4, seed)
-            FE.feature_stats_frame(spark, stats).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/stats")
-            C.centers_frame(spark, fit.centers).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/centers")
-            ranked = C.top_anomalies(C.assign(std.drop("vec"), fit.centers), n)
-            rows = ranked.select("rank", "rec_id", "label", "cluster", "distance").collect()
-        finally:
-            std.unpersist()
+        # not persisted: the fit keeps its own copy of the vectors, in the form it needs
+        std = FE.standardize_features(points, stats)
+        fit = C.fit_kmeans(C.as_vectors(std), k, 20, 1e-4, seed)
+        FE.feature_stats_frame(spark, stats).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/stats")
+        C.centers_frame(spark, fit.centers).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/centers")
+        ranked = C.top_anomalies(C.assign(std, fit.centers), n)
+        rows = ranked.select("rank", "rec_id", "label", "cluster", "distance").collect()
     finally:
         points.unpersist()
     return spark.createDataFrame(rows, "rank int, rec_id bigint, label string, cluster int, distance double")
