@@ -46,7 +46,7 @@ def test_a_row_is_not_rewritten_with_every_later_file(spark, scratch_dir):
     for i in range(8):
         rows = [(100 * i + j, f"{i}.txt", 100 * i + j, 7, i) for j in range(20)]
         merge_play_file(spark, lines_of(spark, rows), f"{i}.txt", scratch_dir, n_buckets=1)
-    written = spark.read.parquet(*[f"{scratch_dir}/totals/v={v}" for v in range(1, 9)]).count()
+    written = spark.read.parquet(f"{scratch_dir}/totals").count()
     assert written <= 20 * 8 * 3  # rewriting all rows each time takes 20 * 36
     got = {r["user"]: (r["plays_total"], r["n_lines"], r["last_file"]) for r in current_totals(spark, scratch_dir).collect()}
     assert got == {100 * i + j: (i, 1, f"{i}.txt") for i in range(8) for j in range(20)}
