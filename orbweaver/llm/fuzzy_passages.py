@@ -5,6 +5,8 @@
 2. Occurrences of a seed are joined, each with the seed's first and with its
    previous document. That is linear in the number of occurrences, however
    often a passage is repeated.
+   Every occurrence carries a bit for each of the words around it. They tell most chance
+   matches of five words from passages before any text is compared, and lose none.
 3. Within a pair of documents, matches in a row are merged, and the best chains of
    ordered matches are found under gap costs, with a Fenwick tree for the best
    predecessor.
@@ -60,13 +62,16 @@ GAP_COST = 0.1
 #: Words around a chain that take part in the alignment: a passage may have its seeds at one end.
 MARGIN = LEAST_WORDS
 
-MATCHES = ("doc", "other", "at", "other_at")
+#: Words on either side of a seed of which one bit is kept.
+AROUND = 32
+
+PLACES = "seed bigint, doc bigint, at int, around bigint"
+MATCHES = ("doc", "other", "at", "other_at", "near")
 CHAINS = "doc bigint, other bigint, first int, last int, other_first int, other_last int, steps array<int>"
 
 
-def base_seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def base_seeds(words: tb.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text and first word (counted within the text) of every seed, in order."""
-    words = tb.split_words(tb.LOWER[data], offsets)
     codes, at = tb.shingles(words, SEED_WORDS)
     if len(codes) < SEED_WINDOW:
         none = np.zeros(0, np.int64)
@@ -80,17 +85,39 @@ def base_seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return codes[chosen].view(np.int64), text[chosen], at[chosen] - words.first[text[chosen]]
 
 
-def with_places(code: np.ndarray, text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words_around(code: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A bit for each of the ``AROUND`` words before and after the seeds that begin at the words ``at``."""
+    bits = np.pad((code & np.uint64(1)).astype(np.uint64), (AROUND, AROUND + SEED_WORDS))
+    for step in (1, 2, 4, 8, 16):
+        bits = bits[:-step] | bits[step:] << np.uint64(step)
+    return (bits[at] | bits[at + AROUND + SEED_WORDS] << np.uint64(AROUND)).view(np.int64)
+
+
+def may_be_passage(around: np.ndarray, other_around: np.ndarray) -> np.ndarray:
+    """Whether enough words around two equal seeds may agree side by side.
+
+    Only unlike bits prove unlike words. A passage takes some words before the seed and some after it; those
+    beyond ``AROUND`` are taken to agree.
+    """
+    unlike = np.unpackbits((around ^ other_around).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    taken = np.append(np.arange(AROUND), MARGIN)  # words of one side; from AROUND on, more is always better
+    before, after = (np.pad(np.cumsum(side, axis=1), ((0, 0), (1, 0))) / (1 - LEAST_SHARE) - taken for side in (unlike[:, AROUND - 1::-1], unlike[:, AROUND:]))
+    after = np.minimum.accumulate(after[:, ::-1], axis=1)[:, ::-1]  # with so many words or more
+    return (before + after[:, np.searchsorted(taken, LEAST_WORDS - SEED_WORDS - taken)]).min(axis=1) <= SEED_WORDS + 1e-6
+
+
+def with_places(code: np.ndarray, text: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, ...]:
     """Seeds and, for those that a text holds several times, a name for their second, third, ... place.
 
+    ``more`` is the first word of each seed, and what else goes with it.
     So texts which repeat themselves are matched place by place.
     """
-    order = np.lexsort((at, code, text))
+    order = np.lexsort((more[0], code, text))
     new = np.append(True, (code[order][1:] != code[order][:-1]) | (text[order][1:] != text[order][:-1]))[:len(order)]
     turn = np.arange(len(order)) - np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
     again, turn = order[turn > 0], turn[turn > 0].astype(np.uint64)
     named = tb.mix(code[again].view(np.uint64) + tb.mix(turn)).view(np.int64)
-    return np.concatenate((code, named)), np.concatenate((text, text[again])), np.concatenate((at, at[again]))
+    return np.concatenate((code, named)), *(np.concatenate((c, c[again])) for c in (text, *more))
 
 
 def runs_of_seeds(code: np.ndarray, text: np.ndarray, at: np.ndarray, words: int) -> np.ndarray:
@@ -106,7 +133,7 @@ def runs_of_seeds(code: np.ndarray, text: np.ndarray, at: np.ndarray, words: int
 def _seed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, offsets in tb.slices(batch.column("text")):
-            code, _, _ = with_places(*base_seeds(data, offsets))
+            code, _, _ = with_places(*base_seeds(tb.split_words(tb.LOWER[data], offsets)))
             code, count = np.unique(code, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(code, pa.int64()), pa.array(count, pa.int64())], ["name", "n"])
 
@@ -117,26 +144,25 @@ def _match_batch(*columns: np.ndarray) -> pa.RecordBatch:
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From seeds sorted by hash, part and position: each one with the first and the previous document."""
-    last: tuple | None = None    # seed, document and word of the row before this batch
-    first: tuple | None = None   # document and word of that seed's first occurrence
+    last: tuple | None = None    # seed, document, word and words around it of the row before this batch
+    first: tuple | None = None   # document, word and words around it of that seed's first occurrence
     for batch in batches:
-        seed, part, doc, at = (batch.column(c).to_numpy() for c in ("seed", "part", "doc", "at"))
+        seed, part, doc, at, around = (batch.column(c).to_numpy() for c in ("seed", "part", "doc", "at", "around"))
         seed = seed ^ part << 56  # parts of one seed are groups of their own
         if not len(seed):
             continue
         if last is not None:  # two rows in front stand for what came before
             seed = np.concatenate(([last[0]] * 2, seed))
-            doc = np.concatenate(([first[0], last[1]], doc))
-            at = np.concatenate(([first[1], last[2]], at))
+            doc, at, around = (np.concatenate(([f, b], c)) for f, b, c in zip(first, last[1:], (doc, at, around)))
         new = np.append(True, seed[1:] != seed[:-1])
         opens = np.maximum.accumulate(np.where(new, np.arange(len(seed)), 0))
         rows = np.arange(0 if last is None else 2, len(seed))
         head = rows[doc[rows] != doc[opens[rows]]]
         before = rows[(rows > 0) & ~new[rows]]
         before = before[(doc[before] != doc[before - 1]) & (doc[before - 1] != doc[opens[before]])]
-        yield _match_batch(doc[head], doc[opens[head]], at[head], at[opens[head]])
-        yield _match_batch(doc[before], doc[before - 1], at[before], at[before - 1])
-        last, first = (seed[-1], doc[-1], at[-1]), (doc[opens[-1]], at[opens[-1]])
+        for row, other in ((head, opens[head]), (before, before - 1)):
+            yield _match_batch(doc[row], doc[other], at[row], at[other], may_be_passage(around[row], around[other]))
+        last, first = (seed[-1], doc[-1], at[-1], around[-1]), (doc[opens[-1]], at[opens[-1]], around[opens[-1]])
 
 
 class PrefixMaximum:
@@ -199,10 +225,10 @@ def chain(at: np.ndarray, other_at: np.ndarray, words: np.ndarray) -> list[list[
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From matches sorted by pair and position: chains to align."""
     def of_pairs(rows: np.ndarray) -> pa.RecordBatch | None:
-        doc, other, at, other_at = rows
+        doc, other, at, other_at, near = rows
         shift = other_at - at
         order = np.lexsort((at, shift, other, doc))
-        doc, other, at, other_at, shift = (x[order] for x in (doc, other, at, other_at, shift))
+        doc, other, at, other_at, near, shift = (x[order] for x in (doc, other, at, other_at, near, shift))
         pair = np.append(True, (doc[1:] != doc[:-1]) | (other[1:] != other[:-1]))
         opens = pair | np.append(True, (shift[1:] != shift[:-1]) | (at[1:] - at[:-1] > MOST_GAP + SEED_WORDS))
         begin = np.flatnonzero(opens)
@@ -210,10 +236,15 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = at[end] - at[begin] + SEED_WORDS
         of_pair = np.cumsum(pair)[begin]
         edges = np.flatnonzero(np.append(True, of_pair[1:] != of_pair[:-1]))
+        chance = (words == SEED_WORDS) & (np.maximum.reduceat(near, begin) == 0)  # nothing by itself, but may be part of a chain
+        ends = np.append(edges[1:], len(begin))
+        wanted = (ends - edges > 1) | ~chance[edges]
         found = []
-        for a, b in zip(edges, np.append(edges[1:], len(begin))):
+        for a, b in zip(edges[wanted], ends[wanted]):
             x, y, w = at[begin[a:b]], other_at[begin[a:b]], words[a:b]
             for steps in chain(x, y, w):
+                if len(steps) == 1 and chance[a + steps[0]]:
+                    continue
                 i, j = steps[0], steps[-1]
                 found.append((doc[begin[a]], other[begin[a]], x[i], x[j] + w[j], y[i], y[j] + w[j],
                               [int(v) for s in steps for v in (x[s] - x[i], y[s] - y[i], w[s])]))
@@ -223,7 +254,7 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               [c.split()[0] for c in CHAINS.split(", ")])
         return None
 
-    held = np.zeros((4, 0), np.int64)
+    held = np.zeros((len(MATCHES), 0), np.int64)
     for batch in batches:
         rows = np.concatenate((held, np.stack([batch.column(c).to_numpy().astype(np.int64) for c in MATCHES])), axis=1)
         if not rows.shape[1]:
@@ -316,11 +347,27 @@ def passages(same: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
+def enough_in_common(batch: pa.RecordBatch) -> np.ndarray:
+    """Which chains to align can hold a passage: for those of one match, enough words must agree side by side.
+
+    All rows are compared at once. Most chains are a chance match of five words and end here.
+    """
+    (a, ends), (b, other_ends) = ((data.view(np.uint16), at // 2) for data, at in (tb.text_buffer(batch.column(c)) for c in ("words", "other_words")))
+    x, y = (np.minimum(batch.column(c).to_numpy(), MARGIN) for c in ("first", "other_first"))
+    begin, other_begin = ends[:-1] + x - np.minimum(x, y), other_ends[:-1] + y - np.minimum(x, y)
+    single = batch.column("steps").value_lengths().to_numpy() == 3
+    length = np.where(single, np.minimum(ends[1:] - begin, other_ends[1:] - other_begin), 0)
+    row = np.repeat(np.arange(len(length)), length)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
+    common = np.bincount(row[a[begin[row] + place] == b[other_begin[row] + place]], minlength=len(length))
+    return ~single | (common >= LEAST_SHARE * LEAST_WORDS)
+
+
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "first_word", "end_word", "other_doc_id", "other_first_word", "other_end_word", "similarity"]
     for batch in batches:
         rows = []
-        for r in batch.to_pylist():
+        for r in batch.filter(pa.array(enough_in_common(batch))).to_pylist():
             a, b = np.frombuffer(r["words"], np.uint16), np.frombuffer(r["other_words"], np.uint16)
             skip, other_skip = max(0, r["first"] - MARGIN), max(0, r["other_first"] - MARGIN)
             x, y, same = align(a, b, r["first"] - skip, r["other_first"] - other_skip, np.array(r["steps"]).reshape(-1, 3))
@@ -358,8 +405,11 @@ def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             batch.column("at").flatten().to_numpy().astype(np.int64))
 
 
-def _place_batch(code: np.ndarray, doc: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(code, pa.int64()), pa.array(doc, pa.int64()), pa.array(at, pa.int32())], ["seed", "doc", "at"])
+def _place_batch(code: np.ndarray, doc: np.ndarray, at: np.ndarray, around: np.ndarray | None = None) -> pa.RecordBatch:
+    """Rows of ``PLACES``; without ``around``, all their matches are compared."""
+    around = np.zeros(len(code), np.int64) if around is None else around
+    return pa.RecordBatch.from_arrays([pa.array(code, pa.int64()), pa.array(doc, pa.int64()), pa.array(at, pa.int32()), pa.array(around, pa.int64())],
+                                      ["seed", "doc", "at", "around"])
 
 
 def _open(row: np.ndarray, at: np.ndarray, covered: list[list[dict] | None]) -> np.ndarray:
@@ -377,21 +427,20 @@ def _open(row: np.ndarray, at: np.ndarray, covered: list[list[dict] | None]) ->
 
 
 def _partners(places: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Matches of ``places`` (seed, doc, at) with the first and the previous document that hold the seed.
+    """Matches of ``places`` (PLACES) with the first and the previous document that hold the seed.
 
     Seeds in ``frequent`` (seed, frequent) are dealt out over groups, which are tied together by their first places.
     """
     # by document alone: all seeds of a passage then meet the same partners
     part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc"), F.lit(FREQUENT_PARTS))).otherwise(0)
-    found = places.join(small_side(frequent), "seed", "left").select("seed", part.alias("part"), "doc", "at", "frequent")
+    found = places.join(small_side(frequent), "seed", "left").select("seed", part.alias("part"), "doc", "at", "around", "frequent")
     matches = found.drop("frequent").repartition("seed", "part").sortWithinPartitions("seed", "part", "doc", "at").mapInArrow(
-        _matches, "doc bigint, other bigint, at int, other_at int")
+        _matches, "doc bigint, other bigint, at int, other_at int, near int")
     if frequent.isEmpty():
         return matches
-    place = F.min(F.struct("doc", "at"))
-    leaders = stored(found.where("frequent").groupBy("seed", "part").agg(place.alias("own")), "passage-leaders")
-    firsts = leaders.groupBy("seed").agg(F.min("own").alias("first"))
-    return matches.union(leaders.join(firsts, "seed").where("own.doc != first.doc").select("own.doc", "first.doc", "own.at", "first.at"))
+    leaders = found.where("frequent").groupBy("seed", "part").agg(F.min(F.struct("doc", "at")).alias("own"))
+    tied = leaders.withColumn("first", F.min("own").over(Window.partitionBy("seed"))).where("own.doc != first.doc")
+    return matches.union(tied.select("own.doc", "first.doc", "own.at", "first.at", F.lit(1)))
 
 
 def _run_matches(held: DataFrame, rows: DataFrame) -> DataFrame | None:
@@ -406,7 +455,7 @@ def _run_matches(held: DataFrame, rows: DataFrame) -> DataFrame | None:
                 yield _place_batch(*(x[wanted & (names != 0)] for x in (names, doc, at)))
 
     covered = stored(rows.groupBy(F.col("doc_id").alias("doc")).agg(F.collect_set(F.struct("first_word", "end_word")).alias("covered")), "passage-covered")
-    wanted = stored(held.join(small_side(covered), "doc", "left").mapInArrow(open_runs, "seed bigint, doc bigint, at int"), "passage-open")
+    wanted = stored(held.join(small_side(covered), "doc", "left").mapInArrow(open_runs, PLACES), "passage-open")
     if wanted.isEmpty():
         return None
     asked = held.sparkSession.sparkContext.broadcast(membership_filter(wanted.select(F.col("seed").alias("name"))))
@@ -419,7 +468,7 @@ def _run_matches(held: DataFrame, rows: DataFrame) -> DataFrame | None:
                 names = runs_of_seeds(code, row, at, words)
                 yield _place_batch(*(x[held_in_filter(asked.value, names) & (names != 0)] for x in (names, doc, at)))
 
-    places = held.mapInArrow(asked_runs, "seed bigint, doc bigint, at int")
+    places = held.mapInArrow(asked_runs, PLACES)
     frequent = stored(places.groupBy("seed").count().where(F.col("count") > FREQUENT).select("seed", F.lit(True).alias("frequent")), "passage-frequent-runs")
     return _partners(places, frequent).join(small_side(stored(wanted.select("doc").distinct(), "passage-open-docs")), "doc", "left_semi")
 
@@ -447,22 +496,25 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     def repeated_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in tb.slices(batch.column("text")):
-                code, text, at = base_seeds(data, offsets)
+                words = tb.split_words(tb.LOWER[data], offsets)
+                code, text, at = base_seeds(words)
                 found = held_in_filter(shared.value, code)
+                around = words_around(words.code, at[found] + words.first[text[found]])
                 edges = pa.array(np.searchsorted(text[found], np.arange(len(offsets))).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc").slice(first, len(offsets) - 1), pa.ListArray.from_arrays(edges, pa.array(code[found], pa.int64())),
-                    pa.ListArray.from_arrays(edges, pa.array(at[found], pa.int32()))], ["doc", "seeds", "at"])
+                    pa.ListArray.from_arrays(edges, pa.array(at[found], pa.int32())), pa.ListArray.from_arrays(edges, pa.array(around))],
+                    ["doc", "seeds", "at", "around"])
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            code, row, at = with_places(*_flat(batch))
+            code, row, at, around = with_places(*_flat(batch), batch.column("around").flatten().to_numpy())
             found = held_in_filter(shared.value, code)
-            yield _place_batch(code[found], batch.column("doc").to_numpy()[row[found]], at[found])
+            yield _place_batch(code[found], batch.column("doc").to_numpy()[row[found]], at[found], around[found])
 
-    held = stored(texts.mapInArrow(repeated_seeds, "doc bigint, seeds array<bigint>, at array<int>").where("size(seeds) > 0"), "passage-seeds-held")
-    rows = stored(_passages_of(_partners(held.mapInArrow(places, "seed bigint, doc bigint, at int"), frequent), texts), "passage-rows")
-    more = _run_matches(held, rows)
+    held = stored(texts.mapInArrow(repeated_seeds, "doc bigint, seeds array<bigint>, at array<int>, around array<bigint>").where("size(seeds) > 0"), "passage-seeds-held")
+    rows = stored(_passages_of(_partners(held.mapInArrow(places, PLACES), frequent), texts), "passage-rows")
+    more = _run_matches(held.drop("around"), rows)
     if more is not None:
         rows = rows.union(_widest(_passages_of(more, texts)))
     return rows.distinct()

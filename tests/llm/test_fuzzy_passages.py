@@ -117,6 +117,23 @@ def test_a_passage_that_repeats_itself_is_found_whole(spark):
     assert (0, 132, 1, 70, 202) in {(r.first_word, r.end_word, r.other_doc_id, r.other_first_word, r.other_end_word) for r in found}
 
 
+def test_bits_of_the_words_around_a_seed_rule_out_chance_matches_only():
+    draw = np.random.default_rng(7)
+    ruled_out = passages = 0
+    for i in range(3000):
+        a = draw.integers(0, 2**16, 105).astype(np.uint64)
+        b = np.where(draw.random(105) < (0.0, 0.7, 0.8, 0.85)[i % 4], a, draw.integers(0, 2**16, 105).astype(np.uint64))
+        if i % 8 > 3:  # alike on one side only
+            b[55:] = draw.integers(0, 2**16, 50)
+        b[50:55] = a[50:55]
+        may_be = fuzzy.may_be_passage(*(fuzzy.words_around(words, np.array([50])) for words in (a, b)))[0]
+        found = bool(fuzzy.passages(a == b))
+        assert may_be or not found
+        passages += found
+        ruled_out += i % 4 == 0 and not may_be
+    assert passages > 500 and ruled_out > 650
+
+
 def test_odd_rows(odd_documents, no_documents):
     found = fuzzy.shared_passages(odd_documents).collect()
     assert {(r.doc_id, r.other_doc_id, r.first_word, r.end_word) for r in found} == {(7, 1, 0, 80)}
