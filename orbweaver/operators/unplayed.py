@@ -19,12 +19,19 @@ def by_neighbours(played: DataFrame, similar: DataFrame, n: int) -> DataFrame:
 
     The score sums the similarities; ``because`` is the played artist with the highest one (ties to the
     lower id). Scores are compared by 9 decimals, ties go to the lower id.
+
+    Each played artist travels to its user once, with its whole list and itself as a mark of what is
+    played. So candidates are neither shuffled one by one nor joined with the played artists again.
     """
-    reason = F.max(F.struct("similarity", (-F.col("artist")).alias("order")))
-    scored = played.join(similar.select("artist", "similar_artist", "similarity"), "artist").groupBy("user", "similar_artist").agg(
-        F.sum("similarity").alias("score"), reason.alias("reason")).withColumnRenamed("similar_artist", "artist")
+    lists = similar.groupBy("artist").agg(F.collect_list(F.struct("similar_artist", "similarity")).alias("similar"))
+    itself = F.array(F.struct(F.col("artist").alias("similar_artist"), F.lit(None).cast("double").alias("similarity")))
+    candidates = played.join(lists, "artist", "left").repartition("user").select(
+        "user", F.col("artist").alias("own"), F.explode(F.concat(itself, F.coalesce("similar", F.array()))).alias("s"))
+    reason = F.max(F.struct("s.similarity", (-F.col("own")).alias("order")))
+    scored = candidates.groupBy("user", F.col("s.similar_artist").alias("artist")).agg(
+        F.sum("s.similarity").alias("score"), reason.alias("reason"), F.bool_or(F.col("own") == F.col("s.similar_artist")).alias("played"))
     best = Window.partitionBy("user").orderBy(F.round("score", 9).desc(), "artist")
-    return scored.join(played, ["user", "artist"], "left_anti").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+    return scored.where("not played").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
         "user", "rank", "artist", "score", (-F.col("reason.order")).alias("because"))
 
 

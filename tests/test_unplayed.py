@@ -41,6 +41,24 @@ def test_popular_and_factor_lists_match_brute_force(spark, plays):
     assert unplayed.by_factors(lines.select("user", "artist").limit(0), *frames, 4).isEmpty()
 
 
+def test_neighbour_lists_match_brute_force_and_ship_whole_lists(spark, plays):
+    rng = np.random.default_rng(6)
+    similar = [(a, int(b), float(rng.integers(1, 9)) / 8) for a in range(0, 40, 2) for b in rng.permutation(45)[:6] if a != b]
+    played = spark.createDataFrame([p[:2] for p in plays], "user int, artist int")
+    found = unplayed.by_neighbours(played, spark.createDataFrame(similar, "artist int, similar_artist int, similarity double"), 4)
+    expected = set()
+    for user in range(13):
+        own, scores = {a for u, a, _ in plays if u == user}, {}
+        for a, b, similarity in similar:
+            if a in own and b not in own:
+                scores.setdefault(b, []).append((similarity, -a))
+        for rank, b in enumerate(sorted(scores, key=lambda b: (-sum(s for s, _ in scores[b]), b))[:4], 1):
+            expected.add((user, rank, b, sum(s for s, _ in scores[b]), -max(scores[b])[1]))
+    assert {tuple(r) for r in found.collect()} == expected
+    # there are far more candidates than played artists, so only the latter are sent to their users
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(user") == 1
+
+
 def test_list_quality_counts_artists_taken_up_later(spark, plays, scratch_dir):
     lines = spark.createDataFrame(plays, "user int, artist int, plays int").withColumn("plays", F.col("plays").cast("double"))
     late = (F.col("artist") + F.col("user")) % 3 == 0
