@@ -31,7 +31,7 @@ without a doc_id are left out. Rows that share a doc_id are one document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +65,7 @@ MARGIN = LEAST_WORDS
 #: Words on either side of a seed of which one bit is kept.
 AROUND = 32
 
-PLACES = "seed bigint, doc bigint, at int, around bigint"
+PLACES = "seed bigint, doc bigint, at int, around bigint, frequent boolean"
 MATCHES = ("doc", "other", "at", "other_at", "near")
 CHAINS = "doc bigint, other bigint, first int, last int, other_first int, other_last int, steps array<int>"
 
@@ -106,13 +106,23 @@ def may_be_passage(around: np.ndarray, other_around: np.ndarray) -> np.ndarray:
     return (before + after[:, np.searchsorted(taken, LEAST_WORDS - SEED_WORDS - taken)]).min(axis=1) <= SEED_WORDS + 1e-6
 
 
+def is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in the ascending array ``ordered``."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def with_places(code: np.ndarray, text: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, ...]:
     """Seeds and, for those that a text holds several times, a name for their second, third, ... place.
 
     ``more`` is the first word of each seed, and what else goes with it.
     So texts which repeat themselves are matched place by place.
     """
-    order = np.lexsort((more[0], code, text))
+    own = code.view(np.uint64) ^ tb.mix(text.astype(np.uint64) + np.uint64(1))
+    ordered = np.sort(own)
+    order = np.flatnonzero(is_among(own, np.unique(ordered[1:][ordered[1:] == ordered[:-1]])))  # few seeds stand twice in a text
+    order = order[np.lexsort((more[0][order], code[order], text[order]))]
     new = np.append(True, (code[order][1:] != code[order][:-1]) | (text[order][1:] != text[order][:-1]))[:len(order)]
     turn = np.arange(len(order)) - np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
     again, turn = order[turn > 0], turn[turn > 0].astype(np.uint64)
@@ -142,17 +152,20 @@ def _match_batch(*columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i < 2 else pa.int32()) for i, c in enumerate(columns)], list(MATCHES))
 
 
-def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From seeds sorted by hash, part and position: each one with the first and the previous document."""
+def _matches(batches: Iterator[pa.RecordBatch], frequent: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
+    """From seeds sorted by hash, part and position: each one with the first and the previous document.
+
+    The parts of a seed in ``frequent`` (seed, document and word of its first place) are tied together by their first places.
+    """
     last: tuple | None = None    # seed, document, word and words around it of the row before this batch
     first: tuple | None = None   # document, word and words around it of that seed's first occurrence
     for batch in batches:
-        seed, part, doc, at, around = (batch.column(c).to_numpy() for c in ("seed", "part", "doc", "at", "around"))
-        seed = seed ^ part << 56  # parts of one seed are groups of their own
+        name, part, doc, at, around = (batch.column(c).to_numpy() for c in ("seed", "part", "doc", "at", "around"))
+        seed = name ^ part << 56  # parts of one seed are groups of their own
         if not len(seed):
             continue
         if last is not None:  # two rows in front stand for what came before
-            seed = np.concatenate(([last[0]] * 2, seed))
+            name, seed = (np.concatenate(([last[0]] * 2, c)) for c in (name, seed))
             doc, at, around = (np.concatenate(([f, b], c)) for f, b, c in zip(first, last[1:], (doc, at, around)))
         new = np.append(True, seed[1:] != seed[:-1])
         opens = np.maximum.accumulate(np.where(new, np.arange(len(seed)), 0))
@@ -162,6 +175,12 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = before[(doc[before] != doc[before - 1]) & (doc[before - 1] != doc[opens[before]])]
         for row, other in ((head, opens[head]), (before, before - 1)):
             yield _match_batch(doc[row], doc[other], at[row], at[other], may_be_passage(around[row], around[other]))
+        if len(frequent[0]):
+            leader = rows[new[rows]]
+            leader = leader[is_among(name[leader], frequent[0])]
+            _, first_doc, first_at = (c[np.searchsorted(frequent[0], name[leader])] for c in frequent)
+            tied = doc[leader] != first_doc
+            yield _match_batch(doc[leader[tied]], first_doc[tied], at[leader[tied]], first_at[tied], np.ones(int(tied.sum()), np.int32))
         last, first = (seed[-1], doc[-1], at[-1], around[-1]), (doc[opens[-1]], at[opens[-1]], around[opens[-1]])
 
 
@@ -224,7 +243,7 @@ def chain(at: np.ndarray, other_at: np.ndarray, words: np.ndarray) -> list[list[
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From matches sorted by pair and position: chains to align."""
-    def of_pairs(rows: np.ndarray) -> pa.RecordBatch | None:
+    def of_pairs(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         doc, other, at, other_at, near = rows
         shift = other_at - at
         order = np.lexsort((at, shift, other, doc))
@@ -238,9 +257,17 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.flatnonzero(np.append(True, of_pair[1:] != of_pair[:-1]))
         chance = (words == SEED_WORDS) & (np.maximum.reduceat(near, begin) == 0)  # nothing by itself, but may be part of a chain
         ends = np.append(edges[1:], len(begin))
-        wanted = (ends - edges > 1) | ~chance[edges]
+        kinds = [pa.int64()] * 2 + [pa.int32()] * 4 + [pa.list_(pa.int32())]
+        names = [c.split()[0] for c in CHAINS.split(", ")]
+        alone = edges[(ends - edges == 1) & ~chance[edges]]  # pairs with one run of matches: most of them, and a chain each
+        if len(alone):
+            i, w = begin[alone], words[alone]
+            steps = pa.ListArray.from_arrays(pa.array(np.arange(0, 3 * len(i) + 1, 3), pa.int32()), pa.array(
+                np.stack((0 * w, 0 * w, w), axis=1).ravel(), pa.int32()))
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(
+                (doc[i], other[i], at[i], at[i] + w, other_at[i], other_at[i] + w), kinds)), steps], names)
         found = []
-        for a, b in zip(edges[wanted], ends[wanted]):
+        for a, b in zip(edges[ends - edges > 1], ends[ends - edges > 1]):
             x, y, w = at[begin[a:b]], other_at[begin[a:b]], words[a:b]
             for steps in chain(x, y, w):
                 if len(steps) == 1 and chance[a + steps[0]]:
@@ -249,10 +276,7 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found.append((doc[begin[a]], other[begin[a]], x[i], x[j] + w[j], y[i], y[j] + w[j],
                               [int(v) for s in steps for v in (x[s] - x[i], y[s] - y[i], w[s])]))
         if found:
-            kinds = [pa.int64()] * 2 + [pa.int32()] * 4 + [pa.list_(pa.int32())]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)],
-                                              [c.split()[0] for c in CHAINS.split(", ")])
-        return None
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
 
     held = np.zeros((len(MATCHES), 0), np.int64)
     for batch in batches:
@@ -261,11 +285,11 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         last = np.flatnonzero((rows[0] != rows[0, -1]) | (rows[1] != rows[1, -1]))
         cut = int(last[-1]) + 1 if len(last) else 0
-        if cut and (done := of_pairs(rows[:, :cut])):
-            yield done
+        if cut:
+            yield from of_pairs(rows[:, :cut])
         held = rows[:, cut:]
-    if held.shape[1] and (done := of_pairs(held)):
-        yield done
+    if held.shape[1]:
+        yield from of_pairs(held)
 
 
 def _region_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -328,13 +352,15 @@ def passages(same: np.ndarray) -> list[tuple[int, int]]:
     found, left = [], [(0, len(same))]
     while left:
         low, high = left.pop()
+        if high - low < LEAST_WORDS:
+            continue
         hits = np.flatnonzero(same[low:high])
         if len(hits) < LEAST_SHARE * LEAST_WORDS:
             continue
         score = np.append(0, np.cumsum(np.where(same[low:high], 1, -2)))
         end = int((score - np.minimum.accumulate(score)).argmax())
         begin = end - int(score[:end + 1][::-1].argmin())
-        if end - begin < LEAST_WORDS or same[low + begin:low + end].mean() < LEAST_SHARE:
+        if end - begin < LEAST_WORDS or np.count_nonzero(same[low + begin:low + end]) / (end - begin) < LEAST_SHARE:
             # hits i to j are alike enough if the surplus after j is no less than before i
             surplus = np.arange(len(hits)) - LEAST_SHARE * hits
             after = np.maximum.accumulate((surplus + 1 - LEAST_SHARE)[::-1])[::-1]
@@ -373,7 +399,7 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x, y, same = align(a, b, r["first"] - skip, r["other_first"] - other_skip, np.array(r["steps"]).reshape(-1, 3))
             for i, j in passages(same):
                 if x[j - 1] + 1 - x[i] >= LEAST_WORDS:
-                    rows.append((r["doc"], x[i] + skip, x[j - 1] + 1 + skip, r["other"], y[i] + other_skip, y[j - 1] + 1 + other_skip, same[i:j].mean()))
+                    rows.append((r["doc"], x[i] + skip, x[j - 1] + 1 + skip, r["other"], y[i] + other_skip, y[j - 1] + 1 + other_skip, np.count_nonzero(same[i:j]) / (j - i)))
         if rows:
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
@@ -405,11 +431,28 @@ def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             batch.column("at").flatten().to_numpy().astype(np.int64))
 
 
-def _place_batch(code: np.ndarray, doc: np.ndarray, at: np.ndarray, around: np.ndarray | None = None) -> pa.RecordBatch:
-    """Rows of ``PLACES``; without ``around``, all their matches are compared."""
-    around = np.zeros(len(code), np.int64) if around is None else around
-    return pa.RecordBatch.from_arrays([pa.array(code, pa.int64()), pa.array(doc, pa.int64()), pa.array(at, pa.int32()), pa.array(around, pa.int64())],
-                                      ["seed", "doc", "at", "around"])
+def _frequent_places(held: DataFrame, places: Callable, seeds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Seed (ascending), document and word of the first place of each frequent seed.
+
+    ``places`` gives (seed, doc, at, around) for a batch of ``held``, if asked only for what begins with one of ``seeds``.
+    Fewer than one place in ``FREQUENT`` is returned.
+    """
+    if not len(seeds):
+        return (seeds,) * 3
+    asked = held.sparkSession.sparkContext.broadcast(seeds)
+
+    def first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for seed, doc, at, _ in places(batch, asked.value):
+                order = np.lexsort((at, doc, seed))
+                seed, first, count = np.unique(seed[order], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(seed), pa.array(count, pa.int64()), pa.array(doc[order][first]), pa.array(at[order][first], pa.int32())],
+                                                 ["seed", "n", "doc", "at"])
+
+    found = held.mapInArrow(first_places, "seed bigint, n bigint, doc bigint, at int").groupBy("seed").agg(
+        F.sum("n").alias("n"), F.min(F.struct("doc", "at")).alias("first"))
+    table = found.where(F.col("n") > FREQUENT).select("seed", "first.doc", "first.at").toArrow().sort_by("seed")
+    return tuple(table.column(c).to_numpy() for c in range(3))
 
 
 def _open(row: np.ndarray, at: np.ndarray, covered: list[list[dict] | None]) -> np.ndarray:
@@ -426,24 +469,27 @@ def _open(row: np.ndarray, at: np.ndarray, covered: list[list[dict] | None]) ->
     return found
 
 
-def _partners(places: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Matches of ``places`` (PLACES) with the first and the previous document that hold the seed.
+def _partners(held: DataFrame, places: Callable, seeds: np.ndarray) -> DataFrame:
+    """Matches of the ``places`` in ``held`` with the first and the previous document that hold the seed.
 
-    Seeds in ``frequent`` (seed, frequent) are dealt out over groups, which are tied together by their first places.
+    Frequent seeds are dealt out over groups, which are tied together by their first places. All of them begin with one of ``seeds``.
     """
+    frequent = held.sparkSession.sparkContext.broadcast(_frequent_places(held, places, seeds))
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for columns in places(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(
+                    (*columns, is_among(columns[0], frequent.value[0])), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.bool_()))],
+                    [c.split()[0] for c in PLACES.split(", ")])
+
     # by document alone: all seeds of a passage then meet the same partners
-    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc"), F.lit(FREQUENT_PARTS))).otherwise(0)
-    found = places.join(small_side(frequent), "seed", "left").select("seed", part.alias("part"), "doc", "at", "around", "frequent")
-    matches = found.drop("frequent").repartition("seed", "part").sortWithinPartitions("seed", "part", "doc", "at").mapInArrow(
-        _matches, "doc bigint, other bigint, at int, other_at int, near int")
-    if frequent.isEmpty():
-        return matches
-    leaders = found.where("frequent").groupBy("seed", "part").agg(F.min(F.struct("doc", "at")).alias("own"))
-    tied = leaders.withColumn("first", F.min("own").over(Window.partitionBy("seed"))).where("own.doc != first.doc")
-    return matches.union(tied.select("own.doc", "first.doc", "own.at", "first.at", F.lit(1)))
-
-
-def _run_matches(held: DataFrame, rows: DataFrame) -> DataFrame | None:
+    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc"), F.lit(FREQUENT_PARTS))).otherwise(0).alias("part")
+    return held.mapInArrow(marked, PLACES).select("seed", part, "doc", "at", "around").repartition("seed", "part").sortWithinPartitions(
+        "seed", "part", "doc", "at").mapInArrow(lambda batches: _matches(batches, frequent.value), "doc bigint, other bigint, at int, other_at int, near int")
+
+
+def _run_matches(held: DataFrame, rows: DataFrame, frequent: np.ndarray) -> DataFrame | None:
     """Matches of runs of seeds, for documents of ``held`` (doc, seeds, at) with long stretches outside the passages in ``rows``."""
     def open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -452,25 +498,26 @@ def _run_matches(held: DataFrame, rows: DataFrame) -> DataFrame | None:
             doc = batch.column("doc").to_numpy()[row]
             for words in RUN_WORDS:
                 names = runs_of_seeds(code, row, at, words)
-                yield _place_batch(*(x[wanted & (names != 0)] for x in (names, doc, at)))
+                found = wanted & (names != 0)
+                yield pa.RecordBatch.from_arrays([pa.array(names[found]), pa.array(doc[found])], ["seed", "doc"])
 
     covered = stored(rows.groupBy(F.col("doc_id").alias("doc")).agg(F.collect_set(F.struct("first_word", "end_word")).alias("covered")), "passage-covered")
-    wanted = stored(held.join(small_side(covered), "doc", "left").mapInArrow(open_runs, PLACES), "passage-open")
+    wanted = stored(held.join(small_side(covered), "doc", "left").mapInArrow(open_runs, "seed bigint, doc bigint"), "passage-open")
     if wanted.isEmpty():
         return None
     asked = held.sparkSession.sparkContext.broadcast(membership_filter(wanted.select(F.col("seed").alias("name"))))
 
-    def asked_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            code, row, at = _flat(batch)
-            doc = batch.column("doc").to_numpy()[row]
-            for words in RUN_WORDS:
-                names = runs_of_seeds(code, row, at, words)
-                yield _place_batch(*(x[held_in_filter(asked.value, names) & (names != 0)] for x in (names, doc, at)))
+    def asked_runs(batch: pa.RecordBatch, seeds: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+        code, row, at = _flat(batch)
+        doc = batch.column("doc").to_numpy()[row]
+        begins = np.arange(len(code)) if seeds is None else np.flatnonzero(is_among(code, seeds))
+        for words in RUN_WORDS if len(begins) else ():
+            names = runs_of_seeds(code, row, at, words)[begins]
+            found = held_in_filter(asked.value, names) & (names != 0)
+            yield names[found], doc[begins[found]], at[begins[found]], np.zeros(int(found.sum()), np.int64)  # all their matches are compared
 
-    places = held.mapInArrow(asked_runs, PLACES)
-    frequent = stored(places.groupBy("seed").count().where(F.col("count") > FREQUENT).select("seed", F.lit(True).alias("frequent")), "passage-frequent-runs")
-    return _partners(places, frequent).join(small_side(stored(wanted.select("doc").distinct(), "passage-open-docs")), "doc", "left_semi")
+    # a run is no more frequent than the seed it begins with
+    return _partners(held, asked_runs, frequent).join(small_side(stored(wanted.select("doc").distinct(), "passage-open-docs")), "doc", "left_semi")
 
 
 def _widest(rows: DataFrame) -> DataFrame:
@@ -491,7 +538,7 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     counts = texts.mapInArrow(_seed_counts, "name bigint, n bigint").groupBy("name").agg(F.sum("n").alias("n"))
     repeated = stored(counts.where("n > 1"), "passage-seeds")
     shared = texts.sparkSession.sparkContext.broadcast(membership_filter(repeated))
-    frequent = stored(repeated.where(F.col("n") > FREQUENT).select(F.col("name").alias("seed"), F.lit(True).alias("frequent")), "passage-frequent")
+    frequent = np.sort(repeated.where(F.col("n") > FREQUENT).select("name").toArrow().column(0).to_numpy())
 
     def repeated_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -506,15 +553,14 @@ def shared_passages(docs: DataFrame) -> DataFrame:
                     pa.ListArray.from_arrays(edges, pa.array(at[found], pa.int32())), pa.ListArray.from_arrays(edges, pa.array(around))],
                     ["doc", "seeds", "at", "around"])
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            code, row, at, around = with_places(*_flat(batch), batch.column("around").flatten().to_numpy())
-            found = held_in_filter(shared.value, code)
-            yield _place_batch(code[found], batch.column("doc").to_numpy()[row[found]], at[found], around[found])
+    def places(batch: pa.RecordBatch, seeds: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+        code, row, at, around = with_places(*_flat(batch), batch.column("around").flatten().to_numpy())
+        found = held_in_filter(shared.value, code) if seeds is None else is_among(code, seeds)
+        yield code[found], batch.column("doc").to_numpy()[row[found]], at[found], around[found]
 
     held = stored(texts.mapInArrow(repeated_seeds, "doc bigint, seeds array<bigint>, at array<int>, around array<bigint>").where("size(seeds) > 0"), "passage-seeds-held")
-    rows = stored(_passages_of(_partners(held.mapInArrow(places, PLACES), frequent), texts), "passage-rows")
-    more = _run_matches(held.drop("around"), rows)
+    rows = stored(_passages_of(_partners(held, places, frequent), texts), "passage-rows")
+    more = _run_matches(held.drop("around"), rows, frequent)
     if more is not None:
         rows = rows.union(_widest(_passages_of(more, texts)))
     return rows.distinct()

@@ -138,3 +138,20 @@ def test_odd_rows(odd_documents, no_documents):
     found = fuzzy.shared_passages(odd_documents).collect()
     assert {(r.doc_id, r.other_doc_id, r.first_word, r.end_word) for r in found} == {(7, 1, 0, 80)}
     assert fuzzy.shared_passages(no_documents).count() == 0
+
+
+def test_frequent_seeds_are_tied_without_a_join(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "FREQUENT", 5)
+    partners, plans = fuzzy._partners, []
+
+    def recorded(*args):
+        matches = partners(*args)
+        plans.append(matches._jdf.queryExecution().optimizedPlan().toString())
+        return matches
+
+    monkeypatch.setattr(fuzzy, "_partners", recorded)
+    passage = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([f"a{i}-{k}" for k in range(30)] + passage)) for i in range(40)]
+    found = fuzzy.shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)).collect()
+    assert {r.doc_id for r in found} == set(range(1, 40))
+    assert plans and not any("Join" in plan for plan in plans)
