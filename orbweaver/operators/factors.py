@@ -25,15 +25,15 @@ BLOCK_ITEMS, GROUP_RESULTS = 8192, 500_000
 #: Users and items whose scores are held in memory together.
 TILE_USERS, TILE_ITEMS = 64, 2048
 
-BEST_SCHEMA = "user int, features array<double>, artists array<int>, scores array<double>"
-_BEST_TYPES = {"user": pa.int32(), "features": pa.list_(pa.float64()), "artists": pa.list_(pa.int32()), "scores": pa.list_(pa.float64())}
+BEST_SCHEMA = "user int, features array<double>, left_out array<int>, artists array<int>, scores array<double>"
+_BEST_TYPES = {"user": pa.int32(), "features": pa.list_(pa.float64()), "left_out": pa.list_(pa.int32()), "artists": pa.list_(pa.int32()), "scores": pa.list_(pa.float64())}
 
 
 def _dot(users: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """Scores of all users and items, summed in position order so that equal vectors get equal scores."""
-    scores = np.zeros((len(users), len(items)))
+    """The score of each user with the item in the same row, summed in position order so that equal vectors get equal scores."""
+    scores = np.zeros(len(users))
     for k in range(users.shape[1]):
-        scores += users[:, k:k + 1] * items[:, k]
+        scores += users[:, k] * items[:, k]
     return scores
 
 
@@ -46,22 +46,34 @@ def _first_n(user: np.ndarray, score: np.ndarray, item: np.ndarray, n: int) -> t
 
 
 def _improve(vectors: np.ndarray, best: np.ndarray, ids: np.ndarray, items: np.ndarray, item_ids: np.ndarray,
-             lengths: np.ndarray) -> None:
-    """Merge ``items``, longest first, into the best scores and ids of each user (in place)."""
+             lengths: np.ndarray, left_out: tuple[np.ndarray, np.ndarray]) -> None:
+    """Merge ``items``, longest first, into the best scores and ids of each user (in place).
+
+    ``left_out`` holds users and places of items that they are not to get, in order of place.
+    A matrix product estimates all scores; only those that may be among the best are taken exactly.
+    """
     n = best.shape[1]
     reach = np.sqrt((vectors ** 2).sum(axis=1)) * (1 + 1e-9)
+    unit = 4 * (vectors.shape[1] + 4) * np.finfo(np.float64).eps
     for at in range(0, len(items), TILE_ITEMS):
         active = np.flatnonzero(reach * lengths[at] >= best[:, -1])
         if not len(active):
             return
         part, part_ids = items[at:at + TILE_ITEMS], item_ids[at:at + TILE_ITEMS]
-        scores = _dot(vectors[active], part)
+        scores = vectors[active] @ part.T
+        first, last = np.searchsorted(left_out[1], (at, at + len(part)))
+        row = np.full(len(vectors), -1)
+        row[active] = np.arange(len(active))
+        row, place = row[left_out[0][first:last]], left_out[1][first:last] - at
+        scores[row[row >= 0], place[row >= 0]] = -np.inf
         least = best[active, -1]
-        if len(part) > n:
+        if len(part) > n and np.count_nonzero(scores >= least[:, None]) > 2 * n * len(active):
             least = np.maximum(least, np.partition(scores, -n, axis=1)[:, -n])
+        least = np.maximum(least - unit * reach[active] * lengths[at], np.finfo(np.float64).min)
         user, item = np.nonzero(scores >= least[:, None])
+        exact = _dot(vectors[active[user]], part[item])
         user = np.concatenate((user, np.repeat(np.arange(len(active)), n)))
-        score = np.concatenate((scores[user[:len(item)], item], best[active].ravel()))
+        score = np.concatenate((exact, best[active].ravel()))
         item = np.concatenate((part_ids[item], ids[active].ravel()))
         kept, place = _first_n(user, score, item, n)
         best[active[user[kept]], place], ids[active[user[kept]], place] = score[kept], item[kept]
@@ -106,27 +118,37 @@ def _improved(users: pa.Table, blocks: pa.Table, n: int) -> pa.Table:
     if not users.num_rows:
         return pa.table({name: pa.array([], kind) for name, kind in _BEST_TYPES.items()})
     users, blocks = users.combine_chunks(), blocks.sort_by("block")
-    vectors, scores, artists = (matrix_of(users[c].combine_chunks()) for c in ("features", "scores", "artists"))
-    short = ((0, 0), (0, n - scores.shape[1]))
-    best, ids = np.pad(scores, short, constant_values=-np.inf), np.pad(artists.astype(np.int64), short, constant_values=np.iinfo(np.int64).max)
+    vectors = matrix_of(users["features"].combine_chunks())
+    scores, artists = (users[c].combine_chunks() for c in ("scores", "artists"))
+    filled = np.arange(n) < scores.value_lengths().to_numpy()[:, None]
+    best, ids = np.full(filled.shape, -np.inf), np.full(filled.shape, np.iinfo(np.int64).max)
+    best[filled], ids[filled] = scores.flatten().to_numpy(), artists.flatten().to_numpy()
     item_ids = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in blocks["ids"]])
     items = np.concatenate([np.frombuffer(x.as_buffer()) for x in blocks["vectors"]]).reshape(len(item_ids), -1)
     lengths = np.sqrt((items ** 2).sum(axis=1))
+    by_id = np.argsort(item_ids)
+    left_out = users["left_out"].combine_chunks()
+    ends, left_out = np.append(0, np.cumsum(left_out.value_lengths().to_numpy())), left_out.flatten().to_numpy()
     for at in range(0, len(vectors), TILE_USERS):
         tile = slice(at, at + TILE_USERS)
-        _improve(vectors[tile], best[tile], ids[tile], items, item_ids, lengths)
-    filled = int((best[0] > -np.inf).sum())
-    edges = pa.array(np.arange(0, len(vectors) * filled + 1, filled, dtype=np.int32)) if filled else pa.array(np.zeros(len(vectors) + 1, np.int32))
-    return pa.table({"user": users["user"], "features": users["features"],
-                     "artists": pa.ListArray.from_arrays(edges, pa.array(ids[:, :filled].ravel().astype(np.int32))),
-                     "scores": pa.ListArray.from_arrays(edges, pa.array(best[:, :filled].ravel()))})
-
-
-def best_items(users: DataFrame, items: DataFrame, n: int) -> DataFrame:
+        edges = ends[at:at + TILE_USERS + 1]
+        unwanted = left_out[edges[0]:edges[-1]]
+        place = by_id[np.minimum(np.searchsorted(item_ids, unwanted, sorter=by_id), len(by_id) - 1)]
+        here = np.flatnonzero(item_ids[place] == unwanted)
+        here = here[np.argsort(place[here])]
+        _improve(vectors[tile], best[tile], ids[tile], items, item_ids, lengths, (np.repeat(np.arange(len(edges) - 1), np.diff(edges))[here], place[here]))
+    filled = best > -np.inf
+    edges = pa.array(np.append(0, np.cumsum(filled.sum(axis=1))).astype(np.int32))
+    return pa.table({"user": users["user"], "features": users["features"], "left_out": users["left_out"],
+                     "artists": pa.ListArray.from_arrays(edges, pa.array(ids[filled].astype(np.int32))),
+                     "scores": pa.ListArray.from_arrays(edges, pa.array(best[filled]))})
+
+
+def best_items(users: DataFrame, items: DataFrame, n: int, left_out: DataFrame | None = None) -> DataFrame:
     """``(user, rank, artist, score)``: the ``n`` items with the highest dot product, ties to the lower id.
 
     Both inputs are ``(id, features)``; rows without features are left out. Users get fewer
-    rows only if there are fewer items.
+    rows only if there are fewer items. ``left_out`` holds distinct pairs (user, artist) that are not to be found.
 
     Items are stored as blocks in order of vector length. In each round, Spark brings the next
     blocks together with every group of users that are still open; neither passes through the
@@ -136,8 +158,14 @@ def best_items(users: DataFrame, items: DataFrame, n: int) -> DataFrame:
     shared_root(spark)
     vectors = F.col("features").cast("array<double>").alias("features")
     blocks = _stored_blocks(items.where("features is not null").select("id", vectors))
-    found = users.where("features is not null").select(
-        F.col("id").cast("int").alias("user"), vectors, F.array().cast("array<int>").alias("artists"),
+    wanted = users.where("features is not null").select(F.col("id").cast("int").alias("user"), vectors)
+    if left_out is None:
+        wanted = wanted.withColumn("left_out", F.array().cast("array<int>"))
+    else:
+        lists = left_out.groupBy(F.col("user").cast("int").alias("user")).agg(F.collect_list(F.col("artist").cast("int")).alias("left_out"))
+        wanted = wanted.join(lists, "user", "left").withColumn("left_out", F.coalesce("left_out", F.array().cast("array<int>")))
+    found = wanted.select(
+        "user", "features", "left_out", F.array().cast("array<int>").alias("artists"),
         F.array().cast("array<double>").alias("scores")).checkpoint(eager=True)
     groups = max(spark.sparkContext.defaultParallelism, -(-found.count() * n // GROUP_RESULTS))
     group = F.pmod(F.xxhash64("user"), F.lit(groups)).cast("int").alias("group")

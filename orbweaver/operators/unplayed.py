@@ -56,20 +56,10 @@ def by_popularity(played: DataFrame, totals: DataFrame, n: int) -> DataFrame:
 def by_factors(played: DataFrame, users: DataFrame, items: DataFrame, n: int) -> DataFrame:
     """``(user, rank, artist)``: the artists with the highest dot product of factors (id, features), ties to the lower id.
 
-    Whoever plays k artists needs at most the first n + k. Users are searched in groups whose k differ
-    by a factor of four at most.
+    Played artists are left out during the search, so that it ends as early for users who play many.
     """
-    sized = played.groupBy("user").agg(F.ceil(F.log2(F.count(F.lit(1))) / 2).cast("int").alias("size")).checkpoint(eager=True)
-    found = None
-    for (size,) in sized.select("size").distinct().orderBy("size").collect():
-        group = sized.where(F.col("size") == size).select(F.col("user").alias("id"))
-        best = best_items(users.join(group, "id", "left_semi"), items, n + 4 ** size)
-        found = best if found is None else found.union(best)
-    if found is None:
-        return played.select("user", F.lit(0).alias("rank"), "artist").limit(0)
-    in_order = Window.partitionBy("user").orderBy("rank")
-    return found.select("user", "artist", "rank").join(played, ["user", "artist"], "left_anti").withColumn(
-        "rank", F.row_number().over(in_order)).where(F.col("rank") <= n).select("user", "rank", "artist")
+    searched = users.join(played.select(F.col("user").alias("id")), "id", "left_semi")
+    return best_items(searched, items, n, left_out=played).select("user", "rank", "artist")
 
 
 def list_quality(lists: DataFrame, taken_up: DataFrame, n: int) -> DataFrame:

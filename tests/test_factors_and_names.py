@@ -25,6 +25,22 @@ def test_best_items_match_scoring_every_pair(spark, monkeypatch, round_bytes):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+@pytest.mark.parametrize("round_bytes", [1, 32 << 20])
+def test_left_out_items_are_passed_over_during_the_search(spark, monkeypatch, round_bytes):
+    monkeypatch.setattr(factors, "ROUND_BYTES", round_bytes)
+    monkeypatch.setattr(factors, "BLOCK_ITEMS", 10)
+    monkeypatch.setattr(factors, "TILE_ITEMS", 7)
+    rng = np.random.default_rng(8)
+    users, items = ({i: rng.integers(-2, 4, 3).astype(float) for i in range(n)} for n in (70, 60))
+    # from none to all of the items, and some that do not exist
+    left_out = {(u, int(i)) for u in users for i in rng.permutation(65)[:u]} | {(69, i) for i in items}
+    got = factors.best_items(*(spark.createDataFrame([(i, v.tolist()) for i, v in side.items()], VECTORS) for side in (users, items)), 4,
+                             spark.createDataFrame(sorted(left_out), "user int, artist int"))
+    expected = {(u, r + 1, i, s) for u, x in users.items() for r, (s, i) in enumerate(sorted(
+        ((float(x @ y), i) for i, y in items.items() if (u, i) not in left_out), key=lambda p: (-p[0], p[1]))[:4])}
+    assert {tuple(r) for r in got.collect()} == expected
+
+
 def test_few_or_no_items(spark):
     users = spark.createDataFrame([(1, [1.0])], VECTORS)
     assert [r.artist for r in factors.best_items(users, spark.createDataFrame([(4, [1.0]), (3, [1.0])], VECTORS), 5).orderBy("rank").collect()] == [3, 4]
