@@ -54,9 +54,10 @@ def test_neighbour_lists_match_brute_force_and_ship_whole_lists(spark, plays):
                 scores.setdefault(b, []).append((similarity, -a))
         for rank, b in enumerate(sorted(scores, key=lambda b: (-sum(s for s, _ in scores[b]), b))[:4], 1):
             expected.add((user, rank, b, sum(s for s, _ in scores[b]), -max(scores[b])[1]))
-    assert {tuple(r) for r in found.collect()} == expected
     # there are far more candidates than played artists, so only the latter are sent to their users
+    # (looked up before the query runs: afterwards Spark may show the plan twice)
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(user") == 1
+    assert {tuple(r) for r in found.collect()} == expected
 
 
 def test_list_quality_counts_artists_taken_up_later(spark, plays, scratch_dir):
