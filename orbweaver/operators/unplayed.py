Recommend with reasons: sort candidates in tasks of bounded size

Symptom: recommend_with_reasons spills when each user's candidates are sorted and ranked; in a local session with a 3 GB heap this stage spilled, and no other did.
Evidence: A played artist brings its whole list along, so a task sorts about eleven times the rows it receives, while its size follows the shuffled bytes. On 3.0 million play lines 8 tasks held up to 319 MB each.
Fix: The number of tasks now follows the number of played artists, which are kept once and also serve the search for similar artists. Sorted rows no longer carry the list entry beside its own fields.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1222 -> 1098 s, shuffle 4.24 -> 3.35 GB, spill 2.30 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 1309 -> 439 MB; at 6 GB of input CPU 5950 -> 5047 s, shuffle 40.02 -> 31.88 GB, spill 41.67 -> 23.27 GB, read 1.79 -> 1.80 GB, longest task 68 -> 18 s, peak JVM execution memory of a task 1678 -> 1818 MB; with hot keys, at 1 GB of input CPU 1210 -> 1065 s, shuffle 4.24 -> 3.35 GB, spill 2.30 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 38 -> 9 s, peak JVM execution memory of a task 1309 -> 439 MB.

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from orbweaver.operators.factors import best_items
 from orbweaver.operators.ranking import number_sorted
 
+#: Played artists that a task turns into candidates, each by its whole list.
+PLAYED_PER_TASK = 50_000
+
 
 def by_neighbours(played: DataFrame, similar: DataFrame, n: int) -> DataFrame:
     """``(user, rank, artist, score, because)``: artists that stand in the ``similar`` lists
@@ -22,14 +25,17 @@ def by_neighbours(played: DataFrame, similar: DataFrame, n: int) -> DataFrame:
 
     Each played artist travels to its user once, with its whole list and itself as a mark of what is
     played. So candidates are neither shuffled one by one nor joined with the played artists again.
+    A task sorts many more candidates than it receives rows, so the number of tasks follows that of ``played``,
+    which is therefore counted first and should be at hand.
     """
+    tasks = max(played.sparkSession.sparkContext.defaultParallelism, -(-played.count() // PLAYED_PER_TASK))
     lists = similar.groupBy("artist").agg(F.collect_list(F.struct("similar_artist", "similarity")).alias("similar"))
     itself = F.array(F.struct(F.col("artist").alias("similar_artist"), F.lit(None).cast("double").alias("similarity")))
-    candidates = played.join(lists, "artist", "left").repartition("user").select(
-        "user", F.col("artist").alias("own"), F.explode(F.concat(itself, F.coalesce("similar", F.array()))).alias("s"))
-    reason = F.max(F.struct("s.similarity", (-F.col("own")).alias("order")))
-    scored = candidates.groupBy("user", F.col("s.similar_artist").alias("artist")).agg(
-        F.sum("s.similarity").alias("score"), reason.alias("reason"), F.bool_or(F.col("own") == F.col("s.similar_artist")).alias("played"))
+    candidates = played.join(lists, "artist", "left").repartition(tasks, "user").select(
+        "user", F.col("artist").alias("own"), F.inline(F.concat(itself, F.coalesce("similar", F.array()))).alias("artist", "similarity"))
+    reason = F.max(F.struct("similarity", (-F.col("own")).alias("order")))
+    scored = candidates.groupBy("user", "artist").agg(
+        F.sum("similarity").alias("score"), reason.alias("reason"), F.bool_or(F.col("own") == F.col("artist")).alias("played"))
     best = Window.partitionBy("user").orderBy(F.round("score", 9).desc(), "artist")
     return scored.where("not played").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
         "user", "rank", "artist", "score", (-F.col("reason.order")).alias("because"))

@@ -347,7 +347,8 @@ def run_recommend_with_reasons(spark: SparkSession, base_dir: str, n: int = 5, o
     """``n`` unplayed artists per user, each with the played artist that speaks most for it; written for serving."""
     out_dir = out_dir or new_run_dir(spark, "recommend_with_reasons")
     lines = canonical(spark, base_dir, materialize=True)
-    by_neighbours(lines.select("user", "artist").distinct(), similar_items(lines), n).write.parquet(f"{out_dir}/recommendations")
+    played = lines.select("user", "artist").distinct().checkpoint(eager=True)
+    by_neighbours(played, similar_items(played), n).write.parquet(f"{out_dir}/recommendations")
     return spark.read.parquet(f"{out_dir}/recommendations")
 
 
@@ -364,7 +365,7 @@ def recommendation_list_quality(train: DataFrame, later: DataFrame, n: int = 10,
     later.select("user", "artist").distinct().join(played, ["user", "artist"], "left_anti").join(played, "user", "left_semi").write.parquet(
         f"{out_dir}/taken_up")
     taken_up = spark.read.parquet(f"{out_dir}/taken_up")
-    own = played.join(taken_up, "user", "left_semi")
+    own = played.join(taken_up, "user", "left_semi").checkpoint(eager=True)
     with fitted_als(train, **ALS_SETTINGS, seed=seed) as model:
         factors_frame(model).write.parquet(f"{out_dir}/factors")
     factors = spark.read.parquet(f"{out_dir}/factors")

@@ -1,5 +1,7 @@
 """Lists of unplayed artists against brute force over all users and artists."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +62,20 @@ def test_neighbour_lists_match_brute_force_and_ship_whole_lists(spark, plays):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_neighbour_lists_are_sorted_in_more_tasks_when_more_is_played(spark, plays, monkeypatch):
+    monkeypatch.setattr(unplayed, "PLAYED_PER_TASK", 10)
+    # also an unknown user, an artist without a list, one that is only similar to itself, and a user without candidates
+    played = spark.createDataFrame([p[:2] for p in plays] + [(None, 1), (20, 99), (21, 98)], "user int, artist int")
+    similar = [(a, a + 1, 0.5) for a in range(40)] + [(98, 98, 1.0)]
+    found = unplayed.by_neighbours(played, spark.createDataFrame(similar, "artist int, similar_artist int, similarity double"), 50)
+    tasks = -(-(len(plays) + 3) // 10)
+    assert tasks > spark.sparkContext.defaultParallelism
+    assert re.search(rf"Exchange hashpartitioning\(user#\d+, {tasks}\)", found._jdf.queryExecution().executedPlan().toString())
+    own = {(u, a) for u, a, _ in plays} | {(None, 1)}
+    assert {(r["user"], r["artist"], r["score"], r["because"]) for r in found.collect()} == {
+        (u, a + 1, 0.5, a) for u, a in own if (u, a + 1) not in own}
+
+
 def test_list_quality_counts_artists_taken_up_later(spark, plays, scratch_dir):
     lines = spark.createDataFrame(plays, "user int, artist int, plays int").withColumn("plays", F.col("plays").cast("double"))
     late = (F.col("artist") + F.col("user")) % 3 == 0
