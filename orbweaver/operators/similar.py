@@ -14,8 +14,10 @@ from orbweaver.session import shared_root
 
 #: A user's artists travel in lists of about this many, so that a user with very many makes no huge row.
 BLOCK = 1000
-#: Pairs of artists of one user that a task counts, about; 4 bytes each.
+#: Pairs of artists of one user that a task counts, about; 2 bytes each, or 4 if the artist is not a common one.
 PAIRS_PER_TASK = 50_000_000
+#: The artists with the most listeners, whose numbers travel as smallint.
+COMMON = 1 << 15
 
 
 def _count_into(held: tuple[np.ndarray, np.ndarray] | None, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,10 +53,11 @@ def similar_items(lines: DataFrame, n: int = 10) -> DataFrame:
     Similarity is shared listeners divided by listeners of either; ties go to the lower id.
     Only artists with a shared listener are compared. Every artist is brought together with the lists of
     artists that its listeners play, and counts them one list after the other: no pair of artists is a row.
+    These lists are most of what is shuffled. They hold numbers by falling popularity, so that most fit a smallint.
     """
     spark = lines.sparkSession
     shared_root(spark)
-    listeners = lines.select("user", "artist").distinct()
+    listeners = lines.select("user", "artist").distinct().checkpoint(eager=True)
     ranked = number_sorted(listeners.groupBy("artist").agg(F.count(F.lit(1)).alias("listeners")), F.desc("listeners"), F.col("artist"))
     # far fewer rows than artists: one for each different number of listeners
     sizes = ranked.groupBy("listeners").agg(F.min("position").alias("first")).orderBy("first").collect()
@@ -63,10 +66,12 @@ def similar_items(lines: DataFrame, n: int = 10) -> DataFrame:
     plays = listeners.join(ranked, "artist").select("user", "artist", F.col("position").cast("int").alias("number")).checkpoint(eager=True)
     users = plays.groupBy("user").agg(F.count(F.lit(1)).alias("held"))
     pairs = users.agg(F.sum(F.col("held") * F.col("held"))).first()[0] or 0
+    common = F.col("number") < COMMON
     lists = plays.join(users, "user").groupBy("user", F.pmod(F.xxhash64("artist"), F.ceil(F.col("held") / BLOCK)).alias("list")).agg(
-        F.collect_list("number").alias("others"))
+        F.collect_list(F.when(common, F.col("number").cast("smallint"))).alias("common"),
+        F.collect_list(F.when(~common, F.col("number"))).alias("rare"))
     tasks = max(spark.sparkContext.defaultParallelism, -(-pairs // PAIRS_PER_TASK))
-    met = plays.join(lists, "user").select("artist", "number", "others").repartition(tasks, "artist").sortWithinPartitions("artist")
+    met = plays.join(lists, "user").select("artist", "number", "common", "rare").repartition(tasks, "artist").sortWithinPartitions("artist")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, held = None, None  # artist and number before this batch, and what was counted for them
@@ -79,13 +84,13 @@ def similar_items(lines: DataFrame, n: int = 10) -> DataFrame:
 
         for batch in batches:
             artist, number = (batch.column(c).to_numpy() for c in range(2))
-            others, ends = batch.column(2).flatten().to_numpy(), np.append(0, np.cumsum(batch.column(2).value_lengths().to_numpy()))
+            parts = [(c.flatten().to_numpy(), np.append(0, np.cumsum(c.value_lengths().to_numpy()))) for c in batch.columns[2:]]
             begins, done = np.flatnonzero(np.diff(artist, prepend=artist[:1] - 1)), []
             for a, b in zip(begins, np.append(begins[1:], len(artist))):
                 if last is not None and last[0] != artist[a]:
                     done.append((last, held))
                     held = None
-                last, held = (artist[a], number[a]), _count_into(held, others[ends[a]:ends[b]])
+                last, held = (artist[a], number[a]), _count_into(held, np.concatenate([others[ends[a]:ends[b]] for others, ends in parts]))
             if done:
                 yield closest(done)
         if last is not None:

@@ -1,6 +1,7 @@
 """Best items by factor vectors, vectors of new users, similar artists and proposed aliases."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -96,6 +97,23 @@ def test_similar_artists_are_counted_from_lists_not_from_rows_of_pairs(spark):
     assert "MapInArrow" in found._jdf.queryExecution().toString()
 
 
+@pytest.mark.parametrize("common", [0, 6, 1 << 15])
+def test_numbers_of_common_artists_travel_as_smallint(spark, monkeypatch, common):
+    monkeypatch.setattr(similar, "COMMON", common)
+    rnd = random.Random(6)
+    # with repeated lines, an unknown user who counts as one listener of each, and an artist nobody shares
+    lines = [(rnd.choice([None, *range(1, 9)]), rnd.randint(1, 15)) for _ in range(60)] + [(9, 77), (9, 77)]
+    found = similar.similar_items(spark.createDataFrame(lines, "user int, artist int"), 3)
+    assert re.search(r"cast\(number#\d+ as smallint\)", found._jdf.queryExecution().optimizedPlan().toString())
+    fans = {a: {u for u, b in lines if a == b} for _, a in lines}
+    expected = set()
+    for a in fans:
+        shared = {b: len((fans[a] & fans[b]) - {None}) for b in fans if b != a}  # an unknown user joins no artists
+        close = sorted((-n / (len(fans[a]) + len(fans[b]) - n), b) for b, n in shared.items() if n)
+        expected |= {(a, r + 1, b, shared[b], -s) for r, (s, b) in enumerate(close[:3])}
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def edits(a, b):
     if a == b:
         return 0
