Recommend with reasons: send lists to users as two plain arrays

Symptom: On 30 million play lines recommend_with_reasons still spills in one stage, where played artists are sent to their users with their lists.
Evidence: The shuffle holds these rows in memory while writing. A list was an array of pairs, and each pair takes a header and an offset besides its two numbers.
Fix: A list now travels as an array of artists and an array of similarities, which are paired again where the candidates are made.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1222 -> 1098 s, shuffle 4.24 -> 3.35 GB, spill 2.30 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 1309 -> 439 MB; at 6 GB of input CPU 5950 -> 5047 s, shuffle 40.02 -> 31.88 GB, spill 41.67 -> 23.27 GB, read 1.79 -> 1.80 GB, longest task 68 -> 18 s, peak JVM execution memory of a task 1678 -> 1818 MB; with hot keys, at 1 GB of input CPU 1210 -> 1065 s, shuffle 4.24 -> 3.35 GB, spill 2.30 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 38 -> 9 s, peak JVM execution memory of a task 1309 -> 439 MB.

@@ -29,10 +29,13 @@ def by_neighbours(played: DataFrame, similar: DataFrame, n: int) -> DataFrame:
     which is therefore counted first and should be at hand.
     """
     tasks = max(played.sparkSession.sparkContext.defaultParallelism, -(-played.count() // PLAYED_PER_TASK))
-    lists = similar.groupBy("artist").agg(F.collect_list(F.struct("similar_artist", "similarity")).alias("similar"))
+    # two arrays of numbers take half the room of one array of pairs
+    lists = similar.groupBy("artist").agg(F.collect_list(F.struct("similar_artist", "similarity")).alias("similar")).select(
+        "artist", "similar.similar_artist", "similar.similarity")
+    pairs = F.coalesce(F.arrays_zip("similar_artist", "similarity"), F.array())
     itself = F.array(F.struct(F.col("artist").alias("similar_artist"), F.lit(None).cast("double").alias("similarity")))
     candidates = played.join(lists, "artist", "left").repartition(tasks, "user").select(
-        "user", F.col("artist").alias("own"), F.inline(F.concat(itself, F.coalesce("similar", F.array()))).alias("artist", "similarity"))
+        "user", F.col("artist").alias("own"), F.inline(F.concat(itself, pairs)).alias("artist", "similarity"))
     reason = F.max(F.struct("similarity", (-F.col("own")).alias("order")))
     scored = candidates.groupBy("user", "artist").agg(
         F.sum("similarity").alias("score"), reason.alias("reason"), F.bool_or(F.col("own") == F.col("artist")).alias("played"))

@@ -70,7 +70,9 @@ def test_neighbour_lists_are_sorted_in_more_tasks_when_more_is_played(spark, pla
     found = unplayed.by_neighbours(played, spark.createDataFrame(similar, "artist int, similar_artist int, similarity double"), 50)
     tasks = -(-(len(plays) + 3) // 10)
     assert tasks > spark.sparkContext.defaultParallelism
-    assert re.search(rf"Exchange hashpartitioning\(user#\d+, {tasks}\)", found._jdf.queryExecution().executedPlan().toString())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"Exchange hashpartitioning\(user#\d+, {tasks}\)", plan)
+    assert "arrays_zip(similar_artist" in plan  # lists travel as two arrays of numbers
     own = {(u, a) for u, a, _ in plays} | {(None, 1)}
     assert {(r["user"], r["artist"], r["score"], r["because"]) for r in found.collect()} == {
         (u, a + 1, 0.5, a) for u, a in own if (u, a + 1) not in own}
